@@ -1,0 +1,222 @@
+"""Reference SQL for the queries whose answer SQL can state exactly.
+
+Each constant is a complete DuckDB query over the raw tables registered as
+views under their own names (``pin_posts``, ``geo_points``, ``user_profiles``,
+``stream_records``, ``topic_messages``). They restate the cleaning rules and
+the bag-join definitions literally, with no factorization, so the tests can
+check the Spark plans against an independent, plain statement of each
+question. Medians use ``quantile_disc``, the lower median.
+"""
+
+from __future__ import annotations
+
+# Cleaned entity tables, restated in SQL.
+_CLEAN = r"""
+pin AS (
+    SELECT "index" AS ind,
+           NULLIF(unique_id, 'User Info Error') AS unique_id,
+           NULLIF(title, 'User Info Error') AS title,
+           NULLIF(description, 'User Info Error') AS description,
+           TRY_CAST(NULLIF(regexp_extract(trim(replace(NULLIF(follower_count, 'User Info Error'), 'k', '000')),
+                                          '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER) AS follower_count,
+           NULLIF(poster_name, 'User Info Error') AS poster_name,
+           NULLIF(tag_list, 'User Info Error') AS tag_list,
+           NULLIF(is_image_or_video, 'User Info Error') AS is_image_or_video,
+           NULLIF(image_src, 'User Info Error') AS image_src,
+           replace(NULLIF(save_location, 'User Info Error'), 'Local save in ', '') AS save_location,
+           NULLIF(category, 'User Info Error') AS category
+    FROM pin_posts
+),
+geo AS (
+    SELECT ind,
+           NULLIF(country, 'User Info Error') AS country,
+           CAST(latitude AS VARCHAR) || ' , ' || CAST(longitude AS VARCHAR) AS coordinates,
+           try_strptime(NULLIF("timestamp", 'User Info Error'), '%Y-%m-%d %H:%M:%S') AS "timestamp"
+    FROM geo_points
+),
+usr AS (
+    SELECT ind,
+           NULLIF(first_name, 'User Info Error') || ' ' || NULLIF(last_name, 'User Info Error') AS user_name,
+           age,
+           try_strptime(NULLIF(date_joined, 'User Info Error'), '%Y-%m-%d %H:%M:%S') AS date_joined
+    FROM user_profiles
+),
+j1 AS (
+    SELECT pin.*, geo.country, geo.coordinates, geo."timestamp"
+    FROM pin JOIN geo ON pin.ind = geo.ind
+),
+j2 AS (
+    SELECT j1.*, usr.user_name, usr.age, usr.date_joined,
+           CASE WHEN usr.age BETWEEN 18 AND 24 THEN '18-24'
+                WHEN usr.age BETWEEN 25 AND 35 THEN '25-35'
+                WHEN usr.age BETWEEN 36 AND 50 THEN '36-50'
+                ELSE '50+' END AS age_group
+    FROM j1 JOIN usr ON j1.ind = usr.ind
+)
+"""
+
+
+def _with(body: str) -> str:
+    return "WITH " + _CLEAN.strip() + "\n" + body.strip() + "\n"
+
+
+CLEAN_PIN_RECORDS_SQL = _with("SELECT * FROM pin")
+CLEAN_GEO_RECORDS_SQL = _with("SELECT * FROM geo")
+CLEAN_USER_RECORDS_SQL = _with("SELECT * FROM usr")
+POSTS_WITH_GEO_SQL = _with("SELECT * FROM j1")
+POSTS_WITH_GEO_AND_USERS_SQL = _with(
+    "SELECT ind, unique_id, title, description, follower_count, poster_name, tag_list, is_image_or_video, "
+    "image_src, save_location, category, country, coordinates, \"timestamp\", user_name, age, date_joined FROM j2"
+)
+
+CATEGORY_COUNTS_BY_COUNTRY_SQL = _with(
+    """
+SELECT country, category, count(category) AS category_count
+FROM j1 GROUP BY country, category
+ORDER BY country NULLS FIRST
+"""
+)
+
+TOP_CATEGORY_BY_COUNTRY_SQL = _with(
+    """
+, counts AS (SELECT country, category, count(category) AS category_count FROM j1 GROUP BY country, category)
+SELECT country, category, category_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY category_count DESC, category ASC NULLS LAST) AS rn
+    FROM counts) WHERE rn = 1
+"""
+)
+
+CATEGORY_COUNTS_BY_YEAR_SQL = _with(
+    """
+SELECT category, CAST(year("timestamp") AS INTEGER) AS year, count(category) AS category_count
+FROM j1 WHERE year("timestamp") BETWEEN 2018 AND 2022
+GROUP BY category, year("timestamp")
+ORDER BY year
+"""
+)
+
+TOP_POSTERS_BY_COUNTRY_SQL = _with(
+    """
+, m AS (SELECT country, max(follower_count) AS mx FROM j2 WHERE follower_count IS NOT NULL GROUP BY country)
+SELECT DISTINCT j2.country, j2.poster_name, j2.follower_count
+FROM j2 JOIN m ON j2.country IS NOT DISTINCT FROM m.country AND j2.follower_count = m.mx
+"""
+)
+
+COUNTRIES_BY_MAX_FOLLOWERS_SQL = _with(
+    """
+SELECT country, max(follower_count) AS max_follower_count
+FROM j2 WHERE follower_count IS NOT NULL GROUP BY country
+ORDER BY max_follower_count DESC
+"""
+)
+
+TOP_COUNTRY_BY_FOLLOWERS_SQL = _with(
+    """
+SELECT country, max(follower_count) AS max_follower_count
+FROM j2 WHERE follower_count IS NOT NULL GROUP BY country
+ORDER BY max_follower_count DESC, country ASC NULLS FIRST
+LIMIT 1
+"""
+)
+
+TOP_CATEGORY_BY_AGE_GROUP_SQL = _with(
+    """
+, counts AS (SELECT age_group, category, count(category) AS category_count FROM j2 GROUP BY age_group, category)
+SELECT age_group, category, category_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY age_group ORDER BY category_count DESC, category ASC NULLS LAST) AS rn
+    FROM counts) WHERE rn = 1
+"""
+)
+
+MEDIAN_FOLLOWERS_BY_AGE_GROUP_SQL = _with(
+    """
+SELECT age_group, CAST(quantile_disc(follower_count, 0.5) AS INTEGER) AS median_follower_count
+FROM j2 GROUP BY age_group ORDER BY age_group
+"""
+)
+
+USERS_JOINED_BY_YEAR_SQL = _with(
+    """
+SELECT CAST(year(date_joined) AS INTEGER) AS post_year, count(user_name) AS users_joined
+FROM j2 WHERE year(date_joined) BETWEEN 2015 AND 2020
+GROUP BY year(date_joined)
+"""
+)
+
+MEDIAN_FOLLOWERS_BY_JOIN_YEAR_SQL = _with(
+    """
+SELECT CAST(year(date_joined) AS INTEGER) AS post_year,
+       CAST(quantile_disc(follower_count, 0.5) AS INTEGER) AS median_follower_count
+FROM j2 WHERE year(date_joined) BETWEEN 2015 AND 2020
+GROUP BY year(date_joined)
+"""
+)
+
+MEDIAN_FOLLOWERS_BY_AGE_AND_JOIN_YEAR_SQL = _with(
+    """
+SELECT age_group, CAST(year(date_joined) AS INTEGER) AS post_year,
+       CAST(quantile_disc(follower_count, 0.5) AS INTEGER) AS median_follower_count
+FROM j2 WHERE year(date_joined) BETWEEN 2015 AND 2020
+GROUP BY age_group, year(date_joined)
+ORDER BY age_group, post_year
+"""
+)
+
+DISTINCT_PIN_POSTS_SQL = """
+SELECT "index", unique_id, title, description, poster_name, follower_count, tag_list, is_image_or_video,
+       image_src, downloaded, save_location, category, count(*) AS copies
+FROM pin_posts
+GROUP BY ALL
+"""
+
+CATEGORY_COUNTS_BY_COUNTRY_AND_YEAR_SQL = _with(
+    """
+SELECT country, category, CAST(year("timestamp") AS INTEGER) AS year, count(category) AS category_count
+FROM j1 WHERE "timestamp" IS NOT NULL
+GROUP BY country, category, year("timestamp")
+"""
+)
+
+MEDIA_TYPE_COUNTS_BY_COUNTRY_SQL = _with(
+    """
+SELECT country, is_image_or_video, count(*) AS posts FROM j1 GROUP BY country, is_image_or_video
+"""
+)
+
+USERS_JOINED_BY_YEAR_DISTINCT_SQL = _with(
+    """
+SELECT CAST(year(date_joined) AS INTEGER) AS post_year,
+       count(DISTINCT CASE WHEN user_name IS NOT NULL THEN ind END) AS users_joined
+FROM j2 WHERE year(date_joined) BETWEEN 2015 AND 2020
+GROUP BY year(date_joined)
+"""
+)
+
+POSTS_BY_JOIN_AND_POST_YEAR_SQL = _with(
+    """
+SELECT CAST(year(date_joined) AS INTEGER) AS join_year, CAST(year("timestamp") AS INTEGER) AS post_year,
+       count(*) AS posts, count(DISTINCT ind) AS distinct_posts
+FROM j2 WHERE date_joined IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY year(date_joined), year("timestamp")
+"""
+)
+
+TOP3_POSTERS_BY_COUNTRY_SQL = _with(
+    """
+, best AS (SELECT country, poster_name, max(follower_count) AS max_follower_count
+           FROM j2 WHERE follower_count IS NOT NULL AND poster_name IS NOT NULL
+           GROUP BY country, poster_name)
+SELECT country, CAST(poster_rank AS INTEGER) AS poster_rank, poster_name, max_follower_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY max_follower_count DESC, poster_name ASC) AS poster_rank
+    FROM best) WHERE poster_rank <= 3
+"""
+)
+
+POSTER_POST_COUNTS_SQL = _with(
+    """
+SELECT poster_name, count(*) AS deliveries, count(DISTINCT ind) AS distinct_posts,
+       max(follower_count) AS max_follower_count
+FROM pin GROUP BY poster_name
+"""
+)
