@@ -24,12 +24,13 @@ def sentinel_to_null(c: Column, values: Iterable[str] = (SENTINEL,)) -> Column:
     return F.when(cond, F.lit(None)).otherwise(c)
 
 
-def nullify_sentinels(df: DataFrame, values: Iterable[str] = (SENTINEL,)) -> DataFrame:
-    """Set every string cell equal to a sentinel to NULL, in every string column."""
+def nullify_sentinels(df: DataFrame, values: Iterable[str] = (SENTINEL,), skip: Iterable[str] = ()) -> DataFrame:
+    """Set every string cell equal to a sentinel to NULL, in every string column but ``skip``."""
     vals = tuple(values)
+    skipped = set(skip)
     cols = [
         sentinel_to_null(F.col(f.name), vals).alias(f.name)
-        if isinstance(f.dataType, StringType)
+        if isinstance(f.dataType, StringType) and f.name not in skipped
         else F.col(f.name)
         for f in df.schema.fields
     ]
@@ -43,15 +44,18 @@ def _as_timestamp(df: DataFrame, name: str) -> Column:
     return S.parse_wire_timestamp(F.col(name))
 
 
-def clean_pin(df: DataFrame, keep_downloaded: bool = False, scaled: bool = False) -> DataFrame:
+def clean_pin(
+    df: DataFrame, keep_downloaded: bool = False, scaled: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Clean raw posts.
 
     Sentinels become NULL; ``follower_count`` becomes an int by the lenient rule
     (or a BIGINT with ``scaled=True``); ``Local save in `` is removed from
     ``save_location``; ``index`` is renamed ``ind``. ``downloaded`` is dropped
     unless ``keep_downloaded`` is set, in which case it is kept last as an int.
+    ``carry`` names extra columns passed through unchanged at the end.
     """
-    df = nullify_sentinels(df)
+    df = nullify_sentinels(df, skip=carry)
     fc = S.follower_count_scaled("follower_count") if scaled else S.follower_count_lenient("follower_count")
     cols = [
         F.col("index").alias("ind"),
@@ -68,28 +72,30 @@ def clean_pin(df: DataFrame, keep_downloaded: bool = False, scaled: bool = False
     ]
     if keep_downloaded:
         cols.append(F.col("downloaded").try_cast("int").alias("downloaded"))
-    return df.select(*cols)
+    return df.select(*cols, *carry)
 
 
-def clean_geo(df: DataFrame) -> DataFrame:
+def clean_geo(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean raw places: sentinels to NULL, one ``coordinates`` text, UTC ``timestamp``."""
-    df = nullify_sentinels(df)
+    df = nullify_sentinels(df, skip=carry)
     return df.select(
         F.col("ind"),
         F.col("country"),
         S.coordinates("latitude", "longitude").alias("coordinates"),
         _as_timestamp(df, "timestamp").alias("timestamp"),
+        *carry,
     )
 
 
-def clean_user(df: DataFrame) -> DataFrame:
+def clean_user(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean raw users: sentinels to NULL, ``user_name`` from both names, UTC ``date_joined``."""
-    df = nullify_sentinels(df)
+    df = nullify_sentinels(df, skip=carry)
     return df.select(
         F.col("ind"),
         S.full_name("first_name", "last_name").alias("user_name"),
         F.col("age"),
         _as_timestamp(df, "date_joined").alias("date_joined"),
+        *carry,
     )
 
 

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from feedlens.operators import joins as J
 from feedlens.operators.cleaning import distinct_rows
 from feedlens.plans import analytics as A
-from feedlens.sources.tables import FeedTables
+from feedlens.plans import jobs as Jb
+from feedlens.plans import quality as Qy
+from feedlens.plans import stream_reports as Sr
+from feedlens.sources import payloads as P
+from feedlens.sources import records as Rc
+from feedlens.sources.schemas import topic_name
+from feedlens.sources.tables import STREAM_TABLE, FeedTables
+from feedlens.sources.workspace import new_run_dir
+from feedlens.streaming import feeds as Fd
+from feedlens.streaming import stateful as St
 
 # Cleaning and joining ----------------------------------------------------------
 
@@ -201,3 +210,278 @@ def posts_by_join_and_post_year(spark: SparkSession, root: str) -> DataFrame:
     t = FeedTables(spark, root)
     fact = A.posts_geo_users_fact(t.pin, t.geo, t.user, [], [A.place_year()], [A.user_join_year()])
     return A.posts_by_join_and_post_year(fact)
+
+
+def median_followers_by_age_group_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Median follower count per age group, within the tolerance of a default-accuracy sketch.
+
+    A quantile sketch takes one row per input value, so sketching the bag
+    join would first materialize m*n*u rows per key. The weighted lower
+    median is exact, never materializes the join, and lies within any
+    sketch's rank tolerance, so it answers this question too.
+    """
+    return median_followers_by_age_group(spark, root)
+
+
+def median_followers_by_join_year_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Median follower count per sign-up year within a default-accuracy sketch's tolerance (exact here)."""
+    return median_followers_by_join_year(spark, root)
+
+
+def median_followers_by_age_and_join_year_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Median follower count per age group and sign-up year within a sketch's tolerance (exact here)."""
+    return median_followers_by_age_and_join_year(spark, root)
+
+
+# Data quality --------------------------------------------------------------------------
+
+
+def key_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys per combination of presence in posts, places and users."""
+    t = FeedTables(spark, root)
+    return Qy.key_coverage_summary(t.pin_raw, t.geo_raw, t.user_raw)
+
+
+def posts_without_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Post keys with no place record, with delivery counts."""
+    t = FeedTables(spark, root)
+    return Qy.posts_without_geo(t.pin_raw, t.geo_raw)
+
+
+def sentinel_counts_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Sentinel, NULL and empty cells per raw string column."""
+    t = FeedTables(spark, root)
+    return Qy.sentinel_counts_by_column(t.pin_raw, t.geo_raw, t.user_raw)
+
+
+def unparseable_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Place and user rows whose time text cannot be read as a time."""
+    t = FeedTables(spark, root)
+    return Qy.unparseable_timestamps(t.geo_raw, t.user_raw)
+
+
+def follower_count_unparsed(spark: SparkSession, root: str) -> DataFrame:
+    """Follower-count texts the lenient rule rejects, with counts."""
+    return Qy.follower_count_unparsed(FeedTables(spark, root).pin_raw)
+
+
+def follower_count_scaled(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's follower count read with k and M scaling, next to the lenient value."""
+    return Qy.follower_count_scaled(FeedTables(spark, root).pin_raw)
+
+
+def coordinates_out_of_range(spark: SparkSession, root: str) -> DataFrame:
+    """Place rows with coordinates off the globe."""
+    return Qy.coordinates_out_of_range(FeedTables(spark, root).geo_raw)
+
+
+def malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Stream records and landed lines whose payload is not a JSON object."""
+    t = FeedTables(spark, root)
+    return Qy.malformed_payloads(t.stream_records, t.topic_messages)
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys delivered more than once per entity, with their copies and variants."""
+    t = FeedTables(spark, root)
+    return Qy.duplicate_key_report(t.pin_raw, t.geo_raw, t.user_raw)
+
+
+def stream_redelivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per stream: records, distinct payloads, redeliveries, malformed payloads."""
+    return Qy.stream_redelivery_report(FeedTables(spark, root).stream_records)
+
+
+def poster_post_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries, distinct posts and highest follower count per poster."""
+    return Qy.poster_post_counts(FeedTables(spark, root).pin)
+
+
+def approx_follower_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile follower counts per category."""
+    return Qy.approx_follower_quantiles_by_category(FeedTables(spark, root).pin)
+
+
+# Payloads and topics ---------------------------------------------------------------------
+
+
+def decode_stream_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Typed overview fields of every stream record's payload."""
+    return P.decode_stream_payloads(FeedTables(spark, root).stream_records)
+
+
+def read_topic_partition_zero(spark: SparkSession, root: str) -> DataFrame:
+    """Partition 0 of the landed post topic, parsed with the declared post schema."""
+    lines = P.topic_lines(FeedTables(spark, root).topic_messages, "pin", partitions=(0,))
+    return P.parse_topic_lines(lines, "pin")
+
+
+def topic_schema_inference(spark: SparkSession, root: str) -> DataFrame:
+    """The inferred type of every field of every landed topic."""
+    return P.infer_topic_schemas(FeedTables(spark, root).topic_messages)
+
+
+def _topic_ingest(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    out = new_run_dir(spark, f"topic_ingest_{entity}")
+    return Jb.topic_ingest(spark, FeedTables(spark, root).topic_messages, entity, out)
+
+
+def topic_ingest_pin(spark: SparkSession, root: str) -> DataFrame:
+    """Batch job: clean every landed post line and write the cleaned post table."""
+    return _topic_ingest(spark, root, "pin")
+
+
+def topic_ingest_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Batch job: clean every landed place line and write the cleaned place table."""
+    return _topic_ingest(spark, root, "geo")
+
+
+def topic_ingest_user(spark: SparkSession, root: str) -> DataFrame:
+    """Batch job: clean every landed user line and write the cleaned user table."""
+    return _topic_ingest(spark, root, "user")
+
+
+def daily_report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled batch: clean the landed topics, join once, rewrite the eleven reports."""
+    out = new_run_dir(spark, "daily_report_refresh")
+    return Jb.daily_report_refresh(spark, FeedTables(spark, root).topic_messages, out)
+
+
+def _sources(t: FeedTables) -> dict[str, DataFrame]:
+    return {"pin": t.pin_raw, "geo": t.geo_raw, "user": t.user_raw}
+
+
+def source_to_topic_records(spark: SparkSession, root: str) -> DataFrame:
+    """Land every source row as a JSON line in its entity's topic folder; the landed lines."""
+    out = new_run_dir(spark, "source_to_topic_records")
+    return Jb.source_to_topic_records(spark, _sources(FeedTables(spark, root)), out)
+
+
+def source_to_stream_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row as a keyed stream record of its entity's stream."""
+    return Jb.source_to_stream_records(_sources(FeedTables(spark, root)))
+
+
+# Streams -----------------------------------------------------------------------------------
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    """The stream records table of ``root`` opened as a stream (its folder, filtered to that table)."""
+    return Fd.read_record_stream(spark, root, options={"pathGlobFilter": f"{STREAM_TABLE}.parquet"})
+
+
+def _stream_ingest(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    run = new_run_dir(spark, f"stream_ingest_{entity}")
+    records = _records(spark, root)
+    Fd.await_all([Fd.ingest(records, entity, f"{run}/sink", f"{run}/checkpoint")])
+    return spark.read.parquet(f"{run}/sink")
+
+
+def stream_ingest_pin(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming job: decode, clean and append the posts feed; the sink's rows."""
+    return _stream_ingest(spark, root, "pin")
+
+
+def stream_ingest_geo(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming job: decode, clean and append the places feed; the sink's rows."""
+    return _stream_ingest(spark, root, "geo")
+
+
+def stream_ingest_user(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming job: decode, clean and append the users feed; the sink's rows."""
+    return _stream_ingest(spark, root, "user")
+
+
+def stream_ingest_all_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Run the three ingests side by side, then restart them; rows per sink afterwards.
+
+    The restart resumes each query from its own checkpoint and finds nothing
+    new, so each sink holds exactly one row per record of its stream.
+    """
+    run = new_run_dir(spark, "stream_ingest_all")
+    for _ in range(2):
+        Fd.await_all(
+            Fd.ingest_all(
+                spark, root, f"{run}/sink", f"{run}/checkpoint", options={"pathGlobFilter": f"{STREAM_TABLE}.parquet"}
+            )
+        )
+    counts = [
+        spark.read.parquet(f"{run}/sink/{e}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(e).alias("sink"), "row_count"
+        )
+        for e in ("pin", "geo", "user")
+    ]
+    return Rc.union_all(counts)
+
+
+def downloaded_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Share of streamed posts whose media was downloaded, per category."""
+    return Sr.downloaded_share_by_category(stream_ingest_pin(spark, root))
+
+
+def stream_replay_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming deduplication of identical payloads; per distinct payload its first delivery and copies."""
+    run = new_run_dir(spark, "stream_replay_dedup")
+    queries = St.start_replay_dedup(
+        _records(spark, root), _records(spark, root), f"{run}/first_copies", f"{run}/deliveries", f"{run}/checkpoint"
+    )
+    Fd.await_all(queries)
+    return St.replay_report(spark, f"{run}/first_copies", f"{run}/deliveries")
+
+
+def stream_pin_geo_join(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming inner join of the cleaned posts and places feeds; the sink's rows."""
+    run = new_run_dir(spark, "stream_pin_geo_join")
+    q = St.start_pin_geo_join(_records(spark, root), _records(spark, root), f"{run}/sink", f"{run}/checkpoint")
+    Fd.await_all([q])
+    return spark.read.parquet(f"{run}/sink")
+
+
+def stream_category_counts_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Post counts per country and category over the streaming post/place join."""
+    run = new_run_dir(spark, "stream_category_counts_by_country")
+    joined = St.pin_geo_join(_records(spark, root), _records(spark, root))
+    Fd.await_all([St.start_category_counts(joined, f"{run}/log", f"{run}/checkpoint")])
+    return St.category_counts_table(spark, f"{run}/log")
+
+
+def stream_records_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Records and undecodable records per feed and arrival hour."""
+    run = new_run_dir(spark, "stream_records_per_hour")
+    q = St.start_records_per_hour(_records(spark, root), f"{run}/log", f"{run}/checkpoint")
+    Fd.await_all([q])
+    return St.records_per_hour_table(spark, f"{run}/log")
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Records that arrived over 30 minutes after a later-sent record of their feed."""
+    return Sr.stream_late_arrivals(FeedTables(spark, root).stream_records)
+
+
+def upsert_posts_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed post table after merging every micro-batch of the posts feed."""
+    run = new_run_dir(spark, "upsert_posts_by_key")
+    q = St.start_upsert_posts(_records(spark, root), f"{run}/log", f"{run}/checkpoint")
+    Fd.await_all([q])
+    return St.upserted_posts_table(spark, f"{run}/log")
+
+
+def poster_follower_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each poster's latest follower count and post count from the posts feed."""
+    run = new_run_dir(spark, "poster_follower_latest")
+    q = St.start_poster_latest(_records(spark, root), f"{run}/log", f"{run}/checkpoint")
+    Fd.await_all([q])
+    return St.poster_latest_table(spark, f"{run}/log")
+
+
+def stream_land_to_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Land every stream record's payload as a line of its entity's topic; the landed lines."""
+    run = new_run_dir(spark, "stream_land_to_topics")
+    streams = {e: _records(spark, root) for e in ("pin", "geo", "user")}
+    Fd.await_all(St.start_land_to_topics(streams, f"{run}/landing", f"{run}/checkpoint"))
+    return Rc.union_all(
+        [
+            Rc.read_topic(spark, f"{run}/landing", topic_name(e)).select("topic", "topic_partition", "value")
+            for e in ("pin", "geo", "user")
+        ]
+    )

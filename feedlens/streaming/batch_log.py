@@ -1,0 +1,63 @@
+"""Exactly-once micro-batch output for keyed tables maintained by merges.
+
+A ``foreachBatch`` writer may run the same micro-batch twice: once before a
+failure and again when the query restarts from its checkpoint. Each run of
+batch N writes a new folder ``batch_id=N/attempt=a<id>`` and never touches
+older output; a reader keeps one attempt per batch id. Because a replayed
+batch reads the same offsets, its attempts hold the same rows, so the log
+always reads as if every batch had been applied exactly once.
+
+Keyed tables are merged on read: each batch appends its rows already reduced
+per key, and :func:`read_merged` reduces the log per key again (newest row by
+an ordering, or a sum of partial counts). Both reductions are associative,
+so batches may arrive in any order and the result equals one merge of all
+records.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt folder of batch ``batch_id``."""
+    df.write.parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+
+
+def read_log(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """All batches of a log, one attempt per batch, as rows with ``batch_id``.
+
+    A log that no batch has written yet reads as an empty table of ``schema``.
+    """
+    try:
+        everything = spark.read.option("basePath", root).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
+    chosen = everything.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return everything.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def batch_writer(root: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``transform(batch)`` to the log at ``root``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(transform(batch), root, batch_id)
+
+    return write
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, the values of the row with the largest ``order`` (compared left to right)."""
+    best = F.max_by(F.struct(*columns), F.struct(*order))
+    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
+
+
+def summed_per_key(df: DataFrame, keys: Sequence[str], sums: dict[str, Column | str]) -> DataFrame:
+    """Per key, the sums of partial counts."""
+    return df.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(k) for k, v in sums.items()])
