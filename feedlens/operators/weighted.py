@@ -20,7 +20,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, ShortType, ByteType
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
+
+from feedlens.sources.workspace import ensure_checkpoint_dir
 
 WEIGHT = "w"
 
@@ -132,9 +134,15 @@ def weighted_quantile_disc(
     at most 65,536 buckets, and narrows every group to the one bucket holding
     its target position. No task ever holds more than 65,536 rows of a group,
     whatever the skew, and all levels work on pre-aggregated rows.
+
+    The per-(group, value) weights are checkpointed (an eager job) so that the
+    levels read them instead of recomputing the input.
     """
     shifts = _shifts_for(df.schema[value].dataType)
-    vals = df.groupBy(*keys, value).agg(F.sum(weight).cast("long").alias("_w"))
+    # The per-(group, value) weights are read once per level; checkpointing them
+    # to the shared folder computes the input plan once and cuts its lineage.
+    ensure_checkpoint_dir(df.sparkSession)
+    vals = df.groupBy(*keys, value).agg(F.sum(weight).cast("long").alias("_w")).checkpoint()
     groups = vals.select(*keys).distinct()
     present = vals.where(F.col(value).isNotNull())
     target = F.greatest(F.lit(1).cast("long"), F.ceil(F.col("_n") * F.lit(q)).cast("long"))
