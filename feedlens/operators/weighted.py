@@ -129,11 +129,13 @@ def weighted_quantile_disc(
     Every group of the input appears; its answer is NULL when it has no
     non-NULL value.
 
-    The search is a radix descent over 16-bit digits of the value. Each level
-    sums the weights per digit bucket, runs a cumulative sum per group over
-    at most 65,536 buckets, and narrows every group to the one bucket holding
-    its target position. No task ever holds more than 65,536 rows of a group,
-    whatever the skew, and all levels work on pre-aggregated rows.
+    The search is a radix descent over 16-bit digits of the value. At each
+    level the candidates of a group (those sharing the digits chosen so far)
+    are summed per next digit, and one window per group gives every bucket the
+    weight of the buckets before it; the bucket whose range of positions holds
+    the target is kept. A window never holds more than 65,536 buckets of one
+    group, whatever the group's size or skew, and every level works on
+    pre-aggregated rows.
 
     The per-(group, value) weights are checkpointed (an eager job) so that the
     levels read them instead of recomputing the input.
@@ -143,38 +145,33 @@ def weighted_quantile_disc(
     # to the shared folder computes the input plan once and cuts its lineage.
     ensure_checkpoint_dir(df.sparkSession)
     vals = df.groupBy(*keys, value).agg(F.sum(weight).cast("long").alias("_w")).checkpoint()
-    groups = vals.select(*keys).distinct()
-    present = vals.where(F.col(value).isNotNull())
-    target = F.greatest(F.lit(1).cast("long"), F.ceil(F.col("_n") * F.lit(q)).cast("long"))
-    state = present.groupBy(*keys).agg(F.sum("_w").alias("_n")).select(
-        *keys,
-        target.alias("_target"),
-        F.lit(0).cast("long").alias("_below"),
-        F.lit(None).cast("long").alias("_prefix"),
-    )
+    present = vals.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v"), "_w")
+    chosen = None
     prev = None
     for shift in shifts:
-        cand = join_on_keys(present, state, keys)
-        if prev is not None:
-            cand = cand.where(F.shiftright(F.col(value).cast("long"), prev) == F.col("_prefix"))
-        buckets = cand.groupBy(*keys, "_target", "_below", F.shiftright(F.col(value).cast("long"), shift).alias("_bucket")).agg(
-            F.sum("_w").alias("_bw")
-        )
-        win = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        buckets = buckets.withColumn("_cum", F.col("_below") + F.sum("_bw").over(win))
-        chosen = (
-            buckets.where(F.col("_cum") >= F.col("_target"))
-            .groupBy(*keys)
-            .agg(F.min(F.struct("_bucket", (F.col("_cum") - F.col("_bw")).alias("_before"), "_target")).alias("_c"))
-        )
-        state = chosen.select(
-            *keys,
-            F.col("_c._target").alias("_target"),
-            F.col("_c._before").alias("_below"),
-            F.col("_c._bucket").alias("_prefix"),
-        )
+        if chosen is None:
+            cand = present.withColumn("_below", F.lit(0).cast("long"))
+        else:
+            cand = join_on_keys(present, chosen, keys).where(F.shiftright("_v", prev) == F.col("_prefix"))
+        carried = ["_below"] if chosen is None else ["_below", "_target"]
+        buckets = cand.groupBy(*keys, *carried, F.shiftright("_v", shift).alias("_bucket")).agg(F.sum("_w").alias("_bw"))
+        ordered = Window.partitionBy(*keys).orderBy("_bucket")
+        before = F.coalesce(
+            F.sum("_bw").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")
+        ) + F.col("_below")
+        if chosen is None:
+            whole = Window.partitionBy(*keys)
+            total = F.sum("_bw").over(whole)
+            buckets = buckets.withColumn(
+                "_target", F.greatest(F.lit(1).cast("long"), F.ceil(total * F.lit(q)).cast("long"))
+            )
+        buckets = buckets.withColumn("_before", before)
+        chosen = buckets.where(
+            (F.col("_before") < F.col("_target")) & (F.col("_target") <= F.col("_before") + F.col("_bw"))
+        ).select(*keys, "_target", F.col("_before").alias("_below"), F.col("_bucket").alias("_prefix"))
         prev = shift
-    answer = state.select(*keys, F.col("_prefix").cast(df.schema[value].dataType).alias(out))
+    answer = chosen.select(*keys, F.col("_prefix").cast(df.schema[value].dataType).alias(out))
+    groups = vals.select(*keys).distinct()
     return join_on_keys(groups, answer, keys, "left")
 
 
