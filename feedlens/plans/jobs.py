@@ -9,6 +9,7 @@ what they wrote; nothing is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,9 @@ def topic_ingest(spark: SparkSession, lines: DataFrame, entity: str, out_dir: st
     return spark.read.parquet(table)
 
 
+# Report jobs submitted at the same time by the daily refresh.
+REPORT_THREADS = 4
+
 # The eleven result tables of the daily refresh, in report order.
 REPORTS = (
     "category_counts_by_country",
@@ -74,23 +78,28 @@ def report_facts(pin: DataFrame, geo: DataFrame, user: DataFrame) -> tuple[DataF
     return j1, users
 
 
-def build_reports(j1: DataFrame, j2: DataFrame) -> dict[str, DataFrame]:
-    """Each report of :data:`REPORTS` computed from the two weighted facts."""
+def report_builders(j1: DataFrame, j2: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each report of :data:`REPORTS` from the two weighted facts."""
     return {
-        "category_counts_by_country": A.category_counts_by_country(j1),
-        "top_category_by_country": A.top_category_by_country(j1),
-        "category_counts_by_year": A.category_counts_by_year(j1),
-        "top_posters_by_country": A.top_posters_by_country(j2),
-        "countries_by_max_followers": A.countries_by_max_followers(j2),
-        "top_country_by_followers": A.top_country_by_followers(j2),
-        "top_category_by_age_group": A.top_category_by_age_group(j2),
-        "median_followers_by_age_group": A.median_followers_by_age_group(j2),
-        "users_joined_by_year": A.users_joined_by_year(j2),
-        "median_followers_by_join_year": A.median_followers_by_join_year(j2),
-        "median_followers_by_age_and_join_year": A.median_followers_by_age_and_join_year(j2),
+        "category_counts_by_country": lambda: A.category_counts_by_country(j1),
+        "top_category_by_country": lambda: A.top_category_by_country(j1),
+        "category_counts_by_year": lambda: A.category_counts_by_year(j1),
+        "top_posters_by_country": lambda: A.top_posters_by_country(j2),
+        "countries_by_max_followers": lambda: A.countries_by_max_followers(j2),
+        "top_country_by_followers": lambda: A.top_country_by_followers(j2),
+        "top_category_by_age_group": lambda: A.top_category_by_age_group(j2),
+        "median_followers_by_age_group": lambda: A.median_followers_by_age_group(j2),
+        "users_joined_by_year": lambda: A.users_joined_by_year(j2),
+        "median_followers_by_join_year": lambda: A.median_followers_by_join_year(j2),
+        "median_followers_by_age_and_join_year": lambda: A.median_followers_by_age_and_join_year(j2),
     }
 
 
+def build_reports(j1: DataFrame, j2: DataFrame) -> dict[str, DataFrame]:
+    """Each report of :data:`REPORTS` computed from the two weighted facts."""
+    return {name: build() for name, build in report_builders(j1, j2).items()}
+
+
 def daily_report_refresh(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Load and clean the three landed topics, join them once, rewrite the eleven reports.
 
@@ -106,8 +115,15 @@ def daily_report_refresh(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     j1 = j1.checkpoint()
     j2 = weighted_join(j1, users, "ind").checkpoint()
     base = out_dir.rstrip("/")
-    for name, df in build_reports(j1, j2).items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> None:
+        name, build = item
+        build().write.mode("overwrite").parquet(f"{base}/{name}")
+
+    # The reports are independent jobs over the checkpointed facts; submitting
+    # them from a few threads lets their small stages share the executors.
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        list(pool.map(write, report_builders(j1, j2).items()))
     counts = [
         spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("result_name"), "row_count"
