@@ -15,6 +15,7 @@ from feedlens.operators import joins as J
 from feedlens.operators.cleaning import distinct_rows
 from feedlens.plans import analytics as A
 from feedlens.plans import jobs as Jb
+from feedlens.plans import learned as Ln
 from feedlens.plans import quality as Qy
 from feedlens.plans import stream_reports as Sr
 from feedlens.sources import payloads as P
@@ -485,3 +486,21 @@ def stream_land_to_topics(spark: SparkSession, root: str) -> DataFrame:
             for e in ("pin", "geo", "user")
         ]
     )
+
+
+# Learned answers ---------------------------------------------------------------------------
+
+
+def category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out evaluation of a text model predicting a post's category."""
+    return Ln.category_classifier(FeedTables(spark, root).pin)
+
+
+def missing_category_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned post with its category, or a learned one where it is missing."""
+    return Ln.missing_category_imputation(FeedTables(spark, root).pin)
+
+
+def geo_coordinate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Geographic hot spots of post places by k-means on the sphere."""
+    return Ln.geo_coordinate_clusters(FeedTables(spark, root).geo_raw)
