@@ -8,7 +8,7 @@ All of them are single-pass aggregations or anti-joins that combine map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,6 +17,11 @@ from feedlens.operators.cleaning import sentinel_to_null
 from feedlens.sources.schemas import SENTINEL
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's values, NULL told apart from every text: equal rows, equal digests."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+
+
 def key_coverage_summary(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame) -> DataFrame:
     """How many distinct keys appear in each combination of the three feeds.
 
@@ -146,12 +151,14 @@ def malformed_payloads(stream_records: DataFrame, topic_messages: DataFrame) ->
 def duplicate_key_report(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataFrame) -> DataFrame:
     """Keys delivered more than once per entity, with copies and distinct full-row variants.
 
-    Rows are first reduced to distinct full rows with their counts (map-side),
-    then summed per key, so a hot key never gathers its raw rows in one task.
+    Each row is reduced to a SHA-256 digest of all its columns, so the shuffle
+    carries 32 bytes per row instead of the row's text. Rows are first counted
+    per (key, digest) map-side, then summed per key, so a hot key never
+    gathers its raw rows in one task.
     """
 
     def report(df: DataFrame, key: str, entity: str) -> DataFrame:
-        variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        variants = df.groupBy(F.col(key), row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
         per_key = variants.groupBy(F.col(key).alias("record_key")).agg(
             F.sum("_copies").cast("long").alias("copies"), F.count(F.lit(1)).alias("variants")
         )
@@ -167,9 +174,16 @@ def duplicate_key_report(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataF
 
 
 def stream_redelivery_report(stream_records: DataFrame) -> DataFrame:
-    """Per stream: records, distinct payloads, redeliveries and malformed payloads."""
-    per_payload = stream_records.groupBy("stream", "data").agg(F.count(F.lit(1)).alias("_n"))
-    per_payload = per_payload.withColumn("_bad", ~S.is_json_object(S.payload_text("data")))
+    """Per stream: records, distinct payloads, redeliveries and malformed payloads.
+
+    Payloads are compared by their SHA-256 digest, so the shuffle carries the
+    digest and a validity flag rather than the payload bytes.
+    """
+    per_payload = (
+        stream_records.select("stream", F.sha2("data", 256).alias("_digest"), (~S.is_json_object(S.payload_text("data"))).alias("_bad"))
+        .groupBy("stream", "_digest")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("_bad").alias("_bad"))
+    )
     return per_payload.groupBy("stream").agg(
         F.sum("_n").cast("long").alias("records"),
         F.count(F.lit(1)).alias("distinct_payloads"),
