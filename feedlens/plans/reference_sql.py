@@ -220,3 +220,205 @@ SELECT poster_name, count(*) AS deliveries, count(DISTINCT ind) AS distinct_post
 FROM pin GROUP BY poster_name
 """
 )
+
+
+# Distinct-row variants and scaled follower counts --------------------------------------
+
+_DISTINCT_INPUTS = """
+WITH pin_posts AS (SELECT DISTINCT * FROM pin_posts),
+     geo_points AS (SELECT DISTINCT * FROM geo_points),
+     user_profiles AS (SELECT DISTINCT * FROM user_profiles),
+"""
+
+_SCALED = r"""
+CAST(floor(TRY_CAST(NULLIF(regexp_extract(trim(NULLIF(follower_count, 'User Info Error')),
+                                           '^([0-9]+(?:[.][0-9]+)?)([kKmM]?)$', 1), '') AS DECIMAL(38, 6))
+           * CASE lower(regexp_extract(trim(NULLIF(follower_count, 'User Info Error')), '^([0-9]+(?:[.][0-9]+)?)([kKmM]?)$', 2))
+               WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 ELSE 1 END) AS BIGINT)
+"""
+
+
+def _with_distinct(body: str) -> str:
+    return _DISTINCT_INPUTS + _CLEAN.strip() + "\n" + body.strip() + "\n"
+
+
+POSTS_WITH_GEO_AND_USERS_DEDUP_SQL = _with_distinct(
+    "SELECT ind, unique_id, title, description, follower_count, poster_name, tag_list, is_image_or_video, "
+    "image_src, save_location, category, country, coordinates, \"timestamp\", user_name, age, date_joined FROM j2"
+)
+
+TOP_CATEGORY_BY_COUNTRY_DEDUP_SQL = _with_distinct(
+    """
+, counts AS (SELECT country, category, count(category) AS category_count FROM j1 GROUP BY country, category)
+SELECT country, category, category_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY category_count DESC, category ASC NULLS LAST) AS rn
+    FROM counts) WHERE rn = 1
+"""
+)
+
+_SCALED_J2 = (
+    "WITH "
+    + _CLEAN.strip()
+    + """
+, scaled AS (SELECT "index" AS ind, """
+    + _SCALED
+    + """ AS scaled_count FROM pin_posts)
+"""
+)
+
+TOP_POSTERS_BY_COUNTRY_SCALED_SQL = (
+    "WITH "
+    + _CLEAN.strip()
+    + """
+, pins AS (SELECT "index" AS ind, NULLIF(poster_name, 'User Info Error') AS poster_name, """
+    + _SCALED
+    + """ AS follower_count FROM pin_posts)
+, jj AS (SELECT pins.poster_name, pins.follower_count, geo.country
+         FROM pins JOIN geo ON pins.ind = geo.ind JOIN usr ON pins.ind = usr.ind
+         WHERE pins.follower_count IS NOT NULL)
+, m AS (SELECT country, max(follower_count) AS mx FROM jj GROUP BY country)
+SELECT DISTINCT jj.country, jj.poster_name, jj.follower_count
+FROM jj JOIN m ON jj.country IS NOT DISTINCT FROM m.country AND jj.follower_count = m.mx
+"""
+)
+
+MEDIAN_FOLLOWERS_BY_AGE_GROUP_SCALED_SQL = (
+    "WITH "
+    + _CLEAN.strip()
+    + """
+, pins AS (SELECT "index" AS ind, """
+    + _SCALED
+    + """ AS follower_count FROM pin_posts)
+, jj AS (SELECT pins.follower_count,
+                CASE WHEN usr.age BETWEEN 18 AND 24 THEN '18-24'
+                     WHEN usr.age BETWEEN 25 AND 35 THEN '25-35'
+                     WHEN usr.age BETWEEN 36 AND 50 THEN '36-50'
+                     ELSE '50+' END AS age_group
+         FROM pins JOIN geo ON pins.ind = geo.ind JOIN usr ON pins.ind = usr.ind)
+SELECT age_group, CAST(quantile_disc(follower_count, 0.5) AS BIGINT) AS median_follower_count
+FROM jj GROUP BY age_group ORDER BY age_group
+"""
+)
+
+FOLLOWER_COUNT_SCALED_SQL = (
+    """
+SELECT "index" AS ind, follower_count AS raw, """
+    + _SCALED
+    + r""" AS scaled,
+       TRY_CAST(NULLIF(regexp_extract(trim(replace(NULLIF(follower_count, 'User Info Error'), 'k', '000')),
+                                      '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER) AS lenient
+FROM pin_posts
+"""
+)
+
+FOLLOWER_COUNT_UNPARSED_SQL = (
+    """
+WITH f AS ("""
+    + FOLLOWER_COUNT_SCALED_SQL
+    + """)
+SELECT raw AS raw_value, count(*) AS rows, any_value(scaled) AS scaled
+FROM f WHERE raw IS NOT NULL AND raw <> 'User Info Error' AND lenient IS NULL
+GROUP BY raw
+"""
+)
+
+
+# Data-quality reports -----------------------------------------------------------------------
+
+KEY_COVERAGE_SUMMARY_SQL = """
+WITH k AS (
+    SELECT "index" AS k, 1 AS p, 0 AS g, 0 AS u FROM pin_posts
+    UNION ALL SELECT ind, 0, 1, 0 FROM geo_points
+    UNION ALL SELECT ind, 0, 0, 1 FROM user_profiles
+), per_key AS (SELECT k, max(p) AS p, max(g) AS g, max(u) AS u FROM k WHERE k IS NOT NULL GROUP BY k)
+SELECT p = 1 AS in_pin, g = 1 AS in_geo, u = 1 AS in_user, count(*) AS keys
+FROM per_key GROUP BY ALL
+"""
+
+COORDINATES_OUT_OF_RANGE_SQL = """
+SELECT ind, latitude, longitude, NULLIF(country, 'User Info Error') AS country
+FROM geo_points
+WHERE (latitude IS NOT NULL AND NOT latitude BETWEEN -90 AND 90)
+   OR (longitude IS NOT NULL AND NOT longitude BETWEEN -180 AND 180)
+"""
+
+UNPARSEABLE_TIMESTAMPS_SQL = """
+WITH t AS (
+    SELECT 'geo_points' AS table_name, ind, "timestamp" AS raw_value FROM geo_points
+    UNION ALL SELECT 'user_profiles', ind, date_joined FROM user_profiles
+)
+SELECT table_name, ind, raw_value, count(*) AS rows
+FROM t
+WHERE raw_value IS NOT NULL AND raw_value <> 'User Info Error'
+  AND NOT (regexp_full_match(raw_value, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           AND try_strptime(raw_value, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+GROUP BY table_name, ind, raw_value
+"""
+
+
+def _sentinel_profile(table: str, columns: tuple[str, ...]) -> str:
+    parts = [
+        f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE "{c}" = 'User Info Error') AS sentinel_cells,
+       count(*) FILTER (WHERE "{c}" IS NULL) AS null_cells,
+       count(*) FILTER (WHERE trim("{c}", ' ') = '') AS empty_cells
+FROM {table}"""
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+SENTINEL_COUNTS_BY_COLUMN_SQL = "\nUNION ALL\n".join(
+    [
+        _sentinel_profile(
+            "pin_posts",
+            ("unique_id", "title", "description", "poster_name", "follower_count", "tag_list",
+             "is_image_or_video", "image_src", "save_location", "category"),
+        ),
+        _sentinel_profile("geo_points", ("timestamp", "country")),
+        _sentinel_profile("user_profiles", ("first_name", "last_name", "date_joined")),
+    ]
+)
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT 'pin' AS entity, "index" AS record_key, count(*) AS copies, count(DISTINCT p) AS variants
+FROM (SELECT "index", pin_posts AS p FROM pin_posts) GROUP BY "index" HAVING count(*) >= 2
+UNION ALL
+SELECT 'geo', ind, count(*), count(DISTINCT g) FROM (SELECT ind, geo_points AS g FROM geo_points) GROUP BY ind HAVING count(*) >= 2
+UNION ALL
+SELECT 'user', ind, count(*), count(DISTINCT u) FROM (SELECT ind, user_profiles AS u FROM user_profiles) GROUP BY ind HAVING count(*) >= 2
+"""
+
+STREAM_REDELIVERY_REPORT_SQL = """
+WITH r AS (
+    SELECT stream, data,
+           NOT CASE WHEN json_valid(decode(data)) THEN json_type(decode(data)) = 'OBJECT' ELSE false END AS bad
+    FROM stream_records
+)
+SELECT stream, count(*) AS records, count(DISTINCT data) AS distinct_payloads,
+       count(*) - count(DISTINCT data) AS redeliveries, count(*) FILTER (WHERE bad) AS malformed
+FROM r GROUP BY stream
+"""
+
+MALFORMED_PAYLOADS_SQL = """
+SELECT 'stream' AS source, stream AS channel, shard_id AS section, sequence_number AS position, decode(data) AS raw_text
+FROM stream_records
+WHERE NOT CASE WHEN json_valid(decode(data)) THEN json_type(decode(data)) = 'OBJECT' ELSE false END
+UNION ALL
+SELECT 'topic', topic, CAST(topic_partition AS VARCHAR), msg_offset, value
+FROM topic_messages
+WHERE NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+"""
+
+STREAM_LATE_ARRIVALS_SQL = """
+WITH n AS (
+    SELECT stream, shard_id, sequence_number, arrival_time,
+           min(arrival_time) OVER (PARTITION BY stream ORDER BY sequence_number
+                                   RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_arrival
+    FROM stream_records
+)
+SELECT stream, shard_id, sequence_number, CAST(arrival_time AS TIMESTAMP) AS arrival_time,
+       CAST(floor(epoch(arrival_time) - epoch(next_arrival)) AS BIGINT) AS delay_seconds
+FROM n
+WHERE next_arrival IS NOT NULL AND epoch(arrival_time) - epoch(next_arrival) > 1800
+"""
