@@ -422,3 +422,213 @@ SELECT stream, shard_id, sequence_number, CAST(arrival_time AS TIMESTAMP) AS arr
 FROM n
 WHERE next_arrival IS NOT NULL AND epoch(arrival_time) - epoch(next_arrival) > 1800
 """
+
+
+# Stream records decoded and cleaned ---------------------------------------------------------
+
+
+def _int(field: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{field}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.{field}') AS BIGINT) END"
+
+
+def _text(field: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN json_extract_string(j, '$.{field}') END"
+
+
+def _double(field: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{field}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        f"THEN CAST(json_extract(j, '$.{field}') AS DOUBLE) END"
+    )
+
+
+_PIN_TEXT_FIELDS = ("unique_id", "title", "description", "poster_name", "follower_count", "tag_list",
+                    "is_image_or_video", "image_src")
+
+# Each record with its payload as JSON text when it is one JSON object, else NULL.
+_RECORDS = """
+rec AS (
+    SELECT stream, shard_id, sequence_number, arrival_time,
+           CASE WHEN json_valid(decode(data)) THEN
+               CASE WHEN json_type(decode(data)) = 'OBJECT' THEN decode(data) END END AS j
+    FROM stream_records
+),
+"""
+
+_STREAM_DECODED = "WITH " + _RECORDS.strip() + f"""
+pin_posts AS (
+    SELECT {_int("index")} AS "index", {", ".join(f"{_text(f)} AS {f}" for f in _PIN_TEXT_FIELDS)},
+           {_int("downloaded")} AS downloaded, {_text("save_location")} AS save_location,
+           {_text("category")} AS category, sequence_number, shard_id
+    FROM rec WHERE stream = 'posts-feed'
+),
+geo_points AS (
+    SELECT {_int("ind")} AS ind, {_text("timestamp")} AS "timestamp", {_double("latitude")} AS latitude,
+           {_double("longitude")} AS longitude, {_text("country")} AS country
+    FROM rec WHERE stream = 'places-feed'
+),
+user_profiles AS (
+    SELECT {_int("ind")} AS ind, {_text("first_name")} AS first_name, {_text("last_name")} AS last_name,
+           {_int("age")} AS age, {_text("date_joined")} AS date_joined
+    FROM rec WHERE stream = 'users-feed'
+),
+"""
+
+# Cleaned posts of the stream, with downloaded and the record position carried along.
+_STREAM_PIN = r"""
+spin AS (
+    SELECT "index" AS ind,
+           NULLIF(unique_id, 'User Info Error') AS unique_id,
+           NULLIF(title, 'User Info Error') AS title,
+           NULLIF(description, 'User Info Error') AS description,
+           TRY_CAST(NULLIF(regexp_extract(trim(replace(NULLIF(follower_count, 'User Info Error'), 'k', '000')),
+                                          '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER) AS follower_count,
+           NULLIF(poster_name, 'User Info Error') AS poster_name,
+           NULLIF(tag_list, 'User Info Error') AS tag_list,
+           NULLIF(is_image_or_video, 'User Info Error') AS is_image_or_video,
+           NULLIF(image_src, 'User Info Error') AS image_src,
+           replace(NULLIF(save_location, 'User Info Error'), 'Local save in ', '') AS save_location,
+           NULLIF(category, 'User Info Error') AS category,
+           TRY_CAST(downloaded AS INTEGER) AS downloaded,
+           sequence_number, shard_id
+    FROM pin_posts
+),
+"""
+
+
+def _stream(body: str) -> str:
+    return _STREAM_DECODED + _STREAM_PIN + _CLEAN.strip() + "\n" + body.strip() + "\n"
+
+
+_SPIN_COLUMNS = (
+    "ind, unique_id, title, description, follower_count, poster_name, tag_list, is_image_or_video, "
+    "image_src, save_location, category, downloaded"
+)
+
+STREAM_INGEST_PIN_SQL = _stream(f"SELECT {_SPIN_COLUMNS} FROM spin")
+STREAM_INGEST_GEO_SQL = _stream("SELECT * FROM geo")
+STREAM_INGEST_USER_SQL = _stream("SELECT * FROM usr")
+STREAM_PIN_GEO_JOIN_SQL = _stream("SELECT * FROM j1")
+
+STREAM_CATEGORY_COUNTS_BY_COUNTRY_SQL = _stream(
+    "SELECT country, category, count(category) AS category_count FROM j1 GROUP BY country, category"
+)
+
+DOWNLOADED_SHARE_BY_CATEGORY_SQL = _stream(
+    """
+SELECT category, count(*) AS posts, count(*) FILTER (WHERE downloaded = 1) AS downloaded_posts,
+       CASE WHEN count(downloaded) > 0
+            THEN CAST(count(*) FILTER (WHERE downloaded = 1) AS DOUBLE) / count(downloaded) END AS downloaded_share
+FROM spin GROUP BY category
+"""
+)
+
+UPSERT_POSTS_BY_KEY_SQL = _stream(
+    f"""
+SELECT {_SPIN_COLUMNS}, sequence_number FROM (
+    SELECT *, row_number() OVER (PARTITION BY ind ORDER BY sequence_number DESC, shard_id DESC) AS rn
+    FROM spin WHERE ind IS NOT NULL) WHERE rn = 1
+"""
+)
+
+POSTER_FOLLOWER_LATEST_SQL = _stream(
+    """
+SELECT poster_name, arg_max(follower_count, (sequence_number, shard_id)) AS follower_count,
+       max(sequence_number) AS sequence_number, count(*) AS posts
+FROM spin WHERE poster_name IS NOT NULL AND follower_count IS NOT NULL
+GROUP BY poster_name
+"""
+)
+
+DECODE_STREAM_PAYLOADS_SQL = (
+    "WITH "
+    + _RECORDS.strip()
+    + f"""
+typed AS (
+    SELECT sequence_number, shard_id,
+           CASE stream WHEN 'posts-feed' THEN 'pin' WHEN 'places-feed' THEN 'geo' WHEN 'users-feed' THEN 'user' END AS entity,
+           j FROM rec
+)
+SELECT sequence_number, shard_id, entity,
+       CASE WHEN entity = 'pin' THEN {_int("index")} WHEN entity IN ('geo', 'user') THEN {_int("ind")} END AS record_key,
+       CASE WHEN entity = 'geo' THEN {_text("country")} END AS country,
+       CASE WHEN entity = 'pin' THEN {_text("follower_count")} END AS follower_count,
+       CASE WHEN entity = 'pin' THEN {_text("category")} END AS category,
+       CASE WHEN entity = 'user' THEN {_int("age")} END AS age,
+       CASE WHEN entity = 'geo' THEN try_strptime({_text("timestamp")}, '%Y-%m-%d %H:%M:%S')
+            WHEN entity = 'user' THEN try_strptime({_text("date_joined")}, '%Y-%m-%d %H:%M:%S') END AS event_time
+FROM typed
+"""
+)
+
+STREAM_RECORDS_PER_HOUR_SQL = """
+SELECT stream, CAST(date_trunc('hour', arrival_time AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+       CAST(date_trunc('hour', arrival_time AT TIME ZONE 'UTC') AS TIMESTAMP) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS records,
+       count(*) FILTER (WHERE NOT CASE WHEN json_valid(decode(data)) THEN json_type(decode(data)) = 'OBJECT' ELSE false END)
+           AS malformed
+FROM stream_records GROUP BY ALL
+"""
+
+STREAM_REPLAY_DEDUP_SQL = """
+SELECT stream, arg_min(shard_id, (sequence_number, shard_id)) AS first_shard_id,
+       min(sequence_number) AS first_sequence_number,
+       any_value(CASE WHEN json_valid(decode(data)) THEN
+                 CASE WHEN json_type(decode(data)) = 'OBJECT' THEN
+                      CASE WHEN json_type(decode(data), CASE WHEN stream = 'posts-feed' THEN '$.index' ELSE '$.ind' END)
+                                IN ('BIGINT', 'UBIGINT')
+                           THEN TRY_CAST(json_extract(decode(data),
+                                CASE WHEN stream = 'posts-feed' THEN '$.index' ELSE '$.ind' END) AS BIGINT) END END END)
+           AS record_key,
+       count(*) AS copies
+FROM stream_records GROUP BY stream, data
+"""
+
+STREAM_INGEST_ALL_RESUME_SQL = """
+SELECT CASE stream WHEN 'posts-feed' THEN 'pin' WHEN 'places-feed' THEN 'geo' ELSE 'user' END AS sink,
+       count(*) AS row_count
+FROM stream_records WHERE stream IN ('posts-feed', 'places-feed', 'users-feed') GROUP BY stream
+"""
+
+
+# Landed topic lines decoded and cleaned --------------------------------------------------------
+
+_TOPIC_DECODED = f"""
+WITH lines AS (
+    SELECT topic, topic_partition,
+           CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN value END END AS j
+    FROM topic_messages
+),
+pin_posts AS (
+    SELECT {_int("index")} AS "index", {", ".join(f"{_text(f)} AS {f}" for f in _PIN_TEXT_FIELDS)},
+           {_int("downloaded")} AS downloaded, {_text("save_location")} AS save_location,
+           {_text("category")} AS category, topic_partition
+    FROM lines WHERE topic = '7f3e9a.pin' AND j IS NOT NULL
+),
+geo_points AS (
+    SELECT {_int("ind")} AS ind, {_text("timestamp")} AS "timestamp", {_double("latitude")} AS latitude,
+           {_double("longitude")} AS longitude, {_text("country")} AS country
+    FROM lines WHERE topic = '7f3e9a.geo' AND j IS NOT NULL
+),
+user_profiles AS (
+    SELECT {_int("ind")} AS ind, {_text("first_name")} AS first_name, {_text("last_name")} AS last_name,
+           {_int("age")} AS age, {_text("date_joined")} AS date_joined
+    FROM lines WHERE topic = '7f3e9a.user' AND j IS NOT NULL
+),
+"""
+
+
+def _topics(body: str) -> str:
+    return _TOPIC_DECODED + _CLEAN.strip() + "\n" + body.strip() + "\n"
+
+
+READ_TOPIC_PARTITION_ZERO_SQL = _topics(
+    """
+SELECT "index", unique_id, title, description, poster_name, follower_count, tag_list, is_image_or_video,
+       image_src, downloaded, save_location, category
+FROM pin_posts WHERE topic_partition = 0
+"""
+)
+TOPIC_INGEST_PIN_SQL = _topics("SELECT * FROM pin")
+TOPIC_INGEST_GEO_SQL = _topics("SELECT * FROM geo")
+TOPIC_INGEST_USER_SQL = _topics("SELECT * FROM usr")
