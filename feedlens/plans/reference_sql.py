@@ -632,3 +632,62 @@ FROM pin_posts WHERE topic_partition = 0
 TOPIC_INGEST_PIN_SQL = _topics("SELECT * FROM pin")
 TOPIC_INGEST_GEO_SQL = _topics("SELECT * FROM geo")
 TOPIC_INGEST_USER_SQL = _topics("SELECT * FROM usr")
+
+
+POSTS_WITHOUT_GEO_SQL = """
+SELECT "index" AS ind, count(*) AS deliveries, max(NULLIF(poster_name, 'User Info Error')) AS poster_name
+FROM pin_posts WHERE "index" NOT IN (SELECT ind FROM geo_points WHERE ind IS NOT NULL)
+GROUP BY "index"
+"""
+
+TOPIC_SCHEMA_INFERENCE_SQL = """
+WITH objects AS (
+    SELECT topic, value FROM topic_messages
+    WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), fields AS (
+    SELECT topic, k AS field_name,
+           json_type(value, '$."' || replace(k, '"', '\\"') || '"') AS t
+    FROM objects, unnest(json_keys(value)) AS u(k)
+), kinds AS (
+    SELECT topic, field_name,
+           bool_or(t IN ('BIGINT', 'UBIGINT', 'HUGEINT')) AS has_int,
+           bool_or(t = 'DOUBLE') AS has_frac,
+           bool_or(t = 'BOOLEAN') AS has_bool,
+           bool_or(t IN ('VARCHAR', 'ARRAY', 'OBJECT')) AS has_str
+    FROM fields GROUP BY topic, field_name
+)
+SELECT topic, field_name,
+       CASE WHEN has_str OR (has_bool AND (has_int OR has_frac)) THEN 'STRING'
+            WHEN has_bool THEN 'BOOLEAN'
+            WHEN has_frac THEN 'DOUBLE'
+            WHEN has_int THEN 'BIGINT'
+            ELSE 'STRING' END AS data_type
+FROM kinds
+"""
+
+# The eleven reports of the daily refresh, each restated over the cleaned topic lines.
+_REPORT_SQL = {
+    "category_counts_by_country": CATEGORY_COUNTS_BY_COUNTRY_SQL,
+    "top_category_by_country": TOP_CATEGORY_BY_COUNTRY_SQL,
+    "category_counts_by_year": CATEGORY_COUNTS_BY_YEAR_SQL,
+    "top_posters_by_country": TOP_POSTERS_BY_COUNTRY_SQL,
+    "countries_by_max_followers": COUNTRIES_BY_MAX_FOLLOWERS_SQL,
+    "top_country_by_followers": TOP_COUNTRY_BY_FOLLOWERS_SQL,
+    "top_category_by_age_group": TOP_CATEGORY_BY_AGE_GROUP_SQL,
+    "median_followers_by_age_group": MEDIAN_FOLLOWERS_BY_AGE_GROUP_SQL,
+    "users_joined_by_year": USERS_JOINED_BY_YEAR_SQL,
+    "median_followers_by_join_year": MEDIAN_FOLLOWERS_BY_JOIN_YEAR_SQL,
+    "median_followers_by_age_and_join_year": MEDIAN_FOLLOWERS_BY_AGE_AND_JOIN_YEAR_SQL,
+}
+
+
+def _over_topics(report_sql: str) -> str:
+    """A report's SQL with the raw tables replaced by the decoded topic lines."""
+    body = report_sql[len("WITH " + _CLEAN.strip()) :]
+    return _topics(body)
+
+
+DAILY_REPORT_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result_name, (SELECT count(*) FROM ({_over_topics(sql)})) AS row_count"
+    for name, sql in _REPORT_SQL.items()
+)
