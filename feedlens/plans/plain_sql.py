@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose answer SQL can state exactly.
+"""Plain SQL statements of the queries whose answer SQL can state exactly.
 
 Each constant is a complete DuckDB query over the raw tables registered as
 views under their own names (``pin_posts``, ``geo_points``, ``user_profiles``,
