@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens import queries as Q
 from feedlens.plans import analytics as A
@@ -189,3 +190,47 @@ def test_unit_weight_materialized_join_gives_same_counts(spark, feeds):
     j1 = unit_weight(Q.posts_with_geo(spark, folder))
     plain = Counter(tuple(r) for r in A.category_counts_by_country(j1).collect())
     assert plain == Counter(tuple(r) for r in Q.category_counts_by_country(spark, folder).collect())
+
+
+def test_hot_key_is_never_expanded(spark, tmp_path):
+    """One key delivered 3,000 times in every feed stands for 2.7e10 joined rows; answers stay exact."""
+    n = 3000
+    pin = spark.range(n).select(
+        F.lit(1).cast("long").alias("index"),
+        F.lit("id").alias("unique_id"),
+        F.lit("t").alias("title"),
+        F.lit("d").alias("description"),
+        F.when(F.col("id") % 2 == 0, F.lit("hot_poster")).otherwise(F.lit("other")).alias("poster_name"),
+        F.when(F.col("id") < 1000, F.lit("10")).otherwise(F.lit("20")).alias("follower_count"),
+        F.lit("a").alias("tag_list"),
+        F.lit("image").alias("is_image_or_video"),
+        F.lit("u").alias("image_src"),
+        F.lit(1).cast("long").alias("downloaded"),
+        F.lit("Local save in /data/art").alias("save_location"),
+        F.lit("art").alias("category"),
+    )
+    geo = spark.range(n).select(
+        F.lit(1).cast("long").alias("ind"),
+        F.lit("2019-05-05 00:00:00").alias("timestamp"),
+        F.lit(1.0).alias("latitude"),
+        F.lit(2.0).alias("longitude"),
+        F.lit("Chile").alias("country"),
+    )
+    user = spark.range(n).select(
+        F.lit(1).cast("long").alias("ind"),
+        F.lit("Ann").alias("first_name"),
+        F.lit("B").alias("last_name"),
+        F.lit(30).cast("long").alias("age"),
+        F.lit("2016-01-01 00:00:00").alias("date_joined"),
+    )
+    folder = str(tmp_path)
+    for name, df in (("pin_posts", pin), ("geo_points", geo), ("user_profiles", user)):
+        df.write.parquet(f"{folder}/{name}.parquet")
+    cube = n * n * n
+    assert Q.users_joined_by_year(spark, folder).collect() == [(2016, cube)]
+    assert [tuple(r) for r in Q.category_counts_by_country(spark, folder).collect()] == [("Chile", "art", n * n)]
+    # 1,000 of 3,000 posts have 10 followers: the lower median of the joined rows is 20.
+    assert [tuple(r) for r in Q.median_followers_by_age_group(spark, folder).collect()] == [("25-35", 20)]
+    assert Counter(tuple(r) for r in Q.top_posters_by_country(spark, folder).collect()) == Counter(
+        {("Chile", "hot_poster", 20): 1, ("Chile", "other", 20): 1}
+    )
