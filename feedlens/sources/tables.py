@@ -33,6 +33,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Scan a stored table (a job's output or a stream's sink) by path and format."""
+    return spark.read.format(fmt).load(path)
+
+
 @dataclass
 class FeedTables:
     """The raw and cleaned entity tables of one folder, built lazily.
