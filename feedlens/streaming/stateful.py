@@ -91,21 +91,54 @@ def replay_report(spark: SparkSession, first_copies_path: str, deliveries_path:
 # Stream-stream join ----------------------------------------------------------------------
 
 
-def pin_geo_join(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
+def pin_geo_join(pin_records: DataFrame, geo_records: DataFrame, max_delay: str | None = None) -> DataFrame:
     """Streaming inner join of cleaned posts with cleaned places on ``ind``, bag semantics.
 
-    Without a watermark both sides stay in the join state, so late partners
-    still match; bound the state with watermarks and a time condition when
-    the feeds guarantee a maximum delay.
+    Without ``max_delay`` both sides stay in the join state for good, so a
+    partner arriving at any delay still matches; the state grows with the
+    number of distinct keys. With ``max_delay`` (such as ``"6 hours"``) each
+    side is watermarked on its arrival time and pairs must arrive within that
+    delay of each other, so Spark evicts state older than the watermark and
+    the state stays bounded by the arrival rate times the delay.
     """
-    pins = cleaned_feed(pin_records, "pin", keep_downloaded=False)
-    geos = cleaned_feed(geo_records, "geo")
-    return pins.join(geos, "ind", "inner")
-
-
-def start_pin_geo_join(pin_records: DataFrame, geo_records: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    if max_delay is None:
+        pins = cleaned_feed(pin_records, "pin", keep_downloaded=False)
+        geos = cleaned_feed(geo_records, "geo")
+        return pins.join(geos, "ind", "inner")
+    pins = (
+        cleaned_feed(pin_records, "pin", keep=("arrival_time",), keep_downloaded=False)
+        .withColumnRenamed("arrival_time", "_pin_arrival")
+        .withWatermark("_pin_arrival", max_delay)
+        .alias("p")
+    )
+    geos = (
+        cleaned_feed(geo_records, "geo", keep=("arrival_time",))
+        .withColumnRenamed("arrival_time", "_geo_arrival")
+        .withColumnRenamed("ind", "_geo_ind")
+        .withWatermark("_geo_arrival", max_delay)
+        .alias("g")
+    )
+    window = F.expr(f"INTERVAL {max_delay}")
+    cond = (
+        (F.col("ind") == F.col("_geo_ind"))
+        & (F.col("_geo_arrival") >= F.col("_pin_arrival") - window)
+        & (F.col("_geo_arrival") <= F.col("_pin_arrival") + window)
+    )
+    pin_cols = [c for c in pins.columns if c != "_pin_arrival"]
+    return pins.join(geos, cond, "inner").select(*pin_cols, "country", "coordinates", "timestamp")
+
+
+def start_pin_geo_join(
+    pin_records: DataFrame,
+    geo_records: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_delay: str | None = None,
+) -> StreamingQuery:
     """Append the streaming post/place join to a sink folder."""
-    return _start(pin_geo_join(pin_records, geo_records), checkpoint, available_now).format("parquet").start(sink)
+    joined = pin_geo_join(pin_records, geo_records, max_delay)
+    return _start(joined, checkpoint, available_now).format("parquet").start(sink)
 
 
 def start_category_counts(joined: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 from feedlens.plans.analytics import category_counts_by_country
@@ -234,3 +235,24 @@ def test_downloaded_share_matches_counts(spark):
         assert (r.downloaded_share is None) == (known == 0)
         if known:
             assert abs(r.downloaded_share - (grp.downloaded == 1).sum() / known) < 1e-12
+
+
+def test_bounded_stream_join_only_pairs_arrivals_within_the_delay(spark, scratch, record_parts):
+    src = f"{scratch}/src"
+    split_into(src, record_parts)
+    q = St.start_pin_geo_join(
+        one_file_per_batch(spark, src), one_file_per_batch(spark, src), f"{scratch}/join", f"{scratch}/cp", max_delay="7 hours"
+    )
+    Fd.await_all([q])
+    bounded = rows(spark.read.parquet(f"{scratch}/join"))
+    records = spark.read.parquet(RECORDS)
+    pins = Fd.cleaned_feed(records, "pin", keep=("arrival_time",), keep_downloaded=False).withColumnRenamed("arrival_time", "pa")
+    geos = Fd.cleaned_feed(records, "geo", keep=("arrival_time",)).withColumnRenamed("arrival_time", "ga")
+    within = (
+        pins.join(geos, "ind")
+        .where(F.abs(F.unix_seconds("pa") - F.unix_seconds("ga")) <= 7 * 3600)
+        .drop("pa", "ga")
+    )
+    allowed = rows(within)
+    assert sum(bounded.values()) > 0
+    assert all(allowed[k] >= n for k, n in bounded.items())
