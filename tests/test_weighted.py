@@ -12,11 +12,14 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedlens import queries as Q
 from feedlens.plans import analytics as A
-from feedlens.operators.weighted import unit_weight, weighted_lower_median, weighted_quantile_disc
+from feedlens.operators.joins import weighted_posts_with_geo
+from feedlens.operators.weighted import rows_with_max, unit_weight, weighted_lower_median, weighted_quantile_disc
 
 from .fixtures import geo_frame, pin_frame, user_frame, write_tables
 
@@ -234,3 +237,31 @@ def test_hot_key_is_never_expanded(spark, tmp_path):
     assert Counter(tuple(r) for r in Q.top_posters_by_country(spark, folder).collect()) == Counter(
         {("Chile", "hot_poster", 20): 1, ("Chile", "other", 20): 1}
     )
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["a", "b", None])), min_size=1, max_size=12),
+    st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["X", "Y", None])), min_size=1, max_size=12),
+)
+def test_join_sizes_are_products_of_multiplicities(spark, left, right):
+    lhs = spark.createDataFrame(left, "ind bigint, category string")
+    rhs = spark.createDataFrame(right, "ind bigint, country string")
+    weighted = weighted_posts_with_geo(lhs, rhs, ["category"], ["country"])
+    total = weighted.agg(F.sum("w")).first()[0] or 0
+    mult_l, mult_r = Counter(k for k, _ in left), Counter(k for k, _ in right)
+    assert total == sum(mult_l[k] * mult_r[k] for k in mult_l)
+    assert total == lhs.join(rhs, "ind").count()
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["g", "h", None]), st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=15))
+def test_rows_with_max_equals_max_then_filter(spark, values):
+    df = spark.createDataFrame(values, "g string, v int")
+    got = Counter(tuple(r) for r in rows_with_max(df, ["g"], "v").collect())
+    best = {}
+    for g, v in values:
+        if v is not None:
+            best[g] = max(best.get(g, v), v)
+    expected = Counter((g, v) for g, v in values if v is not None and v == best[g])
+    assert got == expected
