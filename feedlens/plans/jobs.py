@@ -43,7 +43,7 @@ def topic_ingest(spark: SparkSession, lines: DataFrame, entity: str, out_dir: st
     mine = P.topic_lines(lines, entity)
     table = f"{out_dir.rstrip('/')}/{entity}"
     clean_topic(lines, entity).write.mode("overwrite").parquet(table)
-    P.quarantined_lines(mine).write.mode("overwrite").parquet(f"{table}_quarantine")
+    P.quarantined_lines(mine, entity).write.mode("overwrite").parquet(f"{table}_quarantine")
     return spark.read.parquet(table)
 
 

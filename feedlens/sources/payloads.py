@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from feedlens.functions import scalars as S
 from feedlens.sources.schemas import ENTITY_SCHEMAS, STREAM_NAMES, topic_name
@@ -90,15 +90,41 @@ def topic_lines(lines: DataFrame, entity: str, partitions: tuple[int, ...] | Non
     return out
 
 
+CORRUPT = "_corrupt_record"
+
+
+def _lines_where(lines: DataFrame, entity: str, objects: bool, keep: list[str]) -> DataFrame:
+    """Lines parsed once with ``entity``'s schema, keeping the JSON objects (or the rest).
+
+    The parser fills ``_corrupt_record`` for text it cannot read as the schema
+    (broken JSON, a non-object, or a mistyped field); only those rare lines
+    get the stricter object check. The parsed struct is kept or dropped by a
+    filter inside a one-element array that ``inline`` expands: the generator
+    stops the optimizer from copying the parse into a separate filter, so each
+    line is parsed once.
+    """
+    schema = StructType(list(ENTITY_SCHEMAS[entity].fields) + [StructField(CORRUPT, StringType())])
+    parsed = F.from_json(F.col("value"), schema, {"columnNameOfCorruptRecord": CORRUPT})
+
+    def wanted(r: Column) -> Column:
+        is_object = r[CORRUPT].isNull() | is_json_object(F.col("value"))
+        return is_object if objects else ~is_object
+
+    return lines.select(*keep, F.inline(F.filter(F.array(parsed), wanted))).drop(CORRUPT)
+
+
 def parse_topic_lines(lines: DataFrame, entity: str) -> DataFrame:
     """Lines that are JSON objects, parsed with the declared schema of ``entity``."""
-    return decode_entity(lines.where(is_json_object(F.col("value"))), entity, "value")
+    return _lines_where(lines, entity, True, [])
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
+def quarantined_lines(lines: DataFrame, entity: str | None = None) -> DataFrame:
     """Lines that are not JSON objects, with where they were found."""
     keep = [c for c in ("topic", "topic_partition", "msg_offset", "file_name", "value") if c in lines.columns]
-    return lines.where(~is_json_object(F.col("value"))).select(*keep)
+    if entity is None:
+        return lines.where(~is_json_object(F.col("value"))).select(*keep)
+    fields = [f.name for f in ENTITY_SCHEMAS[entity].fields]
+    return _lines_where(lines, entity, False, keep).drop(*fields)
 
 
 def _value_kind(value: Column) -> Column:

@@ -71,3 +71,8 @@ def test_weighted_join_never_materializes_the_bag_join(spark):
     text = plan_text(df)
     # Both sides are aggregated per key before they meet.
     assert text.count("HashAggregate(keys=[ind") >= 2
+
+
+def test_landed_lines_are_parsed_once(spark):
+    text = plan_text(Q.read_topic_partition_zero(spark, ROOT))
+    assert text.count("from_json(") == 1
