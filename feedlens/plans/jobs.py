@@ -1,9 +1,11 @@
 """Batch jobs that write tables: topic ingestion, the daily report refresh, record landing.
 
-Every job writes below an output folder it is given and replaces its own
-previous output there, so a rerun on the same input leaves identical tables
-and a failed run can simply be run again. Jobs return a lazy DataFrame over
-what they wrote; nothing is collected to the driver.
+Every job writes below an output folder it is given. Tables are replaced by
+versions (:mod:`feedlens.sources.versions`): each run publishes a new complete
+run folder and readers see the newest, so a rerun on the same input leaves
+identical current tables, a failed run can simply be run again, and no job
+deletes anything. Jobs return a lazy DataFrame over what they wrote; nothing
+is collected to the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from feedlens.operators.weighted import summarize, weighted_join
 from feedlens.plans import analytics as A
 from feedlens.sources import payloads as P
 from feedlens.sources import records as R
+from feedlens.sources import versions as V
 from feedlens.sources.schemas import ENTITIES, topic_name
 from feedlens.sources.workspace import ensure_checkpoint_dir
 
@@ -34,17 +37,17 @@ def clean_topic(lines: DataFrame, entity: str) -> DataFrame:
 def topic_ingest(spark: SparkSession, lines: DataFrame, entity: str, out_dir: str) -> DataFrame:
     """Read one entity's landed topic lines, quarantine broken ones, clean and write the rest.
 
-    Writes ``<out_dir>/<entity>`` (the cleaned table) and
+    Publishes a new run of ``<out_dir>/<entity>`` (the cleaned table) and of
     ``<out_dir>/<entity>_quarantine`` (lines that are not JSON objects, with
-    topic, partition and offset), each replacing the previous run. The
-    declared schema is used, so there is no inference pass over the input.
-    Returns the written cleaned table.
+    topic, partition and offset). The declared schema is used, so there is no
+    inference pass over the input. Returns the newest cleaned table.
     """
     mine = P.topic_lines(lines, entity)
     table = f"{out_dir.rstrip('/')}/{entity}"
-    clean_topic(lines, entity).write.mode("overwrite").parquet(table)
-    P.quarantined_lines(mine, entity).write.mode("overwrite").parquet(f"{table}_quarantine")
-    return spark.read.parquet(table)
+    run = V.new_run_id()
+    V.write_run(clean_topic(lines, entity), table, run)
+    V.write_run(P.quarantined_lines(mine, entity), f"{table}_quarantine", run)
+    return V.read_latest(spark, table)
 
 
 # Report jobs submitted at the same time by the daily refresh.
@@ -106,8 +109,8 @@ def daily_report_refresh(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     Both weighted joins are checkpointed to the shared checkpoint folder, so
     the eleven report writes reuse them instead of re-reading and re-joining
     the topics, and a lost executor costs a recompute of one stage, not of
-    the whole lineage. Each report replaces ``<out_dir>/<report>``. Returns
-    ``(result_name, row_count)`` per report, counted from the written tables.
+    the whole lineage. Each report publishes a new run of ``<out_dir>/<report>``.
+    Returns ``(result_name, row_count)`` per report, counted from the newest runs.
     """
     ensure_checkpoint_dir(spark)
     pin, geo, user = (clean_topic(lines, e) for e in ENTITIES)
@@ -115,17 +118,18 @@ def daily_report_refresh(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     j1 = j1.checkpoint()
     j2 = weighted_join(j1, users, "ind").checkpoint()
     base = out_dir.rstrip("/")
+    run = V.new_run_id()
 
     def write(item: tuple[str, Callable[[], DataFrame]]) -> None:
         name, build = item
-        build().write.mode("overwrite").parquet(f"{base}/{name}")
+        V.write_run(build(), f"{base}/{name}", run)
 
     # The reports are independent jobs over the checkpointed facts; submitting
     # them from a few threads lets their small stages share the executors.
     with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
         list(pool.map(write, report_builders(j1, j2).items()))
     counts = [
-        spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        V.read_latest(spark, f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("result_name"), "row_count"
         )
         for name in REPORTS

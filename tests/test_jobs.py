@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 
 import pandas as pd
@@ -16,6 +17,8 @@ from feedlens.sources import payloads as P
 from feedlens.sources.records import encode_json
 from feedlens.sources.schemas import ENTITY_SCHEMAS
 from feedlens.sources.tables import FeedTables
+from feedlens.sources import versions as V
+from feedlens.sources.versions import read_latest
 
 from .conftest import scale_dir
 
@@ -58,10 +61,13 @@ def test_topic_ingest_geo_matches_brute_force_and_reruns_identically(spark, scra
         coords = f"{lat!r} , {lon!r}" if lat is not None and lon is not None else None
         expected[(ind, None if country == ERR else country, coords)] += 1
     assert rows(out.select("ind", "country", "coordinates")) == expected
-    quarantine = spark.read.parquet(f"{scratch}/geo_quarantine")
+    quarantine = read_latest(spark, f"{scratch}/geo_quarantine")
     assert rows(quarantine.select("topic_partition", "msg_offset")) == bad
     first = rows(out)
     assert rows(Jb.topic_ingest(spark, lines, "geo", scratch)) == first
+    # The rerun published a second run; the first one is still there, untouched.
+    runs = [d for d in os.listdir(f"{scratch}/geo") if d.startswith("run=")]
+    assert len(runs) == 2
 
 
 def test_topic_ingest_reads_every_partition(spark, scratch, root):
@@ -90,13 +96,13 @@ def test_daily_refresh_equals_standalone_answers_and_is_repeatable(spark, scratc
     plain = Jb.build_reports(j1, j2)
     first = {}
     for name in Jb.REPORTS:
-        written = spark.read.parquet(f"{scratch}/{name}")
+        written = read_latest(spark, f"{scratch}/{name}")
         first[name] = rows(written)
         assert first[name] == rows(plain[name]), name
         assert counts[name] == sum(first[name].values())
     Jb.daily_report_refresh(spark, lines, scratch).collect()
     for name in Jb.REPORTS:
-        assert rows(spark.read.parquet(f"{scratch}/{name}")) == first[name], name
+        assert rows(read_latest(spark, f"{scratch}/{name}")) == first[name], name
 
 
 def test_topic_records_round_trip_and_keep_keys_together(spark, scratch, root):
@@ -150,3 +156,13 @@ def test_groups_of_inferred_batch_types(spark, root):
     assert dict(t.pin.dtypes)["ind"] == "bigint"
     assert dict(t.user.dtypes)["age"] == "bigint"
     assert dict(t.pin.dtypes)["follower_count"] == "int"
+
+
+def test_incomplete_runs_are_never_read(spark, scratch):
+    V.write_run(spark.createDataFrame([(1,)], "x int"), f"{scratch}/t", "00000000000000000001-a")
+    # A newer run without the success marker stands for a job that failed halfway.
+    os.makedirs(f"{scratch}/t/run=00000000000000000002-b/_temporary")
+    assert [r.x for r in V.read_latest(spark, f"{scratch}/t").collect()] == [1]
+    V.write_run(spark.createDataFrame([(2,)], "x int"), f"{scratch}/t")
+    assert [r.x for r in V.read_latest(spark, f"{scratch}/t").collect()] == [2]
+    assert V.latest_run(spark, f"{scratch}/missing") is None
