@@ -97,6 +97,11 @@ def read_topic(spark: SparkSession, root: str, topic: str, partitions: list[int]
     )
 
 
+def landed_lines(spark: SparkSession, root: str, topics: list[str], partitions: list[int] | None = None) -> DataFrame:
+    """Landed lines of several topics as one table of ``(topic, topic_partition, file_name, value)``."""
+    return union_all([read_topic(spark, root, t, partitions) for t in topics])
+
+
 def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """JSON-lines files with a declared schema, or an inferred one when none is given."""
     reader = spark.read

@@ -14,11 +14,12 @@ from feedlens.operators.weighted import unit_weight
 from feedlens.plans import analytics as A
 from feedlens.plans import jobs as Jb
 from feedlens.sources import payloads as P
-from feedlens.sources.records import encode_json
+from feedlens.sources.records import encode_json, landed_lines
 from feedlens.sources.schemas import ENTITY_SCHEMAS
 from feedlens.sources.tables import FeedTables
 from feedlens.sources import versions as V
 from feedlens.sources.versions import read_latest
+from feedlens.streaming import feeds as Fd
 
 from .conftest import scale_dir
 
@@ -166,3 +167,27 @@ def test_incomplete_runs_are_never_read(spark, scratch):
     V.write_run(spark.createDataFrame([(2,)], "x int"), f"{scratch}/t")
     assert [r.x for r in V.read_latest(spark, f"{scratch}/t").collect()] == [2]
     assert V.latest_run(spark, f"{scratch}/missing") is None
+
+
+def test_daily_refresh_from_landed_files_matches_the_table_path(spark, scratch, root):
+    t = FeedTables(spark, root)
+    Jb.source_to_topic_records(spark, {"pin": t.pin_raw, "geo": t.geo_raw, "user": t.user_raw}, f"{scratch}/landing")
+    lines = landed_lines(spark, f"{scratch}/landing", ["7f3e9a.pin", "7f3e9a.geo", "7f3e9a.user"])
+    from_files = rows(Jb.daily_report_refresh(spark, lines, f"{scratch}/out"))
+    # The landed lines hold the source rows themselves, so the reports equal the direct answers.
+    assert rows(read_latest(spark, f"{scratch}/out/top_category_by_country")) == rows(
+        A.top_category_by_country(unit_weight(t.pin.join(t.geo, "ind")))
+    )
+    assert len(from_files) == len(Jb.REPORTS)
+
+
+def test_append_stream_to_a_catalog_table(spark, scratch):
+    src = f"{scratch}/src"
+    spark.read.parquet(f"{scale_dir('sf0.001')}/stream_records.parquet").write.parquet(src)
+    records = Fd.read_record_stream(spark, src)
+    q = Fd.append_stream(Fd.cleaned_feed(records, "geo"), f"{scratch}/cp", table="geo_sink_for_test")
+    Fd.await_all([q])
+    q = Fd.append_stream(Fd.cleaned_feed(Fd.read_record_stream(spark, src), "geo"), f"{scratch}/cp", table="geo_sink_for_test")
+    Fd.await_all([q])
+    expected = spark.read.parquet(src).where("stream = 'places-feed'").count()
+    assert spark.table("geo_sink_for_test").count() == expected
