@@ -48,7 +48,13 @@ def record_key(stream, text) -> F.Column:
 
 
 def start_replay_dedup(
-    records: DataFrame, deliveries: DataFrame, first_copies_path: str, deliveries_path: str, checkpoint_root: str, available_now: bool = True
+    records: DataFrame,
+    deliveries: DataFrame,
+    first_copies_path: str,
+    deliveries_path: str,
+    checkpoint_root: str,
+    available_now: bool = True,
+    max_delay: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the deduplicating sink and the delivery log.
 
@@ -56,10 +62,21 @@ def start_replay_dedup(
     The first query keeps one state entry per (stream, digest) and appends a
     payload only the first time it is seen; the second appends one small row
     (stream, digest, sequence number, shard) per delivery.
+
+    Without ``max_delay`` the dedup state keeps every digest, so a copy
+    arriving at any delay is caught. With ``max_delay`` (such as ``"1 hour"``)
+    the state forgets a digest once the arrival-time watermark passes it by
+    that delay, which bounds the state by the arrival rate times the delay.
+    Spark drops records whose arrival time is already behind the watermark,
+    so the bound suits feeds whose arrival times grow with the read order.
     """
+    keyed = payload_key(records)
+    if max_delay is None:
+        unique = keyed.dropDuplicates(["stream", "digest"])
+    else:
+        unique = keyed.withWatermark("arrival_time", max_delay).dropDuplicatesWithinWatermark(["stream", "digest"])
     firsts = (
-        payload_key(records)
-        .dropDuplicates(["stream", "digest"])
+        unique
         .select(
             "stream",
             "digest",
@@ -99,7 +116,9 @@ def pin_geo_join(pin_records: DataFrame, geo_records: DataFrame, max_delay: str
     number of distinct keys. With ``max_delay`` (such as ``"6 hours"``) each
     side is watermarked on its arrival time and pairs must arrive within that
     delay of each other, so Spark evicts state older than the watermark and
-    the state stays bounded by the arrival rate times the delay.
+    the state stays bounded by the arrival rate times the delay. Records whose
+    arrival time is already behind the watermark are dropped by Spark, so the
+    bound suits feeds whose arrival times grow with the read order.
     """
     if max_delay is None:
         pins = cleaned_feed(pin_records, "pin", keep_downloaded=False)
