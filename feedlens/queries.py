@@ -424,8 +424,9 @@ def downloaded_share_by_category(spark: SparkSession, root: str) -> DataFrame:
 def stream_replay_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Streaming deduplication of identical payloads; per distinct payload its first delivery and copies."""
     run = new_run_dir(spark, "stream_replay_dedup")
+    state = Fd.stateful_session(spark)
     queries = St.start_replay_dedup(
-        _records(spark, root), _records(spark, root), f"{run}/first_copies", f"{run}/deliveries", f"{run}/checkpoint"
+        _records(state, root), _records(state, root), f"{run}/first_copies", f"{run}/deliveries", f"{run}/checkpoint"
     )
     Fd.await_all(queries)
     return St.replay_report(spark, f"{run}/first_copies", f"{run}/deliveries")
@@ -434,7 +435,8 @@ def stream_replay_dedup(spark: SparkSession, root: str) -> DataFrame:
 def stream_pin_geo_join(spark: SparkSession, root: str) -> DataFrame:
     """Streaming inner join of the cleaned posts and places feeds; the sink's rows."""
     run = new_run_dir(spark, "stream_pin_geo_join")
-    q = St.start_pin_geo_join(_records(spark, root), _records(spark, root), f"{run}/sink", f"{run}/checkpoint")
+    state = Fd.stateful_session(spark)
+    q = St.start_pin_geo_join(_records(state, root), _records(state, root), f"{run}/sink", f"{run}/checkpoint")
     Fd.await_all([q])
     return spark.read.parquet(f"{run}/sink")
 
@@ -442,7 +444,8 @@ def stream_pin_geo_join(spark: SparkSession, root: str) -> DataFrame:
 def stream_category_counts_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Post counts per country and category over the streaming post/place join."""
     run = new_run_dir(spark, "stream_category_counts_by_country")
-    joined = St.pin_geo_join(_records(spark, root), _records(spark, root))
+    state = Fd.stateful_session(spark)
+    joined = St.pin_geo_join(_records(state, root), _records(state, root))
     Fd.await_all([St.start_category_counts(joined, f"{run}/log", f"{run}/checkpoint")])
     return St.category_counts_table(spark, f"{run}/log")
 

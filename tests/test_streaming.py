@@ -275,3 +275,11 @@ def test_bounded_dedup_still_drops_prompt_redeliveries(spark, scratch, record_pa
     # Every payload lands; a payload lands again only if its copies lie further apart than the bound.
     assert set(landed) == set(spread.index)
     assert all(spread[k] > pd.Timedelta("1D") for k, n in landed.items() if n > 1)
+
+
+def test_stateful_session_leaves_the_caller_untouched(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    derived = Fd.stateful_session(spark, partitions=3)
+    assert derived.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert derived.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
