@@ -7,23 +7,29 @@ older output; a reader keeps one attempt per batch id. Because a replayed
 batch reads the same offsets, its attempts hold the same rows, so the log
 always reads as if every batch had been applied exactly once.
 
-Keyed tables are merged on read: each batch appends its rows already reduced
-per key, and :func:`read_merged` reduces the log per key again (newest row by
-an ordering, or a sum of partial counts). Both reductions are associative,
-so batches may arrive in any order and the result equals one merge of all
-records.
+Keyed tables (:class:`KeyedLog`) are a snapshot plus the log of later
+batches: each batch appends its rows already reduced per key, and readers
+reduce the snapshot and the newer batches per key again (newest row by an
+ordering, or a sum of partial counts). Both reductions are associative, so
+batches may arrive in any order and the result equals one merge of all
+records. Every ``compact_every`` batches the writer folds the log into a new
+versioned snapshot, so a read never scans more than that many batches on top
+of one snapshot, however long the stream runs.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from feedlens.sources import versions as V
+
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows as a new attempt folder of batch ``batch_id``."""
@@ -61,3 +67,59 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], col
 def summed_per_key(df: DataFrame, keys: Sequence[str], sums: dict[str, Column | str]) -> DataFrame:
     """Per key, the sums of partial counts."""
     return df.groupBy(*keys).agg(*[F.sum(v).cast("long").alias(k) for k, v in sums.items()])
+
+
+@dataclass(frozen=True)
+class KeyedLog:
+    """A keyed table kept as a versioned snapshot plus a log of per-batch partial rows.
+
+    ``schema`` is the DDL of the partial rows and ``reduce`` merges rows per
+    key into rows of the same schema; it must be associative (merging merged
+    rows again changes nothing but their grouping).
+    """
+
+    root: str
+    schema: str
+    reduce: Callable[[DataFrame], DataFrame]
+    compact_every: int = 50
+
+    @property
+    def log_dir(self) -> str:
+        return f"{self.root.rstrip('/')}/log"
+
+    @property
+    def snapshot_dir(self) -> str:
+        return f"{self.root.rstrip('/')}/snapshots"
+
+    def _snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        path = V.latest_run(spark, self.snapshot_dir)
+        if path is None:
+            return None, -1
+        through = int(path.rsplit("/", 1)[1][len(V.RUN_PREFIX) :].split("-")[0])
+        return spark.read.schema(self.schema).parquet(path), through
+
+    def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        snapshot, through = self._snapshot(spark)
+        log = read_log(spark, self.log_dir, self.schema).where(F.col("batch_id") > through)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        tail = log.drop("batch_id")
+        return tail if snapshot is None else snapshot.unionByName(tail)
+
+    def compact(self, spark: SparkSession, through: int) -> None:
+        """Fold the snapshot and every batch up to ``through`` into a new snapshot."""
+        V.write_run(self.reduce(self._rows(spark, through)), self.snapshot_dir, f"{through:020d}-{uuid.uuid4().hex[:8]}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table: the snapshot and the newer batches, merged per key."""
+        return self.reduce(self._rows(spark))
+
+    def writer(self, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function appending ``transform(batch)`` and compacting on schedule."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            write_batch(transform(batch), self.log_dir, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                self.compact(batch.sparkSession, batch_id)
+
+        return write

@@ -160,25 +160,50 @@ def start_pin_geo_join(
     return _start(joined, checkpoint, available_now).format("parquet").start(sink)
 
 
-def start_category_counts(joined: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def category_counts_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+    """Per (country, category) post counts, kept as partial counts per batch."""
+    return L.KeyedLog(
+        root,
+        "country string, category string, category_count long",
+        lambda df: L.summed_per_key(df, ["country", "category"], {"category_count": "category_count"}),
+        compact_every,
+    )
+
+
+def start_category_counts(
+    joined: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
     """Keep per (country, category) post counts of a streaming join up to date after every micro-batch."""
 
     def partial(batch: DataFrame) -> DataFrame:
         return batch.groupBy("country", "category").agg(F.count("category").alias("category_count"))
 
-    return _start(joined, checkpoint, available_now).foreachBatch(L.batch_writer(log_path, partial)).start()
+    log = category_counts_log(log_path, compact_every)
+    return _start(joined, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
 
 
 def category_counts_table(spark: SparkSession, log_path: str) -> DataFrame:
     """The current per (country, category) counts: the sum of every batch's partial counts."""
-    log = L.read_log(spark, log_path, "country string, category string, category_count long")
-    return L.summed_per_key(log, ["country", "category"], {"category_count": "category_count"})
+    return category_counts_log(log_path).read(spark)
 
 
 # Per-hour arrival counts ------------------------------------------------------------------
 
 
-def start_records_per_hour(records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def records_per_hour_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+    """Records and malformed records per (stream, arrival hour), kept as partial counts per batch."""
+    keys = ["stream", "window_start", "window_end"]
+    return L.KeyedLog(
+        root,
+        "stream string, window_start timestamp, window_end timestamp, records long, malformed long",
+        lambda df: L.summed_per_key(df, keys, {"records": "records", "malformed": "malformed"}),
+        compact_every,
+    )
+
+
+def start_records_per_hour(
+    records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
     """Count records and undecodable records per feed and arrival hour, batch by batch.
 
     Counts are additive, so no record is ever dropped as late: a record for an
@@ -191,14 +216,13 @@ def start_records_per_hour(records: DataFrame, log_path: str, checkpoint: str, a
             F.count(F.lit(1)).alias("records"), F.count(F.when(bad, 1)).alias("malformed")
         ).select("stream", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "malformed")
 
-    return _start(records, checkpoint, available_now).foreachBatch(L.batch_writer(log_path, partial)).start()
+    log = records_per_hour_log(log_path, compact_every)
+    return _start(records, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
 
 
 def records_per_hour_table(spark: SparkSession, log_path: str) -> DataFrame:
-    log = L.read_log(
-        spark, log_path, "stream string, window_start timestamp, window_end timestamp, records long, malformed long"
-    )
-    return L.summed_per_key(log, ["stream", "window_start", "window_end"], {"records": "records", "malformed": "malformed"})
+    """The current per (stream, hour) counts."""
+    return records_per_hour_log(log_path).read(spark)
 
 
 # Keyed upserts ------------------------------------------------------------------------------
@@ -211,7 +235,20 @@ UPSERT_LOG_SCHEMA = (
 )
 
 
-def start_upsert_posts(records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def upsert_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+    """The keyed post table: per key the row with the largest (sequence number, shard)."""
+    columns = [*UPSERT_COLUMNS[1:], "shard_id"]
+    return L.KeyedLog(
+        root,
+        UPSERT_LOG_SCHEMA,
+        lambda df: L.latest_per_key(df, ["ind"], ["sequence_number", "shard_id"], columns),
+        compact_every,
+    )
+
+
+def start_upsert_posts(
+    records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
     """Merge each micro-batch of the posts feed into a table with one current row per post key.
 
     The current row of a key is the one with the largest (sequence number,
@@ -219,41 +256,53 @@ def start_upsert_posts(records: DataFrame, log_path: str, checkpoint: str, avail
     """
     posts = cleaned_feed(records, "pin", keep=("sequence_number", "shard_id"))
 
+    log = upsert_log(log_path, compact_every)
+
     def partial(batch: DataFrame) -> DataFrame:
-        keyed = batch.where(F.col("ind").isNotNull())
-        return L.latest_per_key(keyed, ["ind"], ["sequence_number", "shard_id"], [*UPSERT_COLUMNS[1:], "shard_id"])
+        return log.reduce(batch.where(F.col("ind").isNotNull()))
 
-    return _start(posts, checkpoint, available_now).foreachBatch(L.batch_writer(log_path, partial)).start()
+    return _start(posts, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
 
 
 def upserted_posts_table(spark: SparkSession, log_path: str) -> DataFrame:
     """The keyed post table: per key, the row with the largest (sequence number, shard)."""
-    log = L.read_log(spark, log_path, UPSERT_LOG_SCHEMA)
-    return L.latest_per_key(log, ["ind"], ["sequence_number", "shard_id"], list(UPSERT_COLUMNS[1:])).select(*UPSERT_COLUMNS)
+    return upsert_log(log_path).read(spark).select(*UPSERT_COLUMNS)
+
+
+def _latest_poster_rows(df: DataFrame, posts: F.Column) -> DataFrame:
+    newest = F.max_by(F.struct("follower_count", "sequence_number", "shard_id"), F.struct("sequence_number", "shard_id"))
+    return df.groupBy("poster_name").agg(newest.alias("_l"), posts.cast("long").alias("posts")).select(
+        "poster_name", "_l.follower_count", "_l.sequence_number", "_l.shard_id", "posts"
+    )
 
 
-def start_poster_latest(records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def poster_latest_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+    """Per poster: the newest follower count, its position, and the number of counted posts."""
+    return L.KeyedLog(
+        root,
+        "poster_name string, follower_count int, sequence_number long, shard_id string, posts long",
+        lambda df: _latest_poster_rows(df, F.sum("posts")),
+        compact_every,
+    )
+
+
+def start_poster_latest(
+    records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
     """Keep each poster's latest follower count and post count, merged per micro-batch."""
     posts = cleaned_feed(records, "pin", keep=("sequence_number", "shard_id"))
 
     def partial(batch: DataFrame) -> DataFrame:
         counted = batch.where(F.col("poster_name").isNotNull() & F.col("follower_count").isNotNull())
-        return counted.groupBy("poster_name").agg(
-            F.max_by(F.struct("follower_count", "sequence_number", "shard_id"), F.struct("sequence_number", "shard_id")).alias("_l"),
-            F.count(F.lit(1)).alias("posts"),
-        ).select("poster_name", "_l.follower_count", "_l.sequence_number", "_l.shard_id", "posts")
+        return _latest_poster_rows(counted, F.count(F.lit(1)))
 
-    return _start(posts, checkpoint, available_now).foreachBatch(L.batch_writer(log_path, partial)).start()
+    log = poster_latest_log(log_path, compact_every)
+    return _start(posts, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
 
 
 def poster_latest_table(spark: SparkSession, log_path: str) -> DataFrame:
-    log = L.read_log(
-        spark, log_path, "poster_name string, follower_count int, sequence_number long, shard_id string, posts long"
-    )
-    return log.groupBy("poster_name").agg(
-        F.max_by(F.struct("follower_count", "sequence_number"), F.struct("sequence_number", "shard_id")).alias("_l"),
-        F.sum("posts").cast("long").alias("posts"),
-    ).select("poster_name", "_l.follower_count", "_l.sequence_number", "posts")
+    """The keyed poster table."""
+    return poster_latest_log(log_path).read(spark).drop("shard_id")
 
 
 # Landing to topic files -----------------------------------------------------------------

@@ -118,8 +118,10 @@ def test_upsert_and_poster_latest_match_brute_force(spark, scratch, record_parts
     ordered = pd.concat(record_parts).sort_values("sequence_number", ascending=False)
     n = len(ordered)
     split_into(src, [ordered.iloc[i * n // 3 : (i + 1) * n // 3] for i in range(3)])
-    Fd.await_all([St.start_upsert_posts(one_file_per_batch(spark, src), f"{scratch}/up", f"{scratch}/cp1")])
-    Fd.await_all([St.start_poster_latest(one_file_per_batch(spark, src), f"{scratch}/pl", f"{scratch}/cp2")])
+    # Compacting every second batch exercises snapshot plus log reads.
+    Fd.await_all([St.start_upsert_posts(one_file_per_batch(spark, src), f"{scratch}/up", f"{scratch}/cp1", compact_every=2)])
+    Fd.await_all([St.start_poster_latest(one_file_per_batch(spark, src), f"{scratch}/pl", f"{scratch}/cp2", compact_every=2)])
+    assert os.listdir(f"{scratch}/up/snapshots")
 
     records = spark.read.parquet(RECORDS)
     posts = Fd.cleaned_feed(records, "pin", keep=("sequence_number", "shard_id")).toPandas()
@@ -182,7 +184,7 @@ def test_stream_join_and_counts_equal_batch(spark, scratch, record_parts):
 def test_records_per_hour_counts_late_records(spark, scratch, record_parts):
     src = f"{scratch}/src"
     split_into(src, record_parts)
-    q = St.start_records_per_hour(one_file_per_batch(spark, src), f"{scratch}/log", f"{scratch}/cp")
+    q = St.start_records_per_hour(one_file_per_batch(spark, src), f"{scratch}/log", f"{scratch}/cp", compact_every=3)
     Fd.await_all([q])
     df = pd.read_parquet(RECORDS)
     expected = Counter()
