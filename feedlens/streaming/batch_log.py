@@ -49,15 +49,6 @@ def read_log(spark: SparkSession, root: str, schema: StructType | str) -> DataFr
     return everything.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def batch_writer(root: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes ``transform(batch)`` to the log at ``root``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch), root, batch_id)
-
-    return write
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the values of the row with the largest ``order`` (compared left to right)."""
     best = F.max_by(F.struct(*columns), F.struct(*order))
