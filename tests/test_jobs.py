@@ -191,3 +191,16 @@ def test_append_stream_to_a_catalog_table(spark, scratch):
     Fd.await_all([q])
     expected = spark.read.parquet(src).where("stream = 'places-feed'").count()
     assert spark.table("geo_sink_for_test").count() == expected
+
+
+def test_constant_partition_key_and_partition_pruned_reads(spark, scratch, root):
+    t = FeedTables(spark, root)
+    keyed = Jb.R.to_keyed_records(t.geo_raw, "geo", key=F.lit("places-0"))
+    assert {r.partition_key for r in keyed.select("partition_key").distinct().collect()} == {"places-0"}
+    Jb.source_to_topic_records(spark, {"geo": t.geo_raw}, scratch)
+    zero = landed_lines(spark, scratch, ["7f3e9a.geo"], partitions=[0])
+    assert {r.topic_partition for r in zero.select("topic_partition").distinct().collect()} == {0}
+    plan = zero._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(partition" in plan
+    everything = landed_lines(spark, scratch, ["7f3e9a.geo"])
+    assert zero.count() < everything.count() == t.geo_raw.count()
