@@ -16,6 +16,7 @@ which is how the tests check the factorized plans against the plain ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -160,11 +161,11 @@ def weighted_quantile_disc(
             F.sum("_bw").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")
         ) + F.col("_below")
         if chosen is None:
-            whole = Window.partitionBy(*keys)
-            total = F.sum("_bw").over(whole)
-            buckets = buckets.withColumn(
-                "_target", F.greatest(F.lit(1).cast("long"), F.ceil(total * F.lit(q)).cast("long"))
-            )
+            # Weights are products of multiplicities and can pass 2**53, so the
+            # target position is computed in exact decimal arithmetic.
+            total = F.sum("_bw").over(Window.partitionBy(*keys)).cast("decimal(38,0)")
+            position = F.ceil(total * F.lit(Decimal(repr(q))).cast("decimal(20,18)")).cast("long")
+            buckets = buckets.withColumn("_target", F.greatest(F.lit(1).cast("long"), position))
         buckets = buckets.withColumn("_before", before)
         chosen = buckets.where(
             (F.col("_before") < F.col("_target")) & (F.col("_target") <= F.col("_before") + F.col("_bw"))

@@ -265,3 +265,12 @@ def test_rows_with_max_equals_max_then_filter(spark, values):
             best[g] = max(best.get(g, v), v)
     expected = Counter((g, v) for g, v in values if v is not None and v == best[g])
     assert got == expected
+
+
+def test_median_position_is_exact_beyond_double_precision(spark):
+    half = 2**53
+    # Weights this large stand for keys delivered millions of times in every feed.
+    df = spark.createDataFrame([("g", 1, half), ("g", 2, half + 1)], "g string, v int, w long")
+    # n = 2**54 + 1, so the lower median is at position 2**53 + 1: just past the first value.
+    # Double arithmetic rounds n to 2**54 and would answer 1.
+    assert weighted_lower_median(df, ["g"], "v").first().median == 2
