@@ -135,6 +135,19 @@ def in_years(c: Column | str, lo: int, hi: int) -> Column:
     return (ts >= F.lit(year_start(lo))) & (ts < F.lit(year_start(hi + 1)))
 
 
+def wire_years_prefilter(c: Column | str, lo: int, hi: int) -> Column:
+    """A filter on raw time text that keeps every row whose time can fall in years lo..hi.
+
+    Valid wire times start with a four-digit year, so they sort as text by
+    year; the text range ``'lo' <= t < 'hi+1'`` drops only rows that the
+    parsed-year filter would drop too. Being a plain comparison on a stored
+    column, it reaches a Parquet scan as a pushed filter and lets row groups
+    outside the range be skipped before any text is parsed.
+    """
+    t = _col(c)
+    return (t >= F.lit(f"{lo:04d}")) & (t < F.lit(f"{hi + 1:04d}"))
+
+
 def age_group(
     c: Column | str,
     bands: tuple[tuple[str, int, int], ...] = AGE_BANDS,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import scalars as S
 from feedlens.operators import joins as J
-from feedlens.operators.cleaning import distinct_rows
+from feedlens.operators.cleaning import clean_geo, clean_user, distinct_rows
 from feedlens.plans import analytics as A
 from feedlens.plans import jobs as Jb
 from feedlens.plans import learned as Ln
@@ -93,7 +93,7 @@ def category_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Posts per category and UTC year of posting, 2018 to 2022."""
     t = FeedTables(spark, root)
     lo, hi = A.POST_YEARS
-    geo = t.geo.where(S.in_years("timestamp", lo, hi))
+    geo = clean_geo(t.geo_raw.where(S.wire_years_prefilter("timestamp", lo, hi))).where(S.in_years("timestamp", lo, hi))
     return A.category_counts_by_year(A.posts_geo_fact(t.pin, geo, ["category"], [A.place_year()]), lo, hi)
 
 
@@ -174,7 +174,8 @@ def median_followers_by_age_group_scaled(spark: SparkSession, root: str) -> Data
 
 def _join_year_users(t: FeedTables) -> DataFrame:
     lo, hi = A.JOIN_YEARS
-    return t.user.where(S.in_years("date_joined", lo, hi))
+    raw = t.user_raw.where(S.wire_years_prefilter("date_joined", lo, hi))
+    return clean_user(raw).where(S.in_years("date_joined", lo, hi))
 
 
 def users_joined_by_year(spark: SparkSession, root: str) -> DataFrame:

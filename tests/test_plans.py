@@ -76,3 +76,10 @@ def test_weighted_join_never_materializes_the_bag_join(spark):
 def test_landed_lines_are_parsed_once(spark):
     text = plan_text(Q.read_topic_partition_zero(spark, ROOT))
     assert text.count("from_json(") == 1
+
+
+def test_year_questions_push_a_text_range_to_the_scan(spark):
+    text = plan_text(Q.category_counts_by_year(spark, ROOT))
+    assert "GreaterThanOrEqual(timestamp,2018)" in text and "LessThan(timestamp,2023)" in text
+    text = plan_text(Q.users_joined_by_year(spark, ROOT))
+    assert "GreaterThanOrEqual(date_joined,2015)" in text and "LessThan(date_joined,2021)" in text
