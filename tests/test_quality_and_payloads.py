@@ -305,3 +305,50 @@ def test_stream_late_arrivals(spark, folder):
     rows = Q.stream_late_arrivals(spark, folder).collect()
     actual = Counter((r[0], r[1], r[2], r[3].replace(tzinfo=None), r[4]) for r in rows)
     assert actual == expected
+
+
+def test_approx_distinct_posters_within_tolerance(spark, folder):
+    pins = table(folder, "pin_posts")
+    geo = table(folder, "geo_points")
+    countries = set()
+    geo_by_key = defaultdict(set)
+    for k, c in zip(geo["ind"], geo["country"]):
+        geo_by_key[k].add(None if c == ERR else c)
+    posters = defaultdict(set)
+    for k, p in zip(pins["index"], pins["poster_name"]):
+        for c in geo_by_key.get(k, ()):
+            countries.add(c)
+            if p is not None and p != ERR:
+                posters[c].add(p)
+    got = {r.country: r.posters for r in Q.approx_distinct_posters_by_country(spark, folder).collect()}
+    assert set(got) == countries
+    for c in countries:
+        d = len(posters[c])
+        if d < 100:
+            assert got[c] == d, c
+        else:
+            assert abs(got[c] - d) <= 0.1 * d, c
+
+
+def test_approx_follower_quantiles_within_rank_tolerance(spark, folder):
+    pins = table(folder, "pin_posts")
+    values = {}
+    for cat, fc in zip(pins["category"], pins["follower_count"]):
+        vals = values.setdefault(None if cat == ERR else cat, [])
+        v = lenient(fc)
+        if v is not None:
+            vals.append(v)
+    got = {r.category: (r.p10, r.p50, r.p90) for r in Q.approx_follower_quantiles_by_category(spark, folder).collect()}
+    assert set(got) == set(values)
+    for cat, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        if n == 0:
+            assert got[cat] == (None, None, None)
+            continue
+        tolerance = math.ceil(n / 100)
+        for q, answer in zip((0.1, 0.5, 0.9), got[cat]):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, v in enumerate(vals) if v == answer]
+            assert positions and min(abs(p - target) for p in positions) <= tolerance, (cat, q)
+        assert got[cat][0] <= got[cat][1] <= got[cat][2]
