@@ -143,16 +143,17 @@ def _value_kind(value: Column) -> Column:
 def infer_topic_schemas(lines: DataFrame) -> DataFrame:
     """The inferred type of every top-level field of every topic, as (topic, field_name, data_type).
 
-    Each line that is a JSON object is parsed once into a VARIANT and exploded
-    into its fields; the kinds of values seen per (topic, field) are combined
+    Each line is parsed once into a VARIANT; lines that are JSON objects are
+    exploded into their fields; the kinds of values seen per (topic, field) are combined
     map-side. A field is BIGINT if all its values are integers, DOUBLE if they
     are numbers and one has a fraction or exponent, BOOLEAN if all are
     booleans, and STRING otherwise, including fields that only hold nulls.
     """
+    # Broken text parses to NULL and a non-object JSON value does not cast to a
+    # map, so both explode to no rows: one parse per line decides and splits it.
     v = F.try_parse_json(F.col("value"))
     fields = (
-        lines.where(is_json_object(F.col("value")))
-        .select("topic", F.explode(F.try_variant_get(v, "$", "map<string,variant>")).alias("field_name", "_v"))
+        lines.select("topic", F.explode(F.try_variant_get(v, "$", "map<string,variant>")).alias("field_name", "_v"))
         .select("topic", "field_name", _value_kind(F.col("_v")).alias("_kind"))
     )
     kinds = fields.groupBy("topic", "field_name").agg(

@@ -17,6 +17,7 @@ import pandas as pd
 import pytest
 
 from feedlens import queries as Q
+from feedlens.sources.payloads import infer_topic_schemas
 
 from .conftest import scale_dir
 
@@ -352,3 +353,13 @@ def test_approx_follower_quantiles_within_rank_tolerance(spark, folder):
             positions = [i + 1 for i, v in enumerate(vals) if v == answer]
             assert positions and min(abs(p - target) for p in positions) <= tolerance, (cat, q)
         assert got[cat][0] <= got[cat][1] <= got[cat][2]
+
+
+def test_schema_inference_ignores_lines_that_are_not_objects(spark):
+    # Made-up landed lines: only the two objects contribute fields.
+    lines = spark.createDataFrame(
+        [("t", v) for v in ['[1, 2]', "5", '"text"', "null", '{"a": 1', '{"a": 1, "b": null}', '{"a": 2.5, "c": true}']],
+        "topic string, value string",
+    )
+    got = {(r.field_name, r.data_type) for r in infer_topic_schemas(lines).collect()}
+    assert got == {("a", "DOUBLE"), ("b", "STRING"), ("c", "BOOLEAN")}
