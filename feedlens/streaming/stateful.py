@@ -17,9 +17,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlens.functions import scalars as S
 from feedlens.sources.schemas import CLEAN_PIN_COLUMNS, STREAM_NAMES, topic_name
@@ -28,7 +28,8 @@ from feedlens.streaming import batch_log as L
 from feedlens.streaming.feeds import cleaned_feed
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "append"):
+def _start(df: DataFrame, checkpoint: str, available_now: bool, mode: str = "append") -> DataStreamWriter:
+    """A stream writer with its own checkpoint, processing what is present and stopping if asked."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if available_now else w
 
@@ -41,7 +42,7 @@ def payload_key(records: DataFrame) -> DataFrame:
     return records.withColumn("digest", F.sha2(F.col("data"), 256))
 
 
-def record_key(stream, text) -> F.Column:
+def record_key(stream: Column, text: Column) -> Column:
     """The payload's key: ``index`` on the posts feed, ``ind`` on the others; NULL if unreadable."""
     parsed = F.from_json(text, "`index` BIGINT, ind BIGINT")
     return F.when(stream == STREAM_NAMES["pin"], parsed["index"]).otherwise(parsed["ind"])
@@ -269,7 +270,7 @@ def upserted_posts_table(spark: SparkSession, log_path: str) -> DataFrame:
     return upsert_log(log_path).read(spark).select(*UPSERT_COLUMNS)
 
 
-def _latest_poster_rows(df: DataFrame, posts: F.Column) -> DataFrame:
+def _latest_poster_rows(df: DataFrame, posts: Column) -> DataFrame:
     newest = F.max_by(F.struct("follower_count", "sequence_number", "shard_id"), F.struct("sequence_number", "shard_id"))
     return df.groupBy("poster_name").agg(newest.alias("_l"), posts.cast("long").alias("posts")).select(
         "poster_name", "_l.follower_count", "_l.sequence_number", "_l.shard_id", "posts"
