@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedlens.functions import scalars as S
+from feedlens.operators.cleaning import clean_geo, clean_pin, clean_user
 
 
 def one_column(spark, values, ddl="v string"):
@@ -148,3 +151,24 @@ def test_is_json_object(spark):
     }
     got = dict(one_column(spark, list(cases)).select("v", S.is_json_object("v").alias("ok")).collect())
     assert got == cases
+
+
+# Arbitrary text, the sentinel and near-misses of it, all made up for the test.
+TEXT = st.one_of(st.none(), st.text(max_size=12), st.sampled_from(["User Info Error", "user info error", " 25k ", "1.5k", "2M"]))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-3, 3), TEXT, TEXT, TEXT), min_size=0, max_size=20))
+def test_cleaners_keep_one_row_per_input_row(spark, rows):
+    pin = spark.createDataFrame(
+        [(k, a, b, c, a, b, c, a, b, 1, c, a) for k, a, b, c in rows],
+        "index bigint, unique_id string, title string, description string, poster_name string, follower_count string, "
+        "tag_list string, is_image_or_video string, image_src string, downloaded bigint, save_location string, category string",
+    )
+    geo = spark.createDataFrame([(k, a, 1.0, None, b) for k, a, b, _ in rows], "ind bigint, timestamp string, latitude double, longitude double, country string")
+    user = spark.createDataFrame([(k, a, b, None, c) for k, a, b, c in rows], "ind bigint, first_name string, last_name string, age bigint, date_joined string")
+    assert clean_pin(pin).count() == len(rows)
+    assert clean_geo(geo).count() == len(rows)
+    assert clean_user(user).count() == len(rows)
+    sentinels = clean_pin(pin).where(F.col("title") == "User Info Error").count()
+    assert sentinels == 0
