@@ -53,6 +53,9 @@ def topic_ingest(spark: SparkSession, lines: DataFrame, entity: str, out_dir: st
 # Report jobs submitted at the same time by the daily refresh.
 REPORT_THREADS = 4
 
+# Folder of the refresh markers: one run per finished refresh, holding its row counts.
+REFRESH_MARKERS = "_refreshes"
+
 # The eleven result tables of the daily refresh, in report order.
 REPORTS = (
     "category_counts_by_country",
@@ -109,8 +112,12 @@ def daily_report_refresh(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     Both weighted joins are checkpointed to the shared checkpoint folder, so
     the eleven report writes reuse them instead of re-reading and re-joining
     the topics, and a lost executor costs a recompute of one stage, not of
-    the whole lineage. Each report publishes a new run of ``<out_dir>/<report>``.
-    Returns ``(result_name, row_count)`` per report, counted from the newest runs.
+    the whole lineage. Each report publishes a new run of ``<out_dir>/<report>``;
+    once all of them are written, the row counts are written as the run's
+    marker under ``<out_dir>/_refreshes``. Readers use :func:`read_report`,
+    which takes every report from the newest refresh with a marker, so a
+    refresh that failed halfway is never half visible. Returns
+    ``(result_name, row_count)`` per report for this refresh.
     """
     ensure_checkpoint_dir(spark)
     pin, geo, user = (clean_topic(lines, e) for e in ENTITIES)
@@ -129,12 +136,22 @@ def daily_report_refresh(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
         list(pool.map(write, report_builders(j1, j2).items()))
     counts = [
-        V.read_latest(spark, f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        spark.read.parquet(f"{base}/{name}/{V.RUN_PREFIX}{run}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("result_name"), "row_count"
         )
         for name in REPORTS
     ]
-    return R.union_all(counts)
+    marker = V.write_run(R.union_all(counts).coalesce(1), f"{base}/{REFRESH_MARKERS}", run)
+    return spark.read.parquet(marker)
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One report as of the newest refresh that finished writing all of them."""
+    base = out_dir.rstrip("/")
+    marker = V.latest_run(spark, f"{base}/{REFRESH_MARKERS}")
+    if marker is None:
+        raise FileNotFoundError(f"no finished refresh under {out_dir}")
+    return spark.read.parquet(f"{base}/{name}/{marker.rsplit('/', 1)[1]}")
 
 
 def source_to_topic_records(

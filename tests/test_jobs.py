@@ -97,13 +97,16 @@ def test_daily_refresh_equals_standalone_answers_and_is_repeatable(spark, scratc
     plain = Jb.build_reports(j1, j2)
     first = {}
     for name in Jb.REPORTS:
-        written = read_latest(spark, f"{scratch}/{name}")
+        written = Jb.read_report(spark, scratch, name)
         first[name] = rows(written)
         assert first[name] == rows(plain[name]), name
         assert counts[name] == sum(first[name].values())
     Jb.daily_report_refresh(spark, lines, scratch).collect()
     for name in Jb.REPORTS:
-        assert rows(read_latest(spark, f"{scratch}/{name}")) == first[name], name
+        assert rows(Jb.read_report(spark, scratch, name)) == first[name], name
+    # A refresh that stopped after writing one report stays invisible.
+    V.write_run(spark.createDataFrame([("x",)], "country string"), f"{scratch}/top_country_by_followers", "99999999999999999999-z")
+    assert rows(Jb.read_report(spark, scratch, "top_country_by_followers")) == first["top_country_by_followers"]
 
 
 def test_topic_records_round_trip_and_keep_keys_together(spark, scratch, root):
@@ -175,7 +178,7 @@ def test_daily_refresh_from_landed_files_matches_the_table_path(spark, scratch,
     lines = landed_lines(spark, f"{scratch}/landing", ["7f3e9a.pin", "7f3e9a.geo", "7f3e9a.user"])
     from_files = rows(Jb.daily_report_refresh(spark, lines, f"{scratch}/out"))
     # The landed lines hold the source rows themselves, so the reports equal the direct answers.
-    assert rows(read_latest(spark, f"{scratch}/out/top_category_by_country")) == rows(
+    assert rows(Jb.read_report(spark, f"{scratch}/out", "top_category_by_country")) == rows(
         A.top_category_by_country(unit_weight(t.pin.join(t.geo, "ind")))
     )
     assert len(from_files) == len(Jb.REPORTS)
