@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -285,3 +286,16 @@ def test_stateful_session_leaves_the_caller_untouched(spark):
     assert derived.conf.get("spark.sql.shuffle.partitions") == "3"
     assert derived.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_ingest_stopped_mid_stream_resumes_without_loss_or_repeats(spark, scratch, record_parts):
+    src, sink, cp = f"{scratch}/src", f"{scratch}/sink", f"{scratch}/cp"
+    split_into(src, record_parts)
+    query = Fd.ingest(one_file_per_batch(spark, src), "user", sink, cp, available_now=False)
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    assert query.lastProgress is not None
+    Fd.await_all([Fd.ingest(one_file_per_batch(spark, src), "user", sink, cp)])
+    assert rows(spark.read.parquet(sink)) == rows(batch_clean(spark, "user"))
