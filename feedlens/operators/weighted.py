@@ -141,6 +141,9 @@ def weighted_quantile_disc(
     The per-(group, value) weights are checkpointed (an eager job) so that the
     levels read them instead of recomputing the input.
     """
+    if not keys:
+        grouped = weighted_quantile_disc(df.withColumn("_all", F.lit(0)), ["_all"], value, q, weight, out)
+        return grouped.drop("_all")
     shifts = _shifts_for(df.schema[value].dataType)
     # The per-(group, value) weights are read once per level; checkpointing them
     # to the shared folder computes the input plan once and cuts its lineage.

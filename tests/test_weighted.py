@@ -274,3 +274,8 @@ def test_median_position_is_exact_beyond_double_precision(spark):
     # n = 2**54 + 1, so the lower median is at position 2**53 + 1: just past the first value.
     # Double arithmetic rounds n to 2**54 and would answer 1.
     assert weighted_lower_median(df, ["g"], "v").first().median == 2
+
+
+def test_global_quantile_without_groups(spark):
+    df = spark.createDataFrame([(v, 1) for v in (5, 1, 4, 2, 3)], "v int, w long")
+    assert weighted_quantile_disc(df, [], "v", 0.5).first().quantile == 3
