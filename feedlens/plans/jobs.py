@@ -34,20 +34,48 @@ def clean_topic(lines: DataFrame, entity: str) -> DataFrame:
     return CLEANERS[entity](P.parse_topic_lines(P.topic_lines(lines, entity), entity))
 
 
-def topic_ingest(spark: SparkSession, lines: DataFrame, entity: str, out_dir: str) -> DataFrame:
-    """Read one entity's landed topic lines, quarantine broken ones, clean and write the rest.
+LINE_COLUMNS = ("topic", "topic_partition", "msg_offset", "file_name", "value")
+
 
-    Publishes a new run of ``<out_dir>/<entity>`` (the cleaned table) and of
-    ``<out_dir>/<entity>_quarantine`` (lines that are not JSON objects, with
-    topic, partition and offset). The declared schema is used, so there is no
-    inference pass over the input. Returns the newest cleaned table.
+def topic_ingest(spark: SparkSession, lines: DataFrame, entity: str, out_dir: str) -> DataFrame:
+    """Read one entity's landed topic lines once, clean the JSON objects, quarantine the rest.
+
+    Publishes a new run of ``<out_dir>/<entity>``, partitioned by ``kind``:
+    ``kind=clean`` holds the cleaned rows, ``kind=quarantine`` the lines that
+    are not JSON objects with their topic, partition, offset and text. Every
+    line is read and parsed once, with the declared schema (no inference
+    pass). Read the parts with :func:`read_ingested` and
+    :func:`read_quarantine`; returns the cleaned rows of this run.
     """
     mine = P.topic_lines(lines, entity)
+    line_cols = [c for c in LINE_COLUMNS if c in mine.columns]
+    flagged = P.sorted_topic_lines(mine, entity)
+    packed = flagged.withColumn("_line", F.struct(*line_cols)).drop(*line_cols)
+    cleaned = CLEANERS[entity](packed, carry=("_line", "is_object"))
+    rows = cleaned.select(
+        *[c for c in cleaned.columns if c not in ("_line", "is_object")],
+        # The line itself is kept only where it is quarantined.
+        *[F.when(~F.col("is_object"), F.col(f"_line.{c}")).alias(f"line_{c}") for c in line_cols],
+        F.when(F.col("is_object"), F.lit("clean")).otherwise(F.lit("quarantine")).alias("kind"),
+    )
     table = f"{out_dir.rstrip('/')}/{entity}"
-    run = V.new_run_id()
-    V.write_run(clean_topic(lines, entity), table, run)
-    V.write_run(P.quarantined_lines(mine, entity), f"{table}_quarantine", run)
-    return V.read_latest(spark, table)
+    path = V.write_run(rows, table, partition_by=("kind",))
+    return _clean_part(spark.read.parquet(path))
+
+
+def _clean_part(run: DataFrame) -> DataFrame:
+    return run.where(F.col("kind") == "clean").select(*[c for c in run.columns if c != "kind" and not c.startswith("line_")])
+
+
+def read_ingested(spark: SparkSession, out_dir: str, entity: str) -> DataFrame:
+    """The cleaned rows of the newest ingest run of ``entity``."""
+    return _clean_part(V.read_latest(spark, f"{out_dir.rstrip('/')}/{entity}"))
+
+
+def read_quarantine(spark: SparkSession, out_dir: str, entity: str) -> DataFrame:
+    """The quarantined lines of the newest ingest run of ``entity``, with where they were found."""
+    run = V.read_latest(spark, f"{out_dir.rstrip('/')}/{entity}").where(F.col("kind") == "quarantine")
+    return run.select(*[F.col(c).alias(c[len("line_") :]) for c in run.columns if c.startswith("line_")])
 
 
 # Report jobs submitted at the same time by the daily refresh.

@@ -113,6 +113,20 @@ def _lines_where(lines: DataFrame, entity: str, objects: bool, keep: list[str])
     return lines.select(*keep, F.inline(F.filter(F.array(parsed), wanted))).drop(CORRUPT)
 
 
+def sorted_topic_lines(lines: DataFrame, entity: str) -> DataFrame:
+    """Every line with its parsed fields and ``is_object``, from one parse per line.
+
+    Lines that are not JSON objects have NULL fields; the line's own columns
+    are kept so that those lines can be quarantined with their location.
+    """
+    schema = StructType(list(ENTITY_SCHEMAS[entity].fields) + [StructField(CORRUPT, StringType())])
+    parsed = F.from_json(F.col("value"), schema, {"columnNameOfCorruptRecord": CORRUPT})
+    fields = [f.name for f in ENTITY_SCHEMAS[entity].fields]
+    staged = lines.withColumn("_r", parsed)
+    is_object = F.col(f"_r.{CORRUPT}").isNull() | is_json_object(F.col("value"))
+    return staged.select(*lines.columns, *[F.col(f"_r.{f}").alias(f) for f in fields], is_object.alias("is_object"))
+
+
 def parse_topic_lines(lines: DataFrame, entity: str) -> DataFrame:
     """Lines that are JSON objects, parsed with the declared schema of ``entity``."""
     return _lines_where(lines, entity, True, [])

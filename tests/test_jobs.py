@@ -62,15 +62,22 @@ def test_topic_ingest_geo_matches_brute_force_and_reruns_identically(spark, scra
         coords = f"{lat!r} , {lon!r}" if lat is not None and lon is not None else None
         expected[(ind, None if country == ERR else country, coords)] += 1
     assert rows(out.select("ind", "country", "coordinates")) == expected
-    quarantine = read_latest(spark, f"{scratch}/geo_quarantine")
+    quarantine = Jb.read_quarantine(spark, scratch, "geo")
     assert rows(quarantine.select("topic_partition", "msg_offset")) == bad
     first = rows(out)
     assert rows(Jb.topic_ingest(spark, lines, "geo", scratch)) == first
+    assert rows(Jb.read_ingested(spark, scratch, "geo")) == first
     # The rerun published a second run; the first one is still there, untouched.
     runs = [d for d in os.listdir(f"{scratch}/geo") if d.startswith("run=")]
     assert len(runs) == 2
 
 
+def test_topic_ingest_parses_each_line_once(spark, scratch, root):
+    lines = P.topic_lines(FeedTables(spark, root).topic_messages, "pin")
+    flagged = P.sorted_topic_lines(lines, "pin")
+    assert flagged._jdf.queryExecution().executedPlan().toString().count("from_json(") == 1
+
+
 def test_topic_ingest_reads_every_partition(spark, scratch, root):
     lines = FeedTables(spark, root).topic_messages
     out = Jb.topic_ingest(spark, lines, "pin", scratch)
