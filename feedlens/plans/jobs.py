@@ -49,7 +49,7 @@ def topic_ingest(spark: SparkSession, lines: DataFrame, entity: str, out_dir: st
     """
     mine = P.topic_lines(lines, entity)
     line_cols = [c for c in LINE_COLUMNS if c in mine.columns]
-    flagged = P.sorted_topic_lines(mine, entity)
+    flagged = P.flagged_topic_lines(mine, entity)
     packed = flagged.withColumn("_line", F.struct(*line_cols)).drop(*line_cols)
     cleaned = CLEANERS[entity](packed, carry=("_line", "is_object"))
     rows = cleaned.select(

@@ -93,8 +93,8 @@ def topic_lines(lines: DataFrame, entity: str, partitions: tuple[int, ...] | Non
 CORRUPT = "_corrupt_record"
 
 
-def _lines_where(lines: DataFrame, entity: str, objects: bool, keep: list[str]) -> DataFrame:
-    """Lines parsed once with ``entity``'s schema, keeping the JSON objects (or the rest).
+def _objects_only(lines: DataFrame, entity: str) -> DataFrame:
+    """Lines parsed once with ``entity``'s schema, keeping only the JSON objects.
 
     The parser fills ``_corrupt_record`` for text it cannot read as the schema
     (broken JSON, a non-object, or a mistyped field); only those rare lines
@@ -106,14 +106,13 @@ def _lines_where(lines: DataFrame, entity: str, objects: bool, keep: list[str])
     schema = StructType(list(ENTITY_SCHEMAS[entity].fields) + [StructField(CORRUPT, StringType())])
     parsed = F.from_json(F.col("value"), schema, {"columnNameOfCorruptRecord": CORRUPT})
 
-    def wanted(r: Column) -> Column:
-        is_object = r[CORRUPT].isNull() | is_json_object(F.col("value"))
-        return is_object if objects else ~is_object
+    def is_object(r: Column) -> Column:
+        return r[CORRUPT].isNull() | is_json_object(F.col("value"))
 
-    return lines.select(*keep, F.inline(F.filter(F.array(parsed), wanted))).drop(CORRUPT)
+    return lines.select(F.inline(F.filter(F.array(parsed), is_object))).drop(CORRUPT)
 
 
-def sorted_topic_lines(lines: DataFrame, entity: str) -> DataFrame:
+def flagged_topic_lines(lines: DataFrame, entity: str) -> DataFrame:
     """Every line with its parsed fields and ``is_object``, from one parse per line.
 
     Lines that are not JSON objects have NULL fields; the line's own columns
@@ -129,16 +128,7 @@ def sorted_topic_lines(lines: DataFrame, entity: str) -> DataFrame:
 
 def parse_topic_lines(lines: DataFrame, entity: str) -> DataFrame:
     """Lines that are JSON objects, parsed with the declared schema of ``entity``."""
-    return _lines_where(lines, entity, True, [])
-
-
-def quarantined_lines(lines: DataFrame, entity: str | None = None) -> DataFrame:
-    """Lines that are not JSON objects, with where they were found."""
-    keep = [c for c in ("topic", "topic_partition", "msg_offset", "file_name", "value") if c in lines.columns]
-    if entity is None:
-        return lines.where(~is_json_object(F.col("value"))).select(*keep)
-    fields = [f.name for f in ENTITY_SCHEMAS[entity].fields]
-    return _lines_where(lines, entity, False, keep).drop(*fields)
+    return _objects_only(lines, entity)
 
 
 def _value_kind(value: Column) -> Column:

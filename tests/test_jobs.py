@@ -74,7 +74,7 @@ def test_topic_ingest_geo_matches_brute_force_and_reruns_identically(spark, scra
 
 def test_topic_ingest_parses_each_line_once(spark, scratch, root):
     lines = P.topic_lines(FeedTables(spark, root).topic_messages, "pin")
-    flagged = P.sorted_topic_lines(lines, "pin")
+    flagged = P.flagged_topic_lines(lines, "pin")
     assert flagged._jdf.queryExecution().executedPlan().toString().count("from_json(") == 1
 
 
