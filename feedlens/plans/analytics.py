@@ -50,14 +50,17 @@ def place_year() -> Column:
 
 
 def user_age_group() -> Column:
+    """The user's age band, as ``age_group``."""
     return S.age_group("age").alias("age_group")
 
 
 def user_join_year() -> Column:
+    """UTC calendar year of the user's sign-up, as ``join_year``."""
     return S.utc_year("date_joined").alias("join_year")
 
 
 def user_named() -> Column:
+    """Whether the user has a ``user_name``, as ``named``."""
     return F.col("user_name").isNotNull().alias("named")
 
 

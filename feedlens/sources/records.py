@@ -60,6 +60,7 @@ def to_keyed_records(df: DataFrame, entity: str, key: Column | None = None) -> D
 
 
 def topic_dir(root: str, topic: str) -> str:
+    """Folder of one topic's landed files below ``root``."""
     return f"{root.rstrip('/')}/topics/{topic}"
 
 
@@ -137,4 +138,5 @@ def read_jdbc(
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of DataFrames with the same columns, matched by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
