@@ -437,7 +437,9 @@ def stream_pin_geo_join(spark: SparkSession, root: str) -> DataFrame:
     """Streaming inner join of the cleaned posts and places feeds; the sink's rows."""
     run = new_run_dir(spark, "stream_pin_geo_join")
     state = Fd.stateful_session(spark)
-    q = St.start_pin_geo_join(_records(state, root), _records(state, root), f"{run}/sink", f"{run}/checkpoint")
+    # One source feeds both sides: the feed is listed and its offsets tracked once.
+    records = _records(state, root)
+    q = St.start_pin_geo_join(records, records, f"{run}/sink", f"{run}/checkpoint")
     Fd.await_all([q])
     return spark.read.parquet(f"{run}/sink")
 
@@ -446,7 +448,8 @@ def stream_category_counts_by_country(spark: SparkSession, root: str) -> DataFra
     """Post counts per country and category over the streaming post/place join."""
     run = new_run_dir(spark, "stream_category_counts_by_country")
     state = Fd.stateful_session(spark)
-    joined = St.pin_geo_join(_records(state, root), _records(state, root))
+    records = _records(state, root)
+    joined = St.pin_geo_join(records, records)
     Fd.await_all([St.start_category_counts(joined, f"{run}/log", f"{run}/checkpoint")])
     return St.category_counts_table(spark, f"{run}/log")
 
