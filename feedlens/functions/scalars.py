@@ -17,8 +17,9 @@ from feedlens.sources.schemas import WIRE_TIMESTAMP_FORMAT
 # Whole-number part of a signed decimal text: group 1 is what the lenient rule keeps.
 LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 
-# Unsigned decimal with an optional k/K (thousands) or m/M (millions) suffix.
-SCALED_COUNT_PATTERN = r"^([0-9]+(?:[.][0-9]+)?)([kKmM]?)$"
+# Unsigned decimal with an optional k/K (thousands) or m/M (millions) suffix:
+# group 1 is the whole part, group 2 the fraction digits, group 3 the suffix.
+SCALED_COUNT_PATTERN = r"^([0-9]+)(?:[.]([0-9]+))?([kKmM]?)$"
 
 # Text removed from save locations.
 SAVE_LOCATION_PREFIX = "Local save in "
@@ -62,15 +63,20 @@ def follower_count_scaled(c: Column | str) -> Column:
     down. Signs, exponents, empty text and anything else give NULL.
     """
     text = F.trim(_col(c))
-    number = F.regexp_extract(text, SCALED_COUNT_PATTERN, 1)
-    suffix = F.lower(F.regexp_extract(text, SCALED_COUNT_PATTERN, 2))
+    whole = F.regexp_extract(text, SCALED_COUNT_PATTERN, 1).try_cast("bigint")
+    fraction = F.regexp_extract(text, SCALED_COUNT_PATTERN, 2)
+    suffix = F.lower(F.regexp_extract(text, SCALED_COUNT_PATTERN, 3))
     multiplier = (
         F.when(suffix == "k", F.lit(1000))
         .when(suffix == "m", F.lit(1000000))
         .otherwise(F.lit(1))
+        .cast("bigint")
     )
-    value = number.try_cast("decimal(38,6)") * multiplier.cast("decimal(38,6)")
-    return F.floor(value).try_cast("bigint")
+    # With a multiplier of at most 10^6, only the first six fraction digits can
+    # change the whole-number result, so integer arithmetic is exact.
+    micro = F.rpad(F.substring(fraction, 1, 6), 6, "0").cast("bigint")
+    fraction_part = F.floor((micro * multiplier) / F.lit(1000000)).cast("bigint")
+    return F.try_add(F.try_multiply(whole, multiplier), fraction_part)
 
 
 def strip_text(c: Column | str, text: str = SAVE_LOCATION_PREFIX) -> Column:

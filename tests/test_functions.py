@@ -57,6 +57,10 @@ def test_scaled_follower_count(spark):
         "25K": 25000,
         " 7 ": 7,
         "1.0005k": 1000,
+        "1.9999999k": 1999,
+        "0.9999999M": 999999,
+        "7.99": 7,
+        "12.3456789m": 12345678,
         "1e3": None,
         "-3": None,
         "+3": None,
