@@ -231,12 +231,14 @@ WITH pin_posts AS (SELECT DISTINCT * FROM pin_posts),
 """
 
 _SCALED = r"""
-(TRY_CAST(NULLIF(regexp_extract(trim(NULLIF(follower_count, 'User Info Error')), '^([0-9]+)(?:[.]([0-9]+))?([kKmM]?)$', 1), '') AS BIGINT)
+TRY_CAST(
+  TRY_CAST(NULLIF(regexp_extract(trim(NULLIF(follower_count, 'User Info Error')), '^([0-9]+)(?:[.]([0-9]+))?([kKmM]?)$', 1), '') AS HUGEINT)
    * CASE lower(regexp_extract(trim(NULLIF(follower_count, 'User Info Error')), '^([0-9]+)(?:[.]([0-9]+))?([kKmM]?)$', 3))
        WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 ELSE 1 END
  + CAST(rpad(substr(regexp_extract(trim(NULLIF(follower_count, 'User Info Error')), '^([0-9]+)(?:[.]([0-9]+))?([kKmM]?)$', 2), 1, 6), 6, '0') AS BIGINT)
    * CASE lower(regexp_extract(trim(NULLIF(follower_count, 'User Info Error')), '^([0-9]+)(?:[.]([0-9]+))?([kKmM]?)$', 3))
-       WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 ELSE 1 END // 1000000)
+       WHEN 'k' THEN 1000 WHEN 'm' THEN 1000000 ELSE 1 END // 1000000
+AS BIGINT)
 """
 
 
