@@ -61,6 +61,7 @@ def test_scaled_follower_count(spark):
         "0.9999999M": 999999,
         "7.99": 7,
         "12.3456789m": 12345678,
+        "9999999999999999k": None,
         "1e3": None,
         "-3": None,
         "+3": None,
