@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_CHARS = 100_000
+ROWS_AT_A_TIME = 1000
 #: A split always ends between a visible character and the blank after it.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
@@ -43,36 +44,39 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[begin:]
 
 
-def _with_column(batch: pa.RecordBatch, values: list[bytes], counts: list[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [batch.column(0), pa.array(counts, pa.int64()), pa.array(values, pa.binary())], names=["doc_id", "n", "value"]
-    )
-
-
-def _run(docs: DataFrame, id_col: str, value_col: str, names: tuple[str, str], rank_path: str | None, work) -> DataFrame:
+def _run(docs: DataFrame, id_col: str, value_col: str, schema: str, rank_path: str | None, work) -> DataFrame:
+    """Map one column with ``work(encoding, value)``, which gives the values of the new columns."""
     with open(rank_path or default_rank_file(), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
         for batch in batches:
-            done = [work(encoding, value) for value in batch.column(1).to_pylist()]
-            yield _with_column(batch, [x[0] for x in done], [x[1] for x in done])
+            for begin in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(begin, ROWS_AT_A_TIME)
+                done = zip(*(work(encoding, value) for value in part.column(1).to_pylist()), strict=True)
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, done)], names=["doc_id", *names])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(value_col).alias("value"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, n long, value binary").toDF("doc_id", *names)
+    return rows.mapInArrow(run, f"doc_id {id_type}, {schema}")
 
 
-def _encode(encoding: tiktoken.Encoding, text: str | None) -> tuple[bytes, int]:
+def _encode(encoding: tiktoken.Encoding, text: str | None) -> tuple[int, bytes]:
     parts = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text or "")]
     ids = np.concatenate(parts).astype("<u4")
-    return ids.tobytes(), len(ids)
+    return len(ids), ids.tobytes()
 
 
-def _decode(encoding: tiktoken.Encoding, ids: bytes | None) -> tuple[bytes, int]:
+def _decode(encoding: tiktoken.Encoding, ids: bytes | None) -> tuple[int, bytes]:
     data = encoding.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist())
-    return data, len(data)
+    return len(data), data
+
+
+def _both(encoding: tiktoken.Encoding, text: str | None) -> tuple[int, bytes, bytes]:
+    n_tokens, ids = _encode(encoding, text)
+    return n_tokens, ids, _decode(encoding, ids)[1]
 
 
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_path: str | None = None) -> DataFrame:
@@ -85,7 +89,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank
     text. There is one output row for each input row; other columns are ignored.
     The rank file is read once and sent to the executors.
     """
-    return _run(docs, id_col, text_col, ("n_tokens", "ids"), rank_path, _encode)
+    return _run(docs, id_col, text_col, "n_tokens long, ids binary", rank_path, _encode)
 
 
 def decode(tokens: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", rank_path: str | None = None) -> DataFrame:
@@ -94,4 +98,11 @@ def decode(tokens: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", rank
     Bytes are not forced into characters, so ids cut from the middle of a text
     decode too. Null ids give no bytes.
     """
-    return _run(tokens, id_col, ids_col, ("n_bytes", "data"), rank_path, _decode)
+    return _run(tokens, id_col, ids_col, "n_bytes long, data binary", rank_path, _decode)
+
+
+def round_trip(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_path: str | None = None
+) -> DataFrame:
+    """``encode`` with the decoded bytes beside the ids: ``doc_id``, ``n_tokens``, ``ids`` and ``data``."""
+    return _run(docs, id_col, text_col, "n_tokens long, ids binary, data binary", rank_path, _both)
