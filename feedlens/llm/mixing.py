@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.quality_rules import words_of
-from feedlens.llm.tables import stored
+from feedlens.llm.tables import sampled, stored
 
 DOMAINS = ("good", "poor", "toxic")
 #: Share of all drawn tokens that each domain should have.
@@ -49,12 +49,12 @@ def posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     """Domain posteriors and token counts: (doc_id, text_hash, tokens, posterior).
 
     ``docs`` has doc_id and text, ``labels`` doc_id and domain. The classifier, a
-    logistic regression on hashed words, is fitted to the ``max_labelled``
-    labelled documents with the smallest hashed ids. With fewer than two labelled
+    logistic regression on hashed words, is fitted to a sample of about
+    ``max_labelled`` labelled documents. With fewer than two labelled
     domains, every document gets the labels' shares.
     """
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    train = stored(docs.join(stored(chosen, JOB), "doc_id").select("text", "domain"), JOB)
+    chosen = stored(sampled(labels, "doc_id", max_labelled), JOB)
+    train = stored(docs.join(chosen, "doc_id").select("text", "domain"), JOB)
     counts = {r["domain"]: r["count"] for r in train.groupBy("domain").count().collect()}
     scored = _with_words(docs)
     if len(counts) < 2:

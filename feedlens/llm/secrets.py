@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.tables import sampled
+
 #: Kind, pattern, group whose length counts, and its least length, in output order.
 PATTERNS = (
     (
@@ -29,19 +31,19 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z][A-Za-z_]{5,}"
 MIN_RATIO = 1.0
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 10_000
 SPAN = "struct<start: int, rank: int, past: int>"
 MASK = "[secret]"
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", max_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Training strings (value, is_random) from a bounded sample of ``max_docs`` texts.
+    """Training strings (value, is_random) from a sample of about ``max_docs`` texts.
 
-    The sample is the texts with the smallest hashes. Values that follow a
+    Values that follow a
     secret's name are random strings; words of letters are ordinary.
     """
     text = F.col("text")
-    sample = docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL").orderBy(F.xxhash64(text)).limit(max_docs)
+    sample = sampled(docs.select(F.col(text_col).alias("text")), "text", max_docs).where("text IS NOT NULL")
     _, named, group, least = PATTERNS[0]
     values = F.filter(F.regexp_extract_all(text, F.lit(named), F.lit(group)), lambda v: F.length(v) >= least)
     words = F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))
