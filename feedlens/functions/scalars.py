@@ -11,15 +11,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from feedlens.sources.schemas import WIRE_TIMESTAMP_FORMAT
 
 # Whole-number part of a signed decimal text: group 1 is what the lenient rule keeps.
-LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # Unsigned decimal with an optional k/K (thousands) or m/M (millions) suffix:
 # group 1 is the whole part, group 2 the fraction digits, group 3 the suffix.
-SCALED_COUNT_PATTERN = r"^([0-9]+)(?:[.]([0-9]+))?([kKmM]?)$"
+SCALED_COUNT_PATTERN = r"^([0-9]+)(?:[.]([0-9]+))?([kKmM]?)\z"
 
 # Text removed from save locations.
 SAVE_LOCATION_PREFIX = "Local save in "
@@ -101,9 +102,10 @@ def parse_wire_timestamp(c: Column | str) -> Column:
     gives NULL. The zone is appended to the text so that the session time zone
     plays no part in the result.
     """
-    return F.try_to_timestamp(
-        F.concat(_col(c), F.lit(" +0000")), F.lit(WIRE_TIMESTAMP_FORMAT + " Z")
-    )
+    t = _col(c)
+    # The parser alone would also take signed years of more than four digits.
+    plain = F.when((F.length(t) == len(WIRE_TIMESTAMP_FORMAT)) & F.substring(t, 1, 1).between("0", "9"), t)
+    return F.try_to_timestamp(F.concat(plain, F.lit(" +0000")), F.lit(WIRE_TIMESTAMP_FORMAT + " Z"))
 
 
 def format_wire_timestamp(c: Column | str) -> Column:
@@ -169,11 +171,19 @@ def age_group(
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object, false otherwise (never NULL)."""
-    t = _col(text)
-    return F.coalesce(
-        F.try_parse_json(t).isNotNull() & t.rlike(r"^\s*\{"), F.lit(False)
-    )
+    """True when the text is exactly one well-formed JSON object, false otherwise (never NULL)."""
+    return is_one_object(json_objects(text, "array<map<string,string>>"))
+
+
+def json_objects(text: Column | str, schema: DataType | str) -> Column:
+    """The text parsed as the items of a JSON array, which shows anything before or after an object."""
+    items = F.concat(F.lit("["), _col(text), F.lit("]"))
+    return F.from_json(items, schema, {"allowSingleQuotes": "false"})
+
+
+def is_one_object(items: Column) -> Column:
+    """Whether :func:`json_objects` found one object and nothing else."""
+    return F.coalesce((F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def payload_text(data: Column | str) -> Column:

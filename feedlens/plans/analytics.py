@@ -139,7 +139,8 @@ def approx_distinct_posters_by_country(fact: DataFrame, lg_config_k: int = 12) -
     than any other. At lgConfigK 12 small counts are exact and large ones
     stay within a few percent. Needs ``country``, ``poster_name``.
     """
-    est = F.hll_sketch_estimate(F.hll_sketch_agg("poster_name", lg_config_k))
+    # A sketch passes over empty strings, so names get a first letter.
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), "poster_name"), lg_config_k))
     return fact.groupBy("country").agg(F.coalesce(est, F.lit(0)).cast("long").alias("posters"))
 
 

@@ -60,7 +60,7 @@ def topic_ingest(spark: SparkSession, lines: DataFrame, entity: str, out_dir: st
     )
     table = f"{out_dir.rstrip('/')}/{entity}"
     path = V.write_run(rows, table, partition_by=("kind",))
-    return _clean_part(spark.read.parquet(path))
+    return _clean_part(spark.read.schema(rows.schema).parquet(path))
 
 
 def _clean_part(run: DataFrame) -> DataFrame:

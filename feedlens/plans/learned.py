@@ -82,7 +82,7 @@ def missing_category_imputation(pin: DataFrame) -> DataFrame:
     rows whose category was missing (NULL, blank or the sentinel).
     """
     prepared = pin.withColumn("label", category_label()).withColumn("text", post_text())
-    model = train_category_model(prepared.select("label", "text"))
+    model = train_category_model(prepared.where(F.col("label") != "").select("label", "text"))
     predicted = predict_category(model, prepared.drop("label").withColumn("_label", category_label()), "_predicted")
     missing = F.col("_label").isNull() | (F.col("_label") == "")
     return predicted.select(

@@ -43,11 +43,11 @@ def key_coverage_summary(pin_raw: DataFrame, geo_raw: DataFrame, user_raw: DataF
 
 def posts_without_geo(pin_raw: DataFrame, geo_raw: DataFrame) -> DataFrame:
     """Post keys that no place row carries, with their delivery count and a poster name."""
-    missing = pin_raw.join(geo_raw.select(F.col("ind").alias("index")), "index", "left_anti")
-    return missing.groupBy(F.col("index").alias("ind")).agg(
+    per_key = pin_raw.groupBy(F.col("index").alias("ind")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.max(sentinel_to_null(F.col("poster_name"))).alias("poster_name"),
     )
+    return per_key.join(geo_raw.select("ind").distinct(), "ind", "left_anti")
 
 
 def sentinel_counts(df: DataFrame, table_name: str) -> DataFrame:

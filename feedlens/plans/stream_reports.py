@@ -12,7 +12,7 @@ _DIGIT = 16
 
 def _later_min(df: DataFrame, part: list[str], unit: str, out: str) -> DataFrame:
     """Per unit, the minimum ``_m`` over later units of the same parent (NULL if none)."""
-    win = Window.partitionBy(*part).orderBy(unit).rowsBetween(1, Window.unboundedFollowing)
+    win = Window.partitionBy(*part).orderBy(F.desc(unit)).rowsBetween(Window.unboundedPreceding, -1)
     return df.withColumn(out, F.min("_m").over(win))
 
 
@@ -30,7 +30,9 @@ def next_arrival(records: DataFrame) -> DataFrame:
     """
     seq = F.col("sequence_number")
     with_block = records.withColumn("_u16", F.shiftright(seq, _DIGIT))
-    within = Window.partitionBy("stream", "_u16").orderBy("sequence_number").rangeBetween(1, Window.unboundedFollowing)
+    # Frames grow from the end of the stream, so that each row extends the minimum of the row before.
+    from_end = Window.partitionBy("stream", "_u16").orderBy(F.desc("sequence_number"))
+    within = from_end.rangeBetween(Window.unboundedPreceding, -1)
     with_block = with_block.withColumn("_in_block", F.min("arrival_time").over(within))
 
     b1 = records.groupBy("stream", F.shiftright(seq, _DIGIT).alias("_u16")).agg(F.min("arrival_time").alias("_m"))

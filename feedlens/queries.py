@@ -368,9 +368,14 @@ def source_to_stream_records(spark: SparkSession, root: str) -> DataFrame:
 # Streams -----------------------------------------------------------------------------------
 
 
+def _records_path(root: str) -> str:
+    """The stream records table as a pattern, which a stream opens whether the table is one file or a folder."""
+    return f"{root.rstrip('/')}/{STREAM_TABLE}.parque[t]"
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    """The stream records table of ``root`` opened as a stream (its folder, filtered to that table)."""
-    return Fd.read_record_stream(spark, root, options={"pathGlobFilter": f"{STREAM_TABLE}.parquet"})
+    """The stream records table of ``root`` opened as a stream."""
+    return Fd.read_record_stream(spark, _records_path(root))
 
 
 def _stream_ingest(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -405,7 +410,7 @@ def stream_ingest_all_resume(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         Fd.await_all(
             Fd.ingest_all(
-                spark, root, f"{run}/sink", f"{run}/checkpoint", options={"pathGlobFilter": f"{STREAM_TABLE}.parquet"}
+                spark, _records_path(root), f"{run}/sink", f"{run}/checkpoint"
             )
         )
     counts = [

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from feedlens.functions import scalars as S
 from feedlens.sources.schemas import ENTITY_SCHEMAS, STREAM_NAMES, topic_name
@@ -90,40 +90,28 @@ def topic_lines(lines: DataFrame, entity: str, partitions: tuple[int, ...] | Non
     return out
 
 
-CORRUPT = "_corrupt_record"
-
-
 def _objects_only(lines: DataFrame, entity: str) -> DataFrame:
-    """Lines parsed once with ``entity``'s schema, keeping only the JSON objects.
+    """Lines parsed once with ``entity``'s schema, keeping only those that are one JSON object.
 
-    The parser fills ``_corrupt_record`` for text it cannot read as the schema
-    (broken JSON, a non-object, or a mistyped field); only those rare lines
-    get the stricter object check. The parsed struct is kept or dropped by a
-    filter inside a one-element array that ``inline`` expands: the generator
+    The filter works inside an array that ``inline`` expands: the generator
     stops the optimizer from copying the parse into a separate filter, so each
     line is parsed once.
     """
-    schema = StructType(list(ENTITY_SCHEMAS[entity].fields) + [StructField(CORRUPT, StringType())])
-    parsed = F.from_json(F.col("value"), schema, {"columnNameOfCorruptRecord": CORRUPT})
-
-    def is_object(r: Column) -> Column:
-        return r[CORRUPT].isNull() | is_json_object(F.col("value"))
-
-    return lines.select(F.inline(F.filter(F.array(parsed), is_object))).drop(CORRUPT)
+    parsed = S.json_objects("value", ArrayType(ENTITY_SCHEMAS[entity]))
+    return lines.select(F.inline(F.flatten(F.filter(F.array(parsed), S.is_one_object))))
 
 
 def flagged_topic_lines(lines: DataFrame, entity: str) -> DataFrame:
     """Every line with its parsed fields and ``is_object``, from one parse per line.
 
-    Lines that are not JSON objects have NULL fields; the line's own columns
+    Lines that are not one JSON object have NULL fields; the line's own columns
     are kept so that those lines can be quarantined with their location.
     """
-    schema = StructType(list(ENTITY_SCHEMAS[entity].fields) + [StructField(CORRUPT, StringType())])
-    parsed = F.from_json(F.col("value"), schema, {"columnNameOfCorruptRecord": CORRUPT})
+    staged = lines.withColumn("_r", S.json_objects("value", ArrayType(ENTITY_SCHEMAS[entity])))
+    is_object = S.is_one_object(F.col("_r"))
+    record = F.when(is_object, F.get("_r", F.lit(0)))
     fields = [f.name for f in ENTITY_SCHEMAS[entity].fields]
-    staged = lines.withColumn("_r", parsed)
-    is_object = F.col(f"_r.{CORRUPT}").isNull() | is_json_object(F.col("value"))
-    return staged.select(*lines.columns, *[F.col(f"_r.{f}").alias(f) for f in fields], is_object.alias("is_object"))
+    return staged.select(*lines.columns, *[record[f].alias(f) for f in fields], is_object.alias("is_object"))
 
 
 def parse_topic_lines(lines: DataFrame, entity: str) -> DataFrame:

@@ -88,6 +88,8 @@ def read_topic(spark: SparkSession, root: str, topic: str, partitions: list[int]
     is opened.
     """
     lines = spark.read.text(topic_dir(root, topic))
+    if "partition" not in lines.columns:  # a topic without lines has no partition folders
+        lines = lines.withColumn("partition", F.lit(None).cast("int"))
     if partitions is not None:
         lines = lines.where(F.col("partition").isin(*partitions))
     return lines.select(

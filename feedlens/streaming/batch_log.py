@@ -26,7 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 from feedlens.sources import versions as V
 
@@ -36,17 +35,35 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
-def read_log(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """All batches of a log, one attempt per batch, as rows with ``batch_id``.
-
-    A log that no batch has written yet reads as an empty table of ``schema``.
+def complete_attempts(spark: SparkSession, root: str, after: int = -1, upto: int | None = None) -> list[str]:
+    """One finished attempt of each batch later than ``after``; only those batches' folders are listed."""
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(root)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(top):
+        return []
+    batches = {int(s.getPath().getName().partition("=")[2]): s.getPath() for s in fs.listStatus(top) if s.isDirectory()}
+    chosen = []
+    for batch_id, path in sorted(batches.items()):
+        if batch_id <= after or (upto is not None and batch_id > upto):
+            continue
+        attempts = [s.getPath() for s in fs.listStatus(path)]
+        done = [a.toString() for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS"))]
+        chosen += sorted(done)[:1]
+    return chosen
+
+
+def read_log(
+    spark: SparkSession, root: str, schema: StructType | str, after: int = -1, upto: int | None = None
+) -> DataFrame:
+    """The rows of a log's batches, one finished attempt per batch.
+
+    An attempt counts once Spark has marked it as committed, so what a lost
+    driver left half-written is never read. A log without finished batches
+    reads as an empty table of ``schema``.
     """
-    try:
-        everything = spark.read.option("basePath", root).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    chosen = everything.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return everything.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    paths = complete_attempts(spark, root, after, upto)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -91,10 +108,7 @@ class KeyedLog:
 
     def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         snapshot, through = self._snapshot(spark)
-        log = read_log(spark, self.log_dir, self.schema).where(F.col("batch_id") > through)
-        if upto is not None:
-            log = log.where(F.col("batch_id") <= upto)
-        tail = log.drop("batch_id")
+        tail = read_log(spark, self.log_dir, self.schema, through, upto)
         return tail if snapshot is None else snapshot.unionByName(tail)
 
     def compact(self, spark: SparkSession, through: int) -> None:

@@ -26,14 +26,15 @@ def stateful_session(spark: SparkSession, partitions: int | None = None) -> Spar
     many partitions as ``spark.sql.shuffle.partitions`` says when it first
     starts, for the life of its checkpoint, and adaptive execution cannot
     coalesce them. The derived session copies the caller's SQL settings and
-    sets that count to ``partitions`` (default: the cluster's parallelism),
-    leaving the caller's session untouched.
+    sets that count to ``partitions`` if given, leaving the caller's session
+    untouched.
     """
     derived = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if key.startswith("spark.sql.") and derived.conf.isModifiable(key):
             derived.conf.set(key, value)
-    derived.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
+    if partitions:
+        derived.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return derived
 
 

@@ -322,7 +322,8 @@ def start_land_to_topics(
     for entity, records in spark_records.items():
         topic = topic_name(entity)
         lines = records.where(F.col("stream") == STREAM_NAMES[entity]).select(
-            S.payload_text("data").alias("value"),
+            # White space between JSON tokens may hold line ends; a record is one line.
+            F.translate(S.payload_text("data"), "\r\n", "  ").alias("value"),
             partition_for_key(F.col("partition_key"), partitions).alias("partition"),
         )
         q = (

@@ -32,6 +32,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedlens-shared-"))
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="feedlens-warehouse-"))
         .getOrCreate()
     )
