@@ -175,8 +175,9 @@ def keep_good_documents(
     Texts are measured once to judge the hosts and once more to filter, which
     costs less than moving all texts through a shuffle.
     """
-    measured = measure(docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")))
-    failed = host_verdicts(measured, F.col("row.host"), max_host_rate).where("host_failed").select("host")
+    texts = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text"))
+    measured = stored(measure(texts).select("row.host", *MEASURES), JOB)
+    failed = host_verdicts(measured, F.col("host"), max_host_rate).where("host_failed").select("host")
     # A plain filter would be copied below the measures and evaluate them inside each other.
     passing = measure(docs, text_col).select(F.explode_outer(F.when(~base_failed(), F.array("row"))).alias("row"))
     passing = passing.where("row IS NOT NULL")
