@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ DOMAINS = ("good", "poor", "toxic")
 #: Share of all drawn tokens that each domain should have.
 TARGETS = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
 MAX_LABELLED = 20_000
-FEATURES = 1 << 16
+MAX_VOCABULARY = 1 << 16
+MIN_DOCS = 5
 REGULARISATION = 0.01
 MAX_STEPS = 60
 TOLERANCE = 1e-3
@@ -42,19 +43,21 @@ def domain_of_labels(labels: DataFrame) -> DataFrame:
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("words", words_of(F.lower(F.coalesce("text", F.lit("")))))
+    words = texts.withColumn("words", words_of(F.lower(F.coalesce("text", F.lit("")))))
+    return words.withColumn("terms", F.array_distinct("words"))
 
 
 def posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Domain posteriors and token counts: (doc_id, text_hash, tokens, posterior).
 
     ``docs`` has doc_id and text, ``labels`` doc_id and domain. The classifier, a
-    logistic regression on hashed words, is fitted to a sample of about
-    ``max_labelled`` labelled documents. With fewer than two labelled
+    logistic regression on the words that at least ``MIN_DOCS`` of its training
+    texts have, is fitted to a sample of about ``max_labelled`` labelled documents. With fewer than two labelled
     domains, every document gets the labels' shares.
     """
     chosen = stored(sampled(labels, "doc_id", max_labelled), JOB)
-    train = stored(docs.join(chosen, "doc_id").select("text", "domain"), JOB)
+    labelled = stored(docs.join(chosen, "doc_id").select("text", "domain"), JOB)
+    train = stored(_with_words(labelled).where("size(words) > 0").select("terms", "domain"), JOB)
     counts = {r["domain"]: r["count"] for r in train.groupBy("domain").count().collect()}
     scored = _with_words(docs)
     if len(counts) < 2:
@@ -63,10 +66,16 @@ def posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     else:
         model = Pipeline(
             stages=[
-                HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features"),
+                CountVectorizer(
+                    vocabSize=MAX_VOCABULARY,
+                    minDF=MIN_DOCS if sum(counts.values()) >= 20 * MIN_DOCS else 1,
+                    binary=True,
+                    inputCol="terms",
+                    outputCol="features",
+                ),
                 LogisticRegression(labelCol="domain", regParam=REGULARISATION, family="multinomial", maxIter=50),
             ]
-        ).fit(_with_words(train))
+        ).fit(train)
         scored = model.transform(scored)
         given = vector_to_array("probability")
         posterior = F.array(*(F.coalesce(F.get(given, F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))))
