@@ -11,14 +11,13 @@ from feedlens.functions import scalars as S
 
 
 def sql_over(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
-    """Run a SQL query over DataFrames exposed as session views under the given names.
+    """Run a SQL query over DataFrames that it names in braces, as in ``FROM {posts}``.
 
-    The views are plain logical plans, so the query is optimized together with
-    the DataFrames behind them (pushdown and pruning reach their scans).
+    Spark gives each frame a view name of its own for the analysis, so a view of
+    the caller's called ``posts`` stays as it is. The query is optimized together
+    with the DataFrames behind it (pushdown and pruning reach their scans).
     """
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    return spark.sql(query, **frames)
 
 
 def count_by(df: DataFrame, keys: Sequence[str], col: str, out: str = "count") -> DataFrame:

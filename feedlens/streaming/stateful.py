@@ -44,7 +44,8 @@ def payload_key(records: DataFrame) -> DataFrame:
 
 def record_key(stream: Column, text: Column) -> Column:
     """The payload's key: ``index`` on the posts feed, ``ind`` on the others; NULL if unreadable."""
-    parsed = F.from_json(text, "`index` BIGINT, ind BIGINT")
+    items = S.json_objects(text, "array<struct<`index`: bigint, ind: bigint>>")
+    parsed = F.when(S.is_one_object(items), F.get(items, F.lit(0)))
     return F.when(stream == STREAM_NAMES["pin"], parsed["index"]).otherwise(parsed["ind"])
 
 
@@ -55,7 +56,6 @@ def start_replay_dedup(
     deliveries_path: str,
     checkpoint_root: str,
     available_now: bool = True,
-    max_delay: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the deduplicating sink and the delivery log.
 
@@ -64,18 +64,10 @@ def start_replay_dedup(
     payload only the first time it is seen; the second appends one small row
     (stream, digest, sequence number, shard) per delivery.
 
-    Without ``max_delay`` the dedup state keeps every digest, so a copy
-    arriving at any delay is caught. With ``max_delay`` (such as ``"1 hour"``)
-    the state forgets a digest once the arrival-time watermark passes it by
-    that delay, which bounds the state by the arrival rate times the delay.
-    Spark drops records whose arrival time is already behind the watermark,
-    so the bound suits feeds whose arrival times grow with the read order.
+    The dedup state keeps every digest, so a copy arriving at any delay is
+    caught; the RocksDB state store holds it off the heap.
     """
-    keyed = payload_key(records)
-    if max_delay is None:
-        unique = keyed.dropDuplicates(["stream", "digest"])
-    else:
-        unique = keyed.withWatermark("arrival_time", max_delay).dropDuplicatesWithinWatermark(["stream", "digest"])
+    unique = payload_key(records).dropDuplicates(["stream", "digest"])
     firsts = (
         unique
         .select(
@@ -109,43 +101,14 @@ def replay_report(spark: SparkSession, first_copies_path: str, deliveries_path:
 # Stream-stream join ----------------------------------------------------------------------
 
 
-def pin_geo_join(pin_records: DataFrame, geo_records: DataFrame, max_delay: str | None = None) -> DataFrame:
+def pin_geo_join(pin_records: DataFrame, geo_records: DataFrame) -> DataFrame:
     """Streaming inner join of cleaned posts with cleaned places on ``ind``, bag semantics.
 
-    Without ``max_delay`` both sides stay in the join state for good, so a
-    partner arriving at any delay still matches; the state grows with the
-    number of distinct keys. With ``max_delay`` (such as ``"6 hours"``) each
-    side is watermarked on its arrival time and pairs must arrive within that
-    delay of each other, so Spark evicts state older than the watermark and
-    the state stays bounded by the arrival rate times the delay. Records whose
-    arrival time is already behind the watermark are dropped by Spark, so the
-    bound suits feeds whose arrival times grow with the read order.
+    Both sides stay in the join state for good, so a partner arriving at any
+    delay still matches; the state grows with the number of records.
     """
-    if max_delay is None:
-        pins = cleaned_feed(pin_records, "pin", keep_downloaded=False)
-        geos = cleaned_feed(geo_records, "geo")
-        return pins.join(geos, "ind", "inner")
-    pins = (
-        cleaned_feed(pin_records, "pin", keep=("arrival_time",), keep_downloaded=False)
-        .withColumnRenamed("arrival_time", "_pin_arrival")
-        .withWatermark("_pin_arrival", max_delay)
-        .alias("p")
-    )
-    geos = (
-        cleaned_feed(geo_records, "geo", keep=("arrival_time",))
-        .withColumnRenamed("arrival_time", "_geo_arrival")
-        .withColumnRenamed("ind", "_geo_ind")
-        .withWatermark("_geo_arrival", max_delay)
-        .alias("g")
-    )
-    window = F.expr(f"INTERVAL {max_delay}")
-    cond = (
-        (F.col("ind") == F.col("_geo_ind"))
-        & (F.col("_geo_arrival") >= F.col("_pin_arrival") - window)
-        & (F.col("_geo_arrival") <= F.col("_pin_arrival") + window)
-    )
-    pin_cols = [c for c in pins.columns if c != "_pin_arrival"]
-    return pins.join(geos, cond, "inner").select(*pin_cols, "country", "coordinates", "timestamp")
+    pins = cleaned_feed(pin_records, "pin", keep_downloaded=False)
+    return pins.join(cleaned_feed(geo_records, "geo"), "ind", "inner")
 
 
 def start_pin_geo_join(
@@ -154,10 +117,9 @@ def start_pin_geo_join(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
-    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Append the streaming post/place join to a sink folder."""
-    joined = pin_geo_join(pin_records, geo_records, max_delay)
+    joined = pin_geo_join(pin_records, geo_records)
     return _start(joined, checkpoint, available_now).format("parquet").start(sink)
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 import pytest
 
 from feedlens import queries as Q
-from feedlens.sources.payloads import infer_topic_schemas
+from feedlens.sources.payloads import decode_entity, flagged_topic_lines, infer_topic_schemas, parse_topic_lines
 
 from .conftest import scale_dir
 
@@ -363,3 +363,24 @@ def test_schema_inference_ignores_lines_that_are_not_objects(spark):
     )
     got = {(r.field_name, r.data_type) for r in infer_topic_schemas(lines).collect()}
     assert got == {("a", "DOUBLE"), ("b", "STRING"), ("c", "BOOLEAN")}
+
+
+def test_schema_inference_reads_numbers_as_written(spark):
+    # Made-up landed lines: whole values written with a fraction are not integers.
+    values = ['{"a": 10.0, "b": 7, "c": "10.0", "d": 123456789012345678901}', '{"a": 20.0, "b": 8, "c": null, "d": {"x": 1, "x": 2}}', '{"z": 1} {"y": 1}']
+    lines = spark.createDataFrame([("t", v) for v in values], "topic string, value string")
+    got = dict((r.field_name, r.data_type) for r in infer_topic_schemas(lines).collect())
+    assert got == {"a": "DOUBLE", "b": "BIGINT", "c": "STRING", "d": "STRING"}
+
+
+def test_mistyped_and_surrounded_payloads_decode_the_same_everywhere(spark):
+    # Made-up payloads: text fields holding other kinds of values, and texts that are not one object.
+    good = '{"index": 1, "title": "5", "category": "art"}'
+    values = [good, '{"index": 2, "title": 5, "category": {"a": 1}}', '{"index": 3, "title": true}', good + " x", good + good, "", None]
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    fields = ["index", "title", "category"]
+    objects = [(1, "5", "art"), (2, None, None), (3, None, None)]
+    assert [tuple(r) for r in parse_topic_lines(lines, "pin").select(*fields).collect()] == objects
+    broken = [(None, None, None)] * 4
+    assert [tuple(r) for r in flagged_topic_lines(lines, "pin").select(*fields).collect()] == objects + broken
+    assert [tuple(r) for r in decode_entity(lines, "pin", "value").select(*fields).collect()] == objects + broken

@@ -18,7 +18,7 @@ def test_sql_over_buckets_ages_like_the_column_function(spark):
                          WHEN age BETWEEN 25 AND 35 THEN '25-35'
                          WHEN age BETWEEN 36 AND 50 THEN '36-50'
                          ELSE '50+' END AS age_group
-        FROM people
+        FROM {people}
         """,
         people=users,
     )

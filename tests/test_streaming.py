@@ -240,46 +240,6 @@ def test_downloaded_share_matches_counts(spark):
             assert abs(r.downloaded_share - (grp.downloaded == 1).sum() / known) < 1e-12
 
 
-def test_bounded_stream_join_only_pairs_arrivals_within_the_delay(spark, scratch, record_parts):
-    src = f"{scratch}/src"
-    split_into(src, record_parts)
-    q = St.start_pin_geo_join(
-        one_file_per_batch(spark, src), one_file_per_batch(spark, src), f"{scratch}/join", f"{scratch}/cp", max_delay="7 hours"
-    )
-    Fd.await_all([q])
-    bounded = rows(spark.read.parquet(f"{scratch}/join"))
-    records = spark.read.parquet(RECORDS)
-    pins = Fd.cleaned_feed(records, "pin", keep=("arrival_time",), keep_downloaded=False).withColumnRenamed("arrival_time", "pa")
-    geos = Fd.cleaned_feed(records, "geo", keep=("arrival_time",)).withColumnRenamed("arrival_time", "ga")
-    within = (
-        pins.join(geos, "ind")
-        .where(F.abs(F.unix_seconds("pa") - F.unix_seconds("ga")) <= 7 * 3600)
-        .drop("pa", "ga")
-    )
-    allowed = rows(within)
-    assert sum(bounded.values()) > 0
-    assert all(allowed[k] >= n for k, n in bounded.items())
-
-
-def test_bounded_dedup_still_drops_prompt_redeliveries(spark, scratch, record_parts):
-    src = f"{scratch}/src"
-    # Files arrive in arrival-time order, as a stream delivers them.
-    ordered = pd.concat(record_parts).sort_values("arrival_time")
-    n = len(ordered)
-    split_into(src, [ordered.iloc[i * n // 4 : (i + 1) * n // 4] for i in range(4)])
-    qs = St.start_replay_dedup(
-        one_file_per_batch(spark, src), one_file_per_batch(spark, src), f"{scratch}/first", f"{scratch}/dl", f"{scratch}/cp", max_delay="1 day"
-    )
-    Fd.await_all(qs)
-    df = pd.read_parquet(RECORDS)
-    df = df.assign(d=df.data.map(bytes))
-    spread = df.groupby(["stream", "d"]).arrival_time.agg(lambda t: t.max() - t.min())
-    landed = Counter((r.stream, bytes(r.data)) for r in spark.read.parquet(f"{scratch}/first").collect())
-    # Every payload lands; a payload lands again only if its copies lie further apart than the bound.
-    assert set(landed) == set(spread.index)
-    assert all(spread[k] > pd.Timedelta("1D") for k, n in landed.items() if n > 1)
-
-
 def test_stateful_session_leaves_the_caller_untouched(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     derived = Fd.stateful_session(spark, partitions=3)
