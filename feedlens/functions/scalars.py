@@ -109,17 +109,18 @@ def parse_wire_timestamp(c: Column | str) -> Column:
 
 
 def format_wire_timestamp(c: Column | str) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC, at whole seconds."""
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC, at whole seconds; NULL stays NULL."""
     ts = _col(c)
     day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
     seconds = F.pmod(F.unix_seconds(ts), F.lit(86400))
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d",
         F.date_format(day, "yyyy-MM-dd"),
         (seconds / 3600).cast("int"),
         (F.pmod(seconds, F.lit(3600)) / 60).cast("int"),
         F.pmod(seconds, F.lit(60)).cast("int"),
     )
+    return F.when(ts.isNotNull(), text)
 
 
 def utc_year(c: Column | str) -> Column:

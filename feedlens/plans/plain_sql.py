@@ -695,3 +695,119 @@ DAILY_REPORT_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS result_name, (SELECT count(*) FROM ({_over_topics(sql)})) AS row_count"
     for name, sql in _REPORT_SQL.items()
 )
+
+
+# Audience, growth and delivery ---------------------------------------------------------------
+
+AUDIENCE_SQL_REPORT_SQL = _with(
+    """
+SELECT CASE WHEN grouping(country) = 0 AND grouping(age_group) = 0 THEN 'country_age'
+            WHEN grouping(country) = 0 THEN 'country'
+            WHEN grouping(age_group) = 0 THEN 'age' ELSE 'total' END AS level,
+       country, age_group, count(*) AS joined_rows, count(DISTINCT ind) AS posts, count(DISTINCT poster_name) AS posters
+FROM j2 GROUP BY CUBE (country, age_group)
+"""
+)
+
+POSTER_RETENTION_BY_MONTH_SQL = _with(
+    """
+, active AS (
+    SELECT DISTINCT poster_name, CAST(date_trunc('month', "timestamp") AS DATE) AS month
+    FROM j1 WHERE poster_name IS NOT NULL AND "timestamp" IS NOT NULL
+), cohorts AS (SELECT poster_name, min(month) AS cohort_month FROM active GROUP BY poster_name)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS active_posters,
+       (SELECT count(*) FROM cohorts AS c WHERE c.cohort_month = cohorts.cohort_month) AS cohort_size
+FROM active JOIN cohorts USING (poster_name)
+GROUP BY cohort_month, month
+"""
+)
+
+TRENDING_TAGS_BY_MONTH_SQL = _with(
+    """
+, tagged AS (
+    SELECT ind, CAST(date_trunc('month', "timestamp") AS DATE) AS month, lower(trim(unnest(string_split(tag_list, ',')))) AS tag
+    FROM j1 WHERE "timestamp" IS NOT NULL
+), counts AS (SELECT month, tag, count(DISTINCT ind) AS posts FROM tagged WHERE tag <> '' GROUP BY month, tag),
+growth AS (
+    SELECT c.month, c.tag, c.posts, c.posts - coalesce(p.posts, 0) AS growth
+    FROM counts AS c LEFT JOIN counts AS p ON p.tag = c.tag AND p.month = c.month - INTERVAL 1 MONTH
+), ranked AS (
+    SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY growth DESC, posts DESC, tag) AS INTEGER) AS rank,
+           tag, posts, growth
+    FROM growth WHERE growth > 0
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+)
+
+STREAM_WINDOW_CATEGORY_COUNTS_SQL = _stream(
+    """
+SELECT CAST(date_trunc('hour', arrival_time AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start,
+       CAST(date_trunc('hour', arrival_time AT TIME ZONE 'UTC') AS TIMESTAMP) + INTERVAL 1 HOUR AS window_end,
+       category, count(category) AS category_count
+FROM spin JOIN rec USING (shard_id, sequence_number) WHERE stream = 'posts-feed' GROUP BY ALL
+"""
+)
+
+POSTER_FOLLOWER_HISTORY_SQL = (
+    _STREAM_DECODED
+    + """
+counted AS (
+    SELECT NULLIF(poster_name, 'User Info Error') AS poster_name, """
+    + _SCALED
+    + """ AS follower_count, data, p.sequence_number, p.shard_id, arrival_time
+    FROM pin_posts AS p JOIN stream_records AS r
+      ON r.stream = 'posts-feed' AND r.shard_id = p.shard_id AND r.sequence_number = p.sequence_number
+), firsts AS (
+    SELECT * FROM counted WHERE poster_name IS NOT NULL AND follower_count IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY data ORDER BY sequence_number, shard_id) = 1
+), history AS (
+    SELECT poster_name, sequence_number, shard_id, CAST(arrival_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS arrival_time,
+           follower_count,
+           lag(follower_count) OVER (PARTITION BY poster_name ORDER BY sequence_number, shard_id) AS previous_count
+    FROM firsts
+)
+SELECT *, follower_count - previous_count AS change FROM history
+WHERE previous_count IS NULL OR previous_count <> follower_count
+"""
+)
+
+
+def _undelivered(entity: str, table: str, key: str, columns: str) -> str:
+    """Keys of one entity that a channel misses, adds or alters, comparing whole rows."""
+
+    def channel(name: str, decoded: str) -> str:
+        return f"""
+SELECT '{entity}' AS entity, '{name}' AS channel, k AS record_key,
+       CASE WHEN NOT bool_or(delivered) THEN 'missing' WHEN NOT bool_or(known) THEN 'unknown' ELSE 'altered' END AS status
+FROM (
+    SELECT "{key}" AS k, {columns}, bool_or(known) AS known, bool_or(delivered) AS delivered
+    FROM (
+        SELECT {columns}, true AS known, false AS delivered FROM {table}
+        UNION ALL
+        SELECT *, false, true FROM ({decoded.strip().rstrip(",")} SELECT {columns} FROM {table})
+    )
+    WHERE "{key}" IS NOT NULL
+    GROUP BY {columns}
+)
+GROUP BY k HAVING NOT bool_or(known AND delivered)"""
+
+    return channel("stream", _STREAM_DECODED) + "\nUNION ALL" + channel("topic", _TOPIC_DECODED)
+
+
+DELIVERY_RECONCILIATION_SQL = "\nUNION ALL".join(
+    [
+        _undelivered("pin", "pin_posts", "index", f'"index", {", ".join(_PIN_TEXT_FIELDS)}, downloaded, save_location, category'),
+        _undelivered("geo", "geo_points", "ind", 'ind, "timestamp", latitude, longitude, country'),
+        _undelivered("user", "user_profiles", "ind", "ind, first_name, last_name, age, date_joined"),
+    ]
+)
+
+INCREMENTAL_TOPIC_LOAD_SQL = """
+WITH lines AS (
+    SELECT *, CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object FROM topic_messages
+)
+SELECT topic, topic_partition, file_name, count(*) AS line_count, count(*) FILTER (WHERE is_object) AS loaded,
+       count(*) FILTER (WHERE NOT is_object) AS quarantined, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset
+FROM lines GROUP BY topic, topic_partition, file_name
+"""

@@ -15,12 +15,16 @@ from feedlens.functions import scalars as S
 from feedlens.operators import joins as J
 from feedlens.operators.cleaning import clean_geo, clean_user, distinct_rows
 from feedlens.plans import analytics as A
+from feedlens.plans import delivery as Dl
+from feedlens.plans import growth as Gr
+from feedlens.plans import incremental as Inc
 from feedlens.plans import jobs as Jb
 from feedlens.plans import learned as Ln
 from feedlens.plans import quality as Qy
 from feedlens.plans import stream_reports as Sr
 from feedlens.sources import payloads as P
 from feedlens.sources import records as Rc
+from feedlens.sources import versions as V
 from feedlens.sources.schemas import topic_name
 from feedlens.sources.tables import STREAM_TABLE, FeedTables
 from feedlens.sources.workspace import new_run_dir
@@ -501,6 +505,67 @@ def stream_land_to_topics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_publish_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned record of the three feeds as a JSON object for other consumers."""
+    run = new_run_dir(spark, "stream_publish_cleaned")
+    entities = ("pin", "geo", "user")
+    records = _records(spark, root)
+    Fd.await_all([St.start_publish_cleaned(records, e, f"{run}/sink/{e}", f"{run}/checkpoint/{e}") for e in entities])
+    rows = Rc.union_all([spark.read.parquet(f"{run}/sink/{e}") for e in entities])
+    return rows.where(F.col("kind") == "published").drop("kind")
+
+
+def stream_window_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per category and arrival hour from the posts feed."""
+    run = new_run_dir(spark, "stream_window_category_counts")
+    Fd.await_all([St.start_category_hours(_records(spark, root), f"{run}/log", f"{run}/checkpoint")])
+    return St.category_hours_table(spark, f"{run}/log")
+
+
+# Audience and delivery ---------------------------------------------------------------------
+
+
+def audience_sql_report(spark: SparkSession, root: str) -> DataFrame:
+    """Joined rows, posts and posters by country and age group, with subtotals."""
+    t = FeedTables(spark, root)
+    return Gr.audience_report(spark, t.pin, t.geo, t.user)
+
+
+def poster_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How many posters of each starting month post again in each later month."""
+    t = FeedTables(spark, root)
+    return Gr.poster_retention_by_month(t.pin, t.geo)
+
+
+def trending_tags_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tags of each month that gained the most posts over the month before."""
+    t = FeedTables(spark, root)
+    return Gr.trending_tags_by_month(t.pin, t.geo)
+
+
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Source records that a delivery path lost or altered, and delivered keys the source lacks."""
+    t = FeedTables(spark, root)
+    return Dl.reconcile(_sources(t), t.stream_records, t.topic_messages)
+
+
+def poster_follower_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a poster's follower count in the posts feed."""
+    return Dl.follower_history(FeedTables(spark, root).stream_records)
+
+
+def unified_post_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current record of every post from both delivery paths, with its place and user."""
+    t = FeedTables(spark, root)
+    out = new_run_dir(spark, "unified_post_table")
+    return spark.read.parquet(V.write_run(Dl.unified_posts(t.stream_records, t.topic_messages), out))
+
+
+def incremental_topic_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every topic file not loaded before; the ledger of loaded files."""
+    return Inc.load_new_files(spark, FeedTables(spark, root).topic_messages, new_run_dir(spark, "incremental_topic_load"))
+
+
 # Learned answers ---------------------------------------------------------------------------
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import TimestampType
 
 from feedlens.functions import scalars as S
 from feedlens.sources.schemas import CLEAN_PIN_COLUMNS, STREAM_NAMES, topic_name
@@ -297,3 +298,75 @@ def start_land_to_topics(
         queries.append(q)
     return queries
 
+
+# Cleaned records for other consumers ------------------------------------------------------
+
+
+def start_publish_cleaned(
+    records: DataFrame, entity: str, sink: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append one entity's cleaned records as JSON objects, with times as UTC text.
+
+    ``kind=published`` holds the objects and ``kind=rejected`` the positions of
+    payloads that are not JSON objects. The sink's commit log makes each record
+    appear once, restarts included.
+    """
+    position = ("stream", "shard_id", "sequence_number")
+    flagged = records.withColumn("is_object", S.is_json_object(S.payload_text("data")))
+    cleaned = cleaned_feed(flagged, entity, keep=(*position, "is_object"))
+    fields, event_time = [], F.lit(None).cast("string")
+    for f in cleaned.schema:
+        if f.name in (*position, "is_object"):
+            continue
+        if isinstance(f.dataType, TimestampType):
+            event_time = S.format_wire_timestamp(f.name)
+            fields.append(event_time.alias(f.name))
+        else:
+            fields.append(F.col(f.name))
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    rows = cleaned.select(
+        *position,
+        event_time.alias("event_time"),
+        F.when(F.col("is_object"), value).alias("value"),
+        F.when(F.col("is_object"), "published").otherwise("rejected").alias("kind"),
+    )
+    return _start(rows, checkpoint, available_now).format("parquet").partitionBy("kind").start(sink)
+
+
+# Hourly category counts --------------------------------------------------------------------
+
+
+def category_hours_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+    """Posts per (arrival hour, category), kept as partial counts per batch."""
+    keys = ["window_start", "window_end", "category"]
+    return L.KeyedLog(
+        root,
+        "window_start timestamp, window_end timestamp, category string, category_count long",
+        lambda df: L.summed_per_key(df, keys, {"category_count": "category_count"}),
+        compact_every,
+    )
+
+
+def start_category_hours(
+    records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+) -> StreamingQuery:
+    """Count posts per category and arrival hour, updating the stored counts after every micro-batch.
+
+    Counts add up, so the stream keeps no state for any hour, open or closed,
+    and a record that arrives long after its hour still joins that hour's count.
+    """
+    posts = cleaned_feed(records, "pin", keep=("arrival_time",))
+
+    def partial(batch: DataFrame) -> DataFrame:
+        hours = batch.groupBy(F.window("arrival_time", "1 hour").alias("w"), "category")
+        return hours.agg(F.count("category").alias("category_count")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "category", "category_count"
+        )
+
+    log = category_hours_log(log_path, compact_every)
+    return _start(posts, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
+
+
+def category_hours_table(spark: SparkSession, log_path: str) -> DataFrame:
+    """The current counts per (hour, category)."""
+    return category_hours_log(log_path).read(spark)
