@@ -6,6 +6,9 @@ in a bucket, where their exact cosine is checked in double precision. With the
 default parameters a pair at cosine 0.98 (distance 0.2) meets in at least one of
 the tables with probability 0.996, and closer pairs more often; unrelated
 vectors share a bucket about twice in a million tries.
+
+Identical vectors of a label are one node with a number of copies, so a vector
+that a third of all rows repeat is hashed and compared once.
 """
 
 from __future__ import annotations
@@ -73,8 +76,9 @@ def _buckets(tables: int, projections: int, step: float):
                         batch.column(1).take(pa.array(at)),
                         pa.array(list(x), pa.list_(pa.float64())),
                         pa.array(list(codes), pa.list_(pa.int64())),
+                        batch.column(3).take(pa.array(at)),
                     ],
-                    names=["vec_id", "label", "unit", "codes"],
+                    names=["vec_id", "label", "unit", "codes", "copies"],
                 )
 
     return run
@@ -83,11 +87,12 @@ def _buckets(tables: int, projections: int, step: float):
 def _links_in_block(left: pd.DataFrame, right: pd.DataFrame | None, min_cosine: float) -> list[np.ndarray]:
     """New links of each vector, and a link from each linked vector to its local root.
 
-    A pair counts only in the first table where it meets, so that links found
-    in several tables are counted once.
+    A link counts once for each copy at its other end. A pair counts only in the
+    first table where it meets, so that links found in several tables are
+    counted once.
     """
     both = left if right is None else pd.concat([left, right])
-    ids = both["vec_id"].to_numpy()
+    ids, copies = both["vec_id"].to_numpy(), both["copies"].to_numpy()
     a, codes_a = np.stack(left["unit"]), np.stack(left["codes"])
     b, codes_b = (a, codes_a) if right is None else (np.stack(right["unit"]), np.stack(right["codes"]))
     near = a @ b.T >= min_cosine
@@ -99,10 +104,12 @@ def _links_in_block(left: pd.DataFrame, right: pd.DataFrame | None, min_cosine:
     fresh = np.ones(len(i), bool)
     for table in range(int(left["table"].iat[0])):
         fresh &= codes_a[i, table] != codes_b[j, table]
-    n_links = np.bincount(i[fresh], minlength=len(ids))
     if right is not None:
         j = j + len(a)
-        n_links += np.bincount(j[fresh], minlength=len(ids))
+    n_links = np.zeros(len(ids), np.int64)
+    np.add.at(n_links, i[fresh], copies[j[fresh]])
+    if right is not None:
+        np.add.at(n_links, j[fresh], copies[i[fresh]])
     root = np.arange(len(ids))
     while True:
         lower = root.copy()
@@ -161,10 +168,14 @@ def similar_vectors(
         F.col(label_col).cast("string").alias("label"),
         F.col(vector_col).cast("array<double>").alias("unit"),
     )
+    given = rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND unit IS NOT NULL")
+    nodes = stored(
+        given.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), JOB
+    )
     hashed = stored(
-        rows.where("vec_id IS NOT NULL AND label IS NOT NULL AND unit IS NOT NULL").mapInArrow(
+        nodes.select("vec_id", "label", "unit", "copies").mapInArrow(
             _buckets(tables, projections, step),
-            "vec_id long, label string, unit array<double>, codes array<long>",
+            "vec_id long, label string, unit array<double>, codes array<long>, copies long",
         ),
         JOB,
     )
@@ -188,11 +199,28 @@ def similar_vectors(
     )
     reached = connected_components(links.select("vec_id", "root"))
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    linked = stored(counts.join(reached.withColumnRenamed("node", "vec_id"), "vec_id"), JOB)
+    linked = counts.join(reached.withColumnRenamed("node", "vec_id"), "vec_id")
+    groups = (
+        hashed.select("vec_id", "copies")
+        .join(linked, "vec_id", "left")
+        .where("copies > 1 OR component_id IS NOT NULL")
+        .select(
+            F.col("vec_id").alias("node"),
+            (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
+        )
+    )
+    # Two hashes in a row make 128 bits, enough to stand for the vector itself.
+    same = [F.xxhash64("label", "unit").alias("h1"), F.xxhash64(F.lit(1), "label", "unit").alias("h2")]
+    grouped = stored(
+        nodes.select(F.col("vec_id").alias("node"), *same).join(groups, "node").select("h1", "h2", "n_links", "component_id"),
+        JOB,
+    )
     component = F.coalesce("component_id", "vec_id")
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("unit").isNotNull()
     return (
-        rows.select("vec_id")
-        .join(linked, "vec_id", "left")
+        rows.select("vec_id", *(F.when(usable, h).alias(f"h{k}") for k, h in enumerate(same, 1)))
+        .join(grouped, ["h1", "h2"], "left")
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
