@@ -9,7 +9,8 @@ on the 64-bit anchor together with 48 bits of the window's hash.
 
 A passage that a third of all documents share does not load one task: each map
 task sends a window once, however often it has seen it, and settles those
-repeats itself.
+repeats itself. A short phrase that anchors many different windows does not
+either: windows with such a common anchor are dealt by their own hash.
 """
 
 from __future__ import annotations
@@ -21,13 +22,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.tables import sampled, stored
+
 WINDOW = 35
 CHUNK_BYTES = 4 << 20
+#: Bytes of text whose windows are counted together, in one task's memory.
+PART_BYTES = 128 << 20
+#: Documents looked at to find common anchors, and the fewest windows that make one common.
+SAMPLE_DOCS = 20_000
+MIN_COMMON = 100
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 TOKEN_BASE = 0xC2B2AE3D27D4EB4F
 U64 = np.uint64
 
+JOB = "substring-dedup"
 RUNS = "part int, docs binary, starts binary, lengths binary, anchors binary, hashes binary"
 SPANS = "doc_key long, first int, past int"
 
@@ -137,7 +146,7 @@ def _unpack48(data: bytes) -> np.ndarray:
 HIGH48 = U64(0xFFFFFFFFFFFF0000)
 
 
-def _runs_of(keys: np.ndarray, texts: list[bytes], hasher: _Hasher, parts: int) -> list[dict]:
+def _runs_of(keys: np.ndarray, texts: list[bytes], hasher: _Hasher, parts: int, common: np.ndarray) -> list[dict]:
     """Packed rows of one chunk: a run table for each partition, and settled repeats."""
     owner, start, anchors, hashes = hasher.windows(texts)
     if not len(owner):
@@ -163,8 +172,9 @@ def _runs_of(keys: np.ndarray, texts: list[bytes], hasher: _Hasher, parts: int)
             }
         )
     at = np.flatnonzero(leading)
-    begins, lengths = _stretches(follows(at), np.diff(anchors[at]) != 0)
-    part = (_mix(anchors[at[begins]]) % U64(parts)).astype(np.int32)
+    dealt_by = np.where(np.isin(anchors[at], common), hashes[at], anchors[at])
+    begins, lengths = _stretches(follows(at), np.diff(anchors[at]) != 0, np.diff(dealt_by) != 0)
+    part = (_mix(dealt_by[begins]) % U64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     part, begins, lengths = part[order], begins[order], lengths[order]
     moved = np.repeat(begins - (np.cumsum(lengths) - lengths), lengths) + np.arange(len(at))
@@ -204,12 +214,30 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
             begin = end
 
 
-def _window_runs(window: int, parts: int):
+def _anchor_counts(window: int):
+    """Count the different windows of each anchor, chunk by chunk."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = _Hasher(window)
+        for batch in batches:
+            for _, texts in _chunks(batch):
+                _, _, anchors, hashes = hasher.windows(texts)
+                if len(anchors):
+                    _, leading = _repeats(anchors, hashes & HIGH48)
+                    values, counts = np.unique(anchors[leading], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values.view(np.int64)), pa.array(counts, pa.int64())], names=["anchor", "n"]
+                    )
+
+    return run
+
+
+def _window_runs(window: int, parts: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = _Hasher(window)
         for batch in batches:
             for keys, texts in _chunks(batch):
-                if rows := _runs_of(keys, texts, hasher, parts):
+                if rows := _runs_of(keys, texts, hasher, parts, common):
                     yield pa.RecordBatch.from_pylist(rows, RUNS_ARROW)
 
     return run
@@ -244,15 +272,30 @@ def _repeated_spans(window: int):
     return run
 
 
+def common_anchors(texts: DataFrame, window: int, parts: int, min_windows: int = MIN_COMMON) -> np.ndarray:
+    """Anchors with more than a quarter of a partition's share of the windows in ``texts``.
+
+    There can be no more than four for each partition. They only steer where
+    windows are counted, so a sample of the texts will do.
+    """
+    counts = texts.mapInArrow(_anchor_counts(window), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = stored(counts, JOB)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") > max(total / (4 * parts), min_windows)).select("anchor").collect()
+    return np.array([r["anchor"] for r in found], np.int64).view(U64)
+
+
 def repeated_spans(docs: DataFrame, key: Column, text: Column, window: int = WINDOW) -> DataFrame:
     """Token spans covered by windows that occur more than once: (doc_key, first, past).
 
     ``key`` is a long that names a document's row. Spans of one document may
     touch or overlap; ``past`` is exclusive.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(key.alias("doc_key"), text.alias("text")).where("text IS NOT NULL")
-    runs = texts.mapInArrow(_window_runs(window, parts), RUNS)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // PART_BYTES)
+    common = common_anchors(sampled(texts, "doc_key", SAMPLE_DOCS), window, parts)
+    runs = texts.mapInArrow(_window_runs(window, parts, common), RUNS)
     return runs.groupBy("part").applyInArrow(_repeated_spans(window), SPANS)
 
 
