@@ -36,14 +36,18 @@ SPAN = "struct<start: int, rank: int, past: int>"
 MASK = "[secret]"
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text", max_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Training strings (value, is_random) from a sample of about ``max_docs`` texts.
-
-    Values that follow a
-    secret's name are random strings; words of letters are ordinary.
+def labelled_strings(
+    docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", max_docs: int = SAMPLE_DOCS
+) -> DataFrame:
+    """Training strings (value, is_random) from a sample of about ``max_docs`` documents.
+
+    Documents are picked by id, so a text with very many copies cannot swell the
+    sample. Values that follow a secret's name are random strings; words of
+    letters are ordinary.
     """
     text = F.col("text")
-    sample = sampled(docs.select(F.col(text_col).alias("text")), "text", max_docs).where("text IS NOT NULL")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    sample = sampled(texts, "doc_id", max_docs).where("text IS NOT NULL")
     _, named, group, least = PATTERNS[0]
     values = F.filter(F.regexp_extract_all(text, F.lit(named), F.lit(group)), lambda v: F.length(v) >= least)
     words = F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))
@@ -172,7 +176,9 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["rank"] == KINDS.index(kind))).cast("long")
 
 
-def mask_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, text_col: str = "text", length_col: str = "n_chars", id_col: str = "doc_id"
+) -> DataFrame:
     """Replace every secret by a mark; documents without secrets stay as they are.
 
     The models are trained on the documents themselves. Overlapping secrets
@@ -190,7 +196,7 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n_c
         return F.struct(F.greatest(state["at"], s["past"]).alias("at"), parts.alias("parts"))
 
     cut = F.aggregate(spans, start, step)
-    scanned = scan(docs, train(labelled_strings(docs, text_col)), text_col)
+    scanned = scan(docs, train(labelled_strings(docs, text_col, id_col)), text_col)
     cleaned = scanned.withColumn("cut", F.when(F.size(spans) > 0, cut)).withColumn(
         "clean",
         F.when(F.col("cut").isNull(), F.col("row")[text_col]).otherwise(
