@@ -42,15 +42,15 @@ INLINE = frozenset(
 UNREAD = frozenset("script style template noscript svg math iframe object canvas audio video".split())
 RAW_TEXT = frozenset("script style textarea title iframe noscript template svg".split())
 #: Elements that are never part of an article.
-FURNITURE = frozenset("head nav footer aside form button select textarea dialog menu".split()) | UNREAD
-#: Class and id words that mark other parts of a page.
+FURNITURE = frozenset("head header nav footer aside button select textarea dialog menu".split()) | UNREAD
+#: Class and id words that mark other parts of a page, unless the element holds the article.
 FURNITURE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted promotion related reply replies respond share sharing sidebar signup skip social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
-FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu menubar".split())
+FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar".split())
 HEADER_NAMES = frozenset(("header", "masthead"))
 ARTICLE = frozenset(("article", "main"))
 #: Opening one of these ends an open paragraph.
@@ -67,7 +67,7 @@ SCOPES = frozenset("ul ol dl table select body article main section div nav asid
 class _Element:
     """An open element: its path, and whether its text can belong to an article."""
 
-    __slots__ = ("article", "furniture", "link", "name", "parent", "path")
+    __slots__ = ("article", "free", "furniture", "landmarks", "link", "marked", "name", "parent", "path")
 
     def __init__(self, name: str, attributes: str, parent: _Element | None) -> None:
         self.name, self.parent = name, parent
@@ -76,10 +76,11 @@ class _Element:
         self.article = name in ARTICLE or bool(parent and parent.article)
         self.link = name == "a" or bool(parent and parent.link)
         hidden = "hidden" in given or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
-        header = (name == "header" or bool(names & HEADER_NAMES)) and not self.article
-        own = name in FURNITURE or header or hidden or given.get("role") in FURNITURE_ROLES
-        marked = bool(names & FURNITURE_NAMES) and name not in ("html", "body", *ARTICLE)
-        self.furniture = own or marked or bool(parent and parent.furniture)
+        own = name in FURNITURE and not (name == "header" and self.article)
+        self.furniture = own or hidden or given.get("role") in FURNITURE_ROLES or bool(parent and parent.furniture)
+        others = FURNITURE_NAMES if self.article else FURNITURE_NAMES | HEADER_NAMES
+        self.marked = name == "form" or given.get("role") == "form" or (bool(names & others) and name not in ("html", "body"))
+        self.free = self.landmarks = 0
         base = parent.path if parent else ""
         self.path = base if name in INLINE else f"{base}/{name}.{given.get('class', '')}"
 
@@ -93,10 +94,18 @@ class _Element:
 class _Block:
     """Text between two block boundaries."""
 
-    __slots__ = ("element", "linked", "parts")
+    __slots__ = ("element", "parts")
 
     def __init__(self, element: _Element) -> None:
-        self.element, self.parts, self.linked = element, [], 0
+        self.element, self.parts = element, []
+
+    @property
+    def text(self) -> str:
+        return " ".join("".join(part for at, part in self.parts if not at.furniture).split())
+
+    @property
+    def linked(self) -> int:
+        return sum(len(part.strip()) for at, part in self.parts if at.link and not at.furniture)
 
 
 def _closed(at: _Element, names: tuple[str, ...], scopes: frozenset[str]) -> _Element:
@@ -118,9 +127,44 @@ def _opened(at: _Element, name: str) -> _Element:
     return at
 
 
+def _leave_out_marked(elements: list[_Element]) -> None:
+    """Make furniture of the elements marked by a name or as a form, but for those around the article.
+
+    ``elements`` are in page order, with their own unlinked text in ``free``. A mark does not
+    count on an element around the page's largest article or main element, if that has more text than
+    stands outside of all marks; nor on one with most of the page's text, unless it has no
+    article, main element or headed text and another part of the page has.
+    """
+    root = elements[0]
+    for e in reversed(elements[1:]):
+        if e.free and not e.marked and e.name in ARTICLE:
+            e.landmarks += 1
+        if e.name == "h1" and e.parent.free > 0:
+            e.parent.landmarks += 1
+        e.parent.free += e.free
+        e.parent.landmarks += e.landmarks
+    inside = {id(root): False}
+    unmarked = root.free
+    for e in elements[1:]:
+        marked = e.marked and e.name not in ARTICLE
+        unmarked -= e.free if marked and not inside[id(e.parent)] else 0
+        inside[id(e)] = marked or inside[id(e.parent)]
+    around = set()
+    for name in ARTICLE:
+        chief = max((e for e in elements if e.name == name and not e.marked), key=lambda e: e.free, default=None)
+        while chief and chief.free >= unmarked and chief.parent:
+            around.add(id(chief.parent))
+            chief = chief.parent
+    for e in elements[1:]:
+        most = 2 * e.free > root.free and (e.landmarks > 0 or not root.landmarks)
+        marked = e.marked and e.name not in ARTICLE and not most and id(e) not in around
+        e.furniture = e.furniture or marked or e.parent.furniture
+
+
 def blocks(html: str) -> list[_Block]:
-    """The page's text blocks outside of marked furniture, in page order."""
+    """The page's text blocks outside of furniture, in page order."""
     root = at = _Element("", "", None)
+    elements = [root]
     found: list[_Block] = []
     current: _Block | None = None
     begin = 0
@@ -132,8 +176,8 @@ def blocks(html: str) -> list[_Block]:
                 current = _Block(at.block())
                 found.append(current)
             part = unescape(html[begin:upto])
-            current.parts.append(part)
-            current.linked += len(part.strip()) * at.link
+            current.parts.append((at, part))
+            at.free += 0 if at.link else len(part.strip())
 
     while match := MARKUP.search(html, begin):
         text(match.start())
@@ -154,10 +198,12 @@ def blocks(html: str) -> list[_Block]:
         at = _opened(at, name)
         attributes = match[3] or match[6] or ""
         at = _Element(name, attributes, at)
+        elements.append(at)
         if name in RAW_TEXT:
             end = re.compile(f"</{name}\\b", re.IGNORECASE).search(html, begin)
             begin = end.start() if end else len(html)
     text(len(html))
+    _leave_out_marked(elements)
     return found
 
 
@@ -188,7 +234,7 @@ def _ancestors(element: _Element) -> list[_Element]:
 
 def main_text(html: str | None, min_share: float = MIN_SHARE) -> str:
     """The article of a page: its blocks in page order, joined by single spaces."""
-    texts = [(b, t) for b in blocks(html or "") if (t := " ".join("".join(b.parts).split()))]
+    texts = [(b, t) for b in blocks(html or "") if (t := b.text)]
     if not texts:
         return ""
     free = np.array([max(0, len(t) - b.linked) for b, t in texts], float)
