@@ -5,7 +5,7 @@ path gets the mean length and punctuation of the unlinked text on it; both
 are smoothed over neighbouring blocks and fused into one score. Paths that reach a
 share of the page's best score are content, and the smallest element that holds
 their blocks is the article: all of its blocks belong to the text, but those
-marked as something else and those that consist of links.
+marked as something else and those that consist of links without being a heading or list item.
 """
 
 from __future__ import annotations
@@ -53,6 +53,9 @@ FURNITURE_NAMES = frozenset(
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar".split())
 HEADER_NAMES = frozenset(("header", "masthead"))
 ARTICLE = frozenset(("article", "main"))
+#: Elements that belong to an article even if all of their text is linked.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ITEMS = frozenset("li dt dd".split())
 #: Opening one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
@@ -252,9 +255,19 @@ def main_text(html: str | None, min_share: float = MIN_SHARE) -> str:
     article = next((e for e in reversed(shared) if e.name in ARTICLE), None)
     if not article:
         article = next((e for e in reversed(shared) if e.name in SCOPES), shared[0])
-    return " ".join(
-        t for (b, t), p in zip(texts, paths, strict=True) if scores[p] > 0 and article in _ancestors(b.element)
-    )
+    content = [k for k, p in enumerate(paths) if scores[p] >= min_share * best]
+    whole_page = article.name in ("", "html", "body")
+
+    def belongs(k: int, element: _Element) -> bool:
+        chain = _ancestors(element)
+        if article not in chain:
+            return False
+        names = {e.name for e in chain[chain.index(article) :]}
+        # Around the text of a page without an element for its article, linked lists are menus.
+        listed = bool(names & ITEMS) and (not whole_page or content[0] < k < content[-1])
+        return scores[paths[k]] > 0 or bool(names & HEADINGS) or listed
+
+    return " ".join(t for k, (b, t) in enumerate(texts) if belongs(k, b.element))
 
 
 def extract_main_text(
