@@ -3,13 +3,14 @@
 A document belongs to every domain to some degree: a classifier trained on
 labelled documents gives its posteriors. The rates solve a least-squares problem:
 the expected tokens of each domain, summed over all documents, should match the
-targets, with no negative rate. It is solved by projected gradient steps with
-momentum. A step needs only one sum for each domain from the data, and a document's rate follows from
-its posteriors and the sums of earlier steps, so no state travels between steps.
+targets, with no negative rate and, among equals, rates near 1. With one multiplier
+for each domain a document's rate follows from its posteriors alone, so the
+multipliers are found by Newton steps that need only a few sums from the data each.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,13 @@ MAX_LABELLED = 20_000
 MAX_VOCABULARY = 1 << 16
 MIN_DOCS = 5
 REGULARISATION = 0.01
-MAX_STEPS = 60
+#: Largest difference between a domain's share and its target.
 TOLERANCE = 1e-3
+#: Weight of the rates' distance from 1 against the squared differences from the targets.
+CLOSENESS = 1e-5
+MAX_STEPS = 100
+#: Lengths at which a Newton step is tried; one pass over the data measures all of them.
+LENGTHS = 0.25 ** np.arange(12)
 JOB = "mixing"
 
 
@@ -84,54 +90,74 @@ def posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     )
 
 
-def _rates(posterior: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Rates after the given steps, and the extrapolated point where the next gradient is taken."""
-    rate = point = np.ones(len(posterior))
-    for k, step in enumerate(steps):
-        before, rate = rate, np.maximum(0, point - posterior @ step)
-        point = rate + k / (k + 3) * (rate - before)
-    return rate, point
+def _rates(posterior: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """Rates of the documents; one column for each row of multipliers, if there are several."""
+    return np.maximum(0, 1 - posterior @ multipliers.T)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), len(DOMAINS))
 
 
-def _token_sums(members: DataFrame, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Expected tokens of each domain at the current rates and at the extrapolated point."""
+def _token_sums(members: DataFrame, points: np.ndarray) -> np.ndarray:
+    """Sums over all tokens at each point, a row of multipliers.
+
+    They are half the squared rate, the expected tokens of each domain, and the
+    products of posteriors of documents that are drawn at all.
+    """
+    n = len(DOMAINS)
+    width = 1 + n + n * n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, len(DOMAINS)))
+        sums = np.zeros((len(points), width))
         for batch in batches:
             share = _matrix(batch.column(1))
-            tokens = batch.column(0).to_numpy()
-            sums += [(tokens * r) @ share for r in _rates(share, steps)]
-        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in sums.ravel()], names=columns)
+            tokens = batch.column(0).to_numpy()[:, None]
+            rate = _rates(share, points)
+            products = (share[:, :, None] * share[:, None, :]).reshape(-1, n * n)
+            sums[:, 0] += (tokens * rate**2).sum(axis=0) / 2
+            sums[:, 1 : 1 + n] += (tokens * rate).T @ share
+            sums[:, 1 + n :] += (tokens * (rate > 0)).T @ products
+        yield pa.RecordBatch.from_arrays([pa.array(range(sums.size), pa.int32()), pa.array(sums.ravel())], names=["place", "value"])
 
-    columns = [f"s{k}" for k in range(2 * len(DOMAINS))]
-    parts = members.select("tokens", "posterior").mapInArrow(run, ", ".join(f"{c} double" for c in columns))
-    total = parts.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in columns)).first()
-    return tuple(np.array(total, float).reshape(2, -1))
+    parts = members.select("tokens", "posterior").mapInArrow(run, "place int, value double")
+    total = np.zeros(len(points) * width)
+    for row in parts.groupBy("place").agg(F.sum("value").alias("value")).collect():
+        total[row["place"]] = row["value"]
+    return total.reshape(len(points), width)
 
 
-def fit_steps(members: DataFrame, targets: dict[str, float], max_steps: int = MAX_STEPS) -> list[np.ndarray]:
-    """Gradient steps that bring the domains' expected tokens to the targets.
+def fit_multipliers(members: DataFrame, targets: dict[str, float]) -> np.ndarray:
+    """Multipliers whose rates bring the domains' expected tokens to the targets.
 
     The total stays that of the documents drawn once each. Distances between
-    rates are weighted by tokens, so one long document does not steer the step size.
+    rates are weighted by tokens, so one long document does not steer the result. Where no
+    rates reach the targets, those that come closest are proven by a gradient near zero, and
+    a warning gives their shares. Raises RuntimeError if neither is reached.
     """
-    current, _ = _token_sums(members, [])
-    total = current.sum()
+    n = len(DOMAINS)
+    points = np.zeros((1, n))
+    sums = _token_sums(members, points)
+    total = sums[0, 1 : 1 + n].sum()
     if not total:
-        return []
+        return points[0]
     wanted = np.array([targets[d] for d in DOMAINS]) / sum(targets.values())
-    steps: list[np.ndarray] = []
-    for _ in range(max_steps):
-        reached, ahead = _token_sums(members, steps)
-        if np.abs(reached / total - wanted).max() <= TOLERANCE:
-            break
-        steps.append(ahead / total - wanted)
-    return steps
+    for _ in range(MAX_STEPS):
+        sums = sums / total
+        cost = sums[:, 0] + points @ wanted + CLOSENESS / 2 * (points**2).sum(axis=1)
+        best = int(np.argmin(cost))
+        at, reached = points[best], sums[best, 1 : 1 + n]
+        if np.abs(reached - wanted).max() <= TOLERANCE:
+            return at
+        gradient = wanted - reached + CLOSENESS * at
+        if np.abs(gradient).max() <= TOLERANCE / 100:
+            shares = ", ".join(f"{d} {s:.3f}" for d, s in zip(DOMAINS, reached, strict=True))
+            warnings.warn(f"No rates reach the target shares of tokens; the closest are {shares}", stacklevel=2)
+            return at
+        curvature = sums[best, 1 + n :].reshape(n, n) + CLOSENESS * np.eye(n)
+        points = np.vstack([at, at - LENGTHS[:, None] * np.linalg.solve(curvature, gradient)])
+        sums = _token_sums(members, points)
+    raise RuntimeError(f"The rates did not settle in {MAX_STEPS} steps")
 
 
 def mixing_rates(
@@ -152,11 +178,11 @@ def mixing_rates(
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     members = stored(posteriors(texts, labels, max_labelled), JOB)
-    steps = fit_steps(members, targets)
+    multipliers = fit_multipliers(members, targets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rate, _ = _rates(_matrix(batch.column(3)), steps)
+            rate = _rates(_matrix(batch.column(3)), multipliers)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], names=[*batch.schema.names, "rate"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema)
