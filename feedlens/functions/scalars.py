@@ -177,14 +177,20 @@ def is_json_object(text: Column | str) -> Column:
 
 
 def json_objects(text: Column | str, schema: DataType | str) -> Column:
-    """The text parsed as the items of a JSON array, which shows anything before or after an object."""
-    items = F.concat(F.lit("["), _col(text), F.lit("]"))
-    return F.from_json(items, schema, {"allowSingleQuotes": "false"})
+    """The text parsed as the only item of a JSON array, and again with an empty object after it.
+
+    Parsing stops where the array ends. If the text is one item, the first array has one
+    and the second has two; a text that ends the array itself gives both the same number.
+    """
+    t = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    items = F.when(alone, F.concat(F.lit("["), t, F.lit(",{}]")))
+    return F.from_json(items, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_one_object(items: Column) -> Column:
-    """Whether :func:`json_objects` found one object and nothing else."""
-    return F.coalesce((F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
+    """Whether :func:`json_objects` found one object, its first item, and nothing else."""
+    return F.coalesce((F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def payload_text(data: Column | str) -> Column:

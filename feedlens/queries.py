@@ -499,7 +499,9 @@ def stream_land_to_topics(spark: SparkSession, root: str) -> DataFrame:
     Fd.await_all(St.start_land_to_topics(streams, f"{run}/landing", f"{run}/checkpoint"))
     return Rc.union_all(
         [
-            Rc.read_topic(spark, f"{run}/landing", topic_name(e)).select("topic", "topic_partition", "value")
+            Rc.read_topic(spark, f"{run}/landing", topic_name(e), line_end=Rc.RECORD_END).select(
+                "topic", "topic_partition", "value"
+            )
             for e in ("pin", "geo", "user")
         ]
     )

@@ -128,7 +128,8 @@ def _objects_only(lines: DataFrame, entity: str) -> DataFrame:
     """
     schema = ENTITY_SCHEMAS[entity]
     parsed = F.array(_parsed_items("value", schema))
-    return lines.select(F.inline(F.flatten(F.filter(parsed, S.is_one_object)))).select(*_typed_fields(schema))
+    objects = F.transform(F.filter(parsed, S.is_one_object), lambda items: F.get(items, F.lit(0)))
+    return lines.select(F.inline(objects)).select(*_typed_fields(schema))
 
 
 def flagged_topic_lines(lines: DataFrame, entity: str) -> DataFrame:

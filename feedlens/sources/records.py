@@ -21,6 +21,9 @@ from feedlens.sources.schemas import ENTITY_KEYS, STREAM_NAMES, topic_name
 
 DEFAULT_TOPIC_PARTITIONS = 3
 
+#: End of a landed record whose text may hold line ends of its own: a record separator and a line end.
+RECORD_END = "\x1e\n"
+
 
 def encode_json(df: DataFrame, fields: list[str] | None = None) -> Column:
     """The row's fields as one JSON object, NULL fields written as JSON null."""
@@ -80,14 +83,19 @@ def land_topics(records: DataFrame, root: str, topics: list[str]) -> None:
         )
 
 
-def read_topic(spark: SparkSession, root: str, topic: str, partitions: list[int] | None = None) -> DataFrame:
+def read_topic(
+    spark: SparkSession, root: str, topic: str, partitions: list[int] | None = None, line_end: str = "\n"
+) -> DataFrame:
     """Landed lines of one topic as ``(topic, topic_partition, file_name, value)``.
 
+    ``line_end`` is what ends a record: a line end after batch landing, :data:`RECORD_END`
+    where a stream has landed payloads as they came.
+
     Partition folders are discovered, and a ``partitions`` selection is a
     filter on the partition column that prunes whole folders before any file
     is opened.
     """
-    lines = spark.read.text(topic_dir(root, topic))
+    lines = spark.read.text(topic_dir(root, topic), lineSep=line_end)
     if "partition" not in lines.columns:  # a topic without lines has no partition folders
         lines = lines.withColumn("partition", F.lit(None).cast("int"))
     if partitions is not None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import TimestampType
 
 from feedlens.functions import scalars as S
 from feedlens.sources.schemas import CLEAN_PIN_COLUMNS, STREAM_NAMES, topic_name
-from feedlens.sources.records import partition_for_key
+from feedlens.sources.records import RECORD_END, partition_for_key
 from feedlens.streaming import batch_log as L
 from feedlens.streaming.feeds import cleaned_feed
 
@@ -279,19 +279,20 @@ def start_land_to_topics(
 
     ``spark_records`` maps each entity to its own streaming read of the feed.
     One file-sink query per topic; the partition comes from the record's
-    partition key, so a key's records stay in one partition.
+    partition key, so a key's records stay in one partition. Payloads stay as they
+    are, line ends included: each record ends with :data:`~feedlens.sources.records.RECORD_END`.
     """
     queries = []
     for entity, records in spark_records.items():
         topic = topic_name(entity)
         lines = records.where(F.col("stream") == STREAM_NAMES[entity]).select(
-            # White space between JSON tokens may hold line ends; a record is one line.
-            F.translate(S.payload_text("data"), "\r\n", "  ").alias("value"),
+            S.payload_text("data").alias("value"),
             partition_for_key(F.col("partition_key"), partitions).alias("partition"),
         )
         q = (
             _start(lines, f"{checkpoint_root}/{entity}", available_now)
             .format("text")
+            .option("lineSep", RECORD_END)
             .partitionBy("partition")
             .start(f"{root.rstrip('/')}/topics/{topic}")
         )

@@ -153,6 +153,15 @@ def test_is_json_object(spark):
         "null": False,
         "": False,
         None: False,
+        '{"a": 1}]': False,
+        '{"a": 1}] x': False,
+        '{"a": 1}, {}': False,
+        '{"a": 1}, {}]': False,
+        '{"a": 1}, {}] {}': False,
+        '{"a": 1} {}': False,
+        '{"a": NaN}': False,
+        "{'a': 1}": False,
+        '{"a": [{}, {"b": "]"}]}': True,
     }
     got = dict(one_column(spark, list(cases)).select("v", S.is_json_object("v").alias("ok")).collect())
     assert got == cases

@@ -14,7 +14,7 @@ from feedlens.operators.weighted import unit_weight
 from feedlens.plans import analytics as A
 from feedlens.plans import jobs as Jb
 from feedlens.sources import payloads as P
-from feedlens.sources.records import encode_json, landed_lines
+from feedlens.sources.records import encode_json, landed_lines, read_json
 from feedlens.sources.schemas import ENTITY_SCHEMAS
 from feedlens.sources.tables import FeedTables
 from feedlens.sources import versions as V
@@ -214,3 +214,12 @@ def test_constant_partition_key_and_partition_pruned_reads(spark, scratch, root)
     assert "PartitionFilters: [isnotnull(partition" in plan
     everything = landed_lines(spark, scratch, ["7f3e9a.geo"])
     assert zero.count() < everything.count() == t.geo_raw.count()
+
+
+def test_json_lines_are_read_with_and_without_a_schema(spark, scratch):
+    spark.createDataFrame([('{"ind": 1, "country": "Chile"}',), ('{"ind": 2.5}',)], "value string").write.text(f"{scratch}/lines")
+    declared = read_json(spark, f"{scratch}/lines", "country string, ind long")
+    assert sorted(declared.collect(), key=str) == [("Chile", 1), (None, None)]
+    inferred = read_json(spark, f"{scratch}/lines")
+    assert dict(inferred.dtypes) == {"country": "string", "ind": "double"}
+    assert sorted(r.ind for r in inferred.collect()) == [1.0, 2.5]

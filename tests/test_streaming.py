@@ -21,7 +21,7 @@ from feedlens.plans.analytics import category_counts_by_country
 from feedlens.operators.weighted import unit_weight
 from feedlens.plans.stream_reports import downloaded_share_by_category
 from feedlens.sources.payloads import decode_entity
-from feedlens.sources.records import read_topic
+from feedlens.sources.records import RECORD_END, read_topic
 from feedlens.streaming import batch_log as L
 from feedlens.streaming import feeds as Fd
 from feedlens.streaming import stateful as St
@@ -208,18 +208,20 @@ def test_records_per_hour_counts_late_records(spark, scratch, record_parts):
 
 def test_land_to_topics_lands_each_record_once(spark, scratch, record_parts):
     src = f"{scratch}/src"
+    # Made-up payloads with line ends of their own, one of them broken.
+    lines = record_parts[0].head(2).assign(data=[b'{\r\n"index": 1\n}', b'{"index":\n'])
     split_into(src, record_parts[:2])
     for rnd in range(2):
         if rnd == 1:
-            split_into(src, record_parts[2:], start=2)
+            split_into(src, [*record_parts[2:], lines], start=2)
         streams = {e: one_file_per_batch(spark, src) for e in ("pin", "geo", "user")}
         Fd.await_all(St.start_land_to_topics(streams, f"{scratch}/landing", f"{scratch}/cp"))
     landed = Counter()
     for e in ("pin", "geo", "user"):
-        for r in read_topic(spark, f"{scratch}/landing", f"7f3e9a.{e}").select("topic", "value").collect():
+        for r in read_topic(spark, f"{scratch}/landing", f"7f3e9a.{e}", line_end=RECORD_END).select("topic", "value").collect():
             landed[(r.topic, r.value)] += 1
     topic_of = {"posts-feed": "7f3e9a.pin", "places-feed": "7f3e9a.geo", "users-feed": "7f3e9a.user"}
-    df = pd.read_parquet(RECORDS)
+    df = pd.concat([pd.read_parquet(RECORDS), lines])
     expected = Counter((topic_of[s], bytes(d).decode("utf-8", errors="replace")) for s, d in zip(df.stream, df.data))
     assert landed == expected
 
