@@ -5,8 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 
 #: How a text is split before merging, as the published vocabulary expects.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A pattern that keeps a text in one piece.
+ONE_PIECE = r"[\s\S]+"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_CHARS = 100_000
 ROWS_AT_A_TIME = 1000
+Encodings = Callable[..., tiktoken.Encoding]
 #: A split always ends between a visible character and the blank after it.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)(?= )")
+#: White space as the split pattern sees it, in runs that would exhaust its matcher.
+LONG_BLANKS = re.compile(
+    r"(?<![{0}])[{0}]{{10000,}}+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
+)
 
 
 def default_rank_file() -> str:
@@ -28,11 +35,11 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-@lru_cache(maxsize=2)
-def _encoding(rank_file: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def _encoding(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in rank_file.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("local-ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("local-ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
@@ -44,14 +51,30 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[begin:]
 
 
+def _matches(text: str) -> Iterator[tuple[str, bool]]:
+    """The text in pieces; true marks a piece that is one match of the split pattern.
+
+    A long run of white space is such a match, less its last character if text follows.
+    """
+    begin = 0
+    for run in LONG_BLANKS.finditer(text):
+        yield from ((piece, False) for piece in pieces(text[begin : run.start()]))
+        begin = run.end() - (run.end() < len(text))
+        yield text[run.start() : begin], True
+    yield from ((piece, False) for piece in pieces(text[begin:]))
+
+
 def _run(docs: DataFrame, id_col: str, value_col: str, schema: str, rank_path: str | None, work) -> DataFrame:
-    """Map one column with ``work(encoding, value)``, which gives the values of the new columns."""
+    """Map one column with ``work(encoding, value)``, which gives the values of the new columns.
+
+    ``encoding`` returns the encoding for a split pattern, the vocabulary's own by default.
+    """
     with open(rank_path or default_rank_file(), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encoding = partial(_encoding, ranks.value)
         for batch in batches:
             for begin in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(begin, ROWS_AT_A_TIME)
@@ -63,18 +86,21 @@ def _run(docs: DataFrame, id_col: str, value_col: str, schema: str, rank_path: s
     return rows.mapInArrow(run, f"doc_id {id_type}, {schema}")
 
 
-def _encode(encoding: tiktoken.Encoding, text: str | None) -> tuple[int, bytes]:
-    parts = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces(text or "")]
+def _encode(encoding: Encodings, text: str | None) -> tuple[int, bytes]:
+    parts = [
+        (encoding(ONE_PIECE) if whole else encoding()).encode_to_numpy(piece, disallowed_special=())
+        for piece, whole in _matches(text or "")
+    ]
     ids = np.concatenate(parts).astype("<u4")
     return len(ids), ids.tobytes()
 
 
-def _decode(encoding: tiktoken.Encoding, ids: bytes | None) -> tuple[int, bytes]:
-    data = encoding.decode_bytes(np.frombuffer(ids or b"", "<u4").tolist())
+def _decode(encoding: Encodings, ids: bytes | None) -> tuple[int, bytes]:
+    data = encoding().decode_bytes(np.frombuffer(ids or b"", "<u4").tolist())
     return len(data), data
 
 
-def _both(encoding: tiktoken.Encoding, text: str | None) -> tuple[int, bytes, bytes]:
+def _both(encoding: Encodings, text: str | None) -> tuple[int, bytes, bytes]:
     n_tokens, ids = _encode(encoding, text)
     return n_tokens, ids, _decode(encoding, ids)[1]
 

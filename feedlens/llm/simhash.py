@@ -54,17 +54,19 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """Rows (doc_id, bits): each document's fingerprint as a signed long."""
+    """Rows (doc_id, text_hash, bits): each document's fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [fingerprint(t, shingle) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            bits = [fingerprint(t, shingle) for t in batch.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(bits, np.uint64).view(np.int64))], names=["doc_id", "bits"]
+                [*batch.columns[:2], pa.array(np.array(bits, np.uint64).view(np.int64))],
+                names=["doc_id", "text_hash", "bits"],
             )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, bits long")
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, bits long")
 
 
 def covering_masks(free: int, radius: int) -> list[int]:
@@ -151,6 +153,28 @@ def fingerprint_links(nodes: DataFrame, radius: int = MAX_DISTANCE, bucket_nodes
     return found
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
+    """Rows (doc_id, text_hash, bits, group, component_id); ``group`` is a fingerprint of the document's group.
+
+    Nodes are fingerprints, not ids, so that texts that share an id don't link their groups.
+    """
+    prints = stored(fingerprints(docs, id_col, text_col, shingle), JOB)
+    nodes = stored(
+        prints.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("first")),
+        JOB,
+    )
+    reached = connected_components(fingerprint_links(nodes.selectExpr("bits AS node", "bits"), radius))
+    members = stored(
+        nodes.join(reached.withColumnRenamed("node", "bits"), "bits", "left").select(
+            "bits", "first", F.coalesce("component_id", "bits").alias("group")
+        ),
+        JOB,
+    )
+    smallest = members.groupBy("group").agg(F.min("first").alias("component_id"))
+    groups = stored(members.join(smallest, "group").select("bits", "group", "component_id"), JOB)
+    return prints.join(groups, "bits", "left")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -166,17 +190,7 @@ def near_duplicates(
     fingerprint zero and are linked like any other. Rows without an id get a
     fingerprint but no component, and link nothing. Other columns are ignored.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, shingle), JOB)
-    nodes = stored(
-        prints.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("node")),
-        JOB,
-    )
-    reached = connected_components(fingerprint_links(nodes, radius))
-    groups = stored(
-        nodes.join(reached, "node", "left").select("bits", F.coalesce("component_id", "node").alias("component_id")),
-        JOB,
-    )
-    return prints.join(groups, "bits", "left").select(
+    return _grouped(docs, id_col, text_col, shingle, radius).select(
         "doc_id",
         F.lpad(F.lower(F.hex("bits")), BITS // 4, "0").alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
@@ -184,22 +198,23 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop every document but the one with the smallest id of each near-duplicate group.
+    """Keep the document with the smallest id of each near-duplicate group.
 
-    Columns stay as they are. Fully identical rows of the document that stays
-    become one row. Rows without an id belong to no group and stay.
+    Columns stay as they are. Texts that share an id are judged one by one, so a text
+    stays if nothing else is like it; of several in one group, the one with the smallest hash
+    stays. Rows with that id and text become one row, any of them. Rows without an id
+    belong to no group and stay.
     """
-    groups = near_duplicates(docs, id_col, text_col)
-    ids = stored(
-        groups.where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count(F.lit(1)).alias("rows")),
-        JOB,
+    key = ["doc_id", "text_hash"]
+    groups = _grouped(docs, id_col, text_col, SHINGLE, MAX_DISTANCE).where("doc_id IS NOT NULL")
+    texts = stored(groups.groupBy("group", *key).agg(F.count(F.lit(1)).alias("rows")), JOB)
+    chosen = stored(texts.groupBy("group").agg(F.min(F.struct(*key, "rows")).alias("kept")).select("kept.*"), JOB)
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash")
     )
-    named = ids.select(F.col("doc_id").alias(id_col), "copy", "rows")
-    kept = docs.join(named.where("copy").select(id_col), id_col, "left_anti").select(*docs.columns)
-    repeated = stored(named.where("NOT copy AND rows > 1").select(id_col), JOB)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, id_col, "left_semi").select(*docs.columns).dropDuplicates()
-    return kept.join(repeated, id_col, "left_anti").select(*docs.columns).unionAll(once)
+    kept = rows.join(texts.join(chosen, key, "left_anti"), key, "left_anti")
+    repeated = chosen.where("rows > 1")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, key, "left_semi").dropDuplicates(key)
+        kept = kept.join(repeated, key, "left_anti").unionByName(once)
+    return kept.select("row.*")
