@@ -10,6 +10,7 @@ from feedlens.llm import (
     chat_format,
     embedding_dedup,
     html_text,
+    lexical_search,
     mixing,
     quality_rules,
     secrets,
@@ -81,3 +82,9 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"))
