@@ -24,25 +24,27 @@ from pyspark.sql import functions as F
 from feedlens.llm.tables import stored
 
 TOP = 10
-#: Postings and documents after which a stratum goes on in another row of the index.
+#: About how many postings and documents of a stratum a row of the index holds.
 ROW_POSTINGS, ROW_DOCS = 100_000, 2000
 #: Items and terms that are searched in one pass over the index.
 BLOCK_ITEMS, BLOCK_TERMS = 256, 20_000
-#: Terms scored at a time.
-COLUMNS = 2048
+#: Terms and index rows scored at a time.
+COLUMNS, ROWS = 2048, 32
 JOB = "lexical-search"
 
 #: A-Z in lower case, and a blank for every ASCII character that is no letter or digit.
 TERM_BYTES = bytes(ord(chr(c).lower()) if c > 127 or chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
-COUNTS = "doc_id long, n long, terms array<string>, tfs array<int>"
+#: Distinct terms are joined by blanks, which takes half the room of an array.
+COUNTS = "doc_id long, n long, terms string, tfs array<int>"
 STRATA = "m long, docs array<long>, terms array<string>, tfs array<int>, sizes array<int>, members array<int>"
 
 
 @dataclass(frozen=True)
 class LengthIndex:
-    """An index: its strata, one or more rows each, and the number of documents with a term."""
+    """An index: its strata, one or more rows each, the documents with each term (term, df), and those with any."""
 
     strata: DataFrame
+    terms: DataFrame
     n_docs: int
 
 
@@ -60,19 +62,19 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = [Counter(terms_of(text)) for text in batch.column(1).cast(pa.binary()).to_pylist()]
         sizes = [len(c) for c in counts]
-        terms = pa.array(list(chain.from_iterable(counts)), pa.binary()).cast(pa.string())
+        terms = pa.array([b" ".join(c) for c in counts], pa.binary()).cast(pa.string())
         tfs = pa.array(np.fromiter(chain.from_iterable(c.values() for c in counts), np.int32, sum(sizes)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([c.total() for c in counts], pa.int64()), _lists(terms, sizes), _lists(tfs, sizes)],
+            [batch.column(0), pa.array([c.total() for c in counts], pa.int64()), terms, _lists(tfs, sizes)],
             names=["doc_id", "n", "terms", "tfs"],
         )
 
 
 def _inverted(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     """One row of the index from documents with the same normaliser."""
-    m, docs, terms, tfs = (pa.concat_arrays(columns) for columns in zip(*(p.columns for p in parts), strict=True))
-    lengths = pa.compute.list_value_length(terms).to_numpy()
-    coded = terms.flatten().dictionary_encode()
+    m, docs, terms, tfs = (pa.concat_arrays(columns) for columns in zip(*(p.columns[:4] for p in parts), strict=True))
+    lengths = pa.compute.list_value_length(tfs).to_numpy()
+    coded = pa.compute.split_pattern(terms, " ").flatten().dictionary_encode()
     code, tf = coded.indices.to_numpy(), tfs.flatten().to_numpy()
     member = np.repeat(np.arange(len(docs), dtype=np.int32), lengths)
     order = np.lexsort((member, -tf, code))
@@ -86,20 +88,16 @@ def _inverted(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Invert documents that come sorted by normaliser, a limited number of postings at a time."""
+    """Invert documents that come sorted by normaliser and slice, each slice into a row."""
     held: list[pa.RecordBatch] = []
-    size = 0.0
     for batch in batches:
-        m = batch.column(0).to_numpy()
-        # How much of a row the documents up to here fill.
-        filled = np.cumsum(pa.compute.list_value_length(batch.column(2)).to_numpy() / ROW_POSTINGS + 1 / ROW_DOCS)
-        cuts = np.flatnonzero(np.diff(m, append=-1) | np.diff(filled.astype(int), append=-1)) + 1
+        m, part = batch.column(0).to_numpy(), batch.column(4).to_numpy()
+        cuts = np.flatnonzero(np.diff(m, append=-1) | np.diff(part, append=-1)) + 1
         for begin, end in zip([0, *cuts[:-1]], cuts, strict=True):
-            if held and (size >= 1 or held[0].column(0)[0].as_py() != m[begin]):
+            if held and [held[0].column(c)[0].as_py() for c in (0, 4)] != [m[begin], part[begin]]:
                 yield _inverted(held)
-                held, size = [], 0.0
+                held = []
             held.append(batch.slice(begin, end - begin))
-            size += filled[end - 1] - (filled[begin - 1] if begin else 0)
     if held:
         yield _inverted(held)
 
@@ -114,8 +112,14 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     counted = stored(texts.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_count_terms, COUNTS).where("n > 0"), JOB)
     n_docs, n_terms = counted.agg(F.count(F.lit(1)), F.sum("n")).first()
     m = F.expr(f"10 + (90 * n * {n_docs}L) div {n_terms or 1}L")
-    placed = counted.select(m.alias("m"), "doc_id", "terms", "tfs").repartitionByRange("m", "doc_id")
-    return LengthIndex(stored(placed.sortWithinPartitions("m", "doc_id").mapInArrow(_strata, STRATA), JOB), n_docs)
+    normed = counted.select(m.alias("m"), "doc_id", "terms", "tfs")
+    filled = F.sum(F.size("tfs") / ROW_POSTINGS + 1 / ROW_DOCS)
+    slices = stored(normed.groupBy("m").agg(F.ceil(filled).alias("slices")), JOB)
+    placed = normed.join(slices, "m").withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")))
+    placed = placed.select("m", "doc_id", "terms", "tfs", "slice").repartition("m", "slice").sortWithinPartitions("m", "slice")
+    strata = stored(placed.mapInArrow(_strata, STRATA), JOB)
+    held = strata.select(F.explode(F.arrays_zip("terms", "sizes")).alias("p")).groupBy(F.col("p.terms").alias("term"))
+    return LengthIndex(strata, stored(held.agg(F.sum("p.sizes").alias("df")), JOB), n_docs)
 
 
 class _Ranking:
@@ -154,7 +158,7 @@ def _best_in(vocabulary: pa.Array, weights: np.ndarray, top: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranking = _Ranking(weights.shape[1], top)
-        for batch in batches:
+        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
             strata, bounds = [], []
             for k in range(batch.num_rows):
                 m, docs, terms, tfs, sizes, members = (c[k].values if c[k].type != pa.int64() else c[k].as_py() for c in batch.columns)
@@ -194,10 +198,9 @@ def search(index: LengthIndex, items: DataFrame, id_col: str = "item_id", text_c
     texts = items.select(F.lit(0).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(id_col).alias("item_id"))
     ids = stored(texts.groupBy("item_id").agg(F.concat_ws(" ", F.collect_list("text")).alias("text")), JOB)
     named = ids.select(F.xxhash64("item_id").alias("doc_id"), "text").mapInArrow(_count_terms, COUNTS)
-    wanted = named.select(F.col("doc_id").alias("item"), F.explode("terms").alias("term"))
-    held = index.strata.select(F.explode(F.arrays_zip("terms", "sizes")).alias("p")).groupBy(F.col("p.terms").alias("term"))
+    wanted = named.where("n > 0").select(F.col("doc_id").alias("item"), F.explode(F.split("terms", " ")).alias("term"))
     weight = F.floor(1000 * F.log((2 * F.lit(index.n_docs) + 2) / (2 * F.col("df") + 1)))
-    weighted = stored(wanted.join(held.agg(F.sum("p.sizes").alias("df")), "term").select("item", "term", weight.alias("weight")), JOB)
+    weighted = stored(wanted.join(index.terms, "term").select("item", "term", weight.alias("weight")), JOB)
     n_items, n_terms = weighted.agg(F.count_distinct("item"), F.count(F.lit(1))).first()
     blocks = max(1, math.ceil(n_items / BLOCK_ITEMS), math.ceil(n_terms / BLOCK_TERMS))
     found = None
