@@ -14,7 +14,9 @@ from pyspark.sql.types import StringType
 
 from feedlens.functions import scalars as S
 from feedlens.operators.cleaning import sentinel_to_null
-from feedlens.sources.schemas import SENTINEL
+from feedlens.sources.payloads import entity_of_stream
+from feedlens.sources.schemas import ENTITIES, ENTITY_SCHEMAS, SENTINEL, topic_name
+from feedlens.sources.workspace import ensure_checkpoint_dir
 
 
 def row_digest(df: DataFrame) -> Column:
@@ -207,3 +209,65 @@ def approx_follower_quantiles_by_category(pin: DataFrame, accuracy: int = 10000)
     return pin.groupBy("category").agg(q.alias("_q")).select(
         "category", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")
     )
+
+
+def payload_field_audit(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """How often each field of each feed is absent, null or of another type than declared, and which are unknown.
+
+    Typed decoding turns such values into NULL or drops them, so this looks at the payloads
+    as written. One row per channel, entity and field that is declared or found; payloads that
+    are not JSON objects are ignored.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
+    entity_of_topic = F.coalesce(*(F.when(F.col("topic") == topic_name(e), e) for e in ENTITIES))
+    payloads = records.select(
+        F.lit("stream").alias("channel"), entity_of_stream(F.col("stream")).alias("entity"), S.payload_text("data").alias("text")
+    ).unionAll(lines.select(F.lit("topic"), entity_of_topic, "value"))
+    written, typed = (S.json_objects("text", f"array<map<string,{kind}>>").alias(kind) for kind in ("string", "variant"))
+    objects = payloads.where("entity IS NOT NULL").select("channel", "entity", written, typed).where(S.is_one_object(F.col("string")))
+    as_text, as_value = (F.get(kind, F.lit(0)) for kind in ("string", "variant"))
+    fields = F.transform(
+        # The entry without a name counts the payload itself.
+        F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.map_keys(as_text))),
+        lambda name: F.struct(
+            name.alias("field_name"),
+            F.when(name.isNotNull(), as_text[name]).alias("text"),
+            F.schema_of_variant(F.when(name.isNotNull(), as_value[name])).alias("type"),
+        ),
+    )
+    number = F.col("type").rlike("^(DECIMAL|BIGINT|DOUBLE|FLOAT)")
+    whole = number & F.col("text").rlike("^-?[0-9]+$") & F.col("text").try_cast("bigint").isNotNull()
+    right = {"bigint": whole, "double": number, "string": F.col("type") == "STRING"}
+    key = ["channel", "entity", "field_name"]
+    counts = (
+        objects.select("channel", "entity", F.inline(fields))
+        .groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("present"),
+            F.count_if(F.col("text").isNull()).alias("nulls"),
+            *(F.count_if(c).alias(name) for name, c in right.items()),
+        )
+        .checkpoint()
+    )
+    payloads = counts.where("field_name IS NULL").selectExpr("channel", "entity", "present AS payloads")
+    declared = records.sparkSession.createDataFrame(
+        [(e, f.name, f.dataType.simpleString()) for e in ENTITIES for f in ENTITY_SCHEMAS[e]], "entity string, field_name string, kind string"
+    )
+    all_fields = (
+        payloads.join(declared, "entity").select(*key).unionAll(counts.where("field_name IS NOT NULL").select(*key)).distinct()
+    )
+    present, nulls = (F.coalesce(c, F.lit(0)) for c in ("present", "nulls"))
+    as_declared = F.coalesce(*(F.when(F.col("kind") == name, F.col(name)) for name in right), F.lit(0))
+    return (
+        all_fields.join(counts, key, "left")
+        .join(declared, ["entity", "field_name"], "left")
+        .join(payloads, ["channel", "entity"])
+        .select(
+            *key,
+            F.col("kind").isNotNull().alias("declared"),
+            present.alias("present"),
+            (F.col("payloads") - present).alias("absent"),
+            nulls.alias("nulls"),
+            F.when(F.col("kind").isNotNull(), present - nulls - as_declared).otherwise(0).cast("long").alias("mistyped"),
+        )
+    )

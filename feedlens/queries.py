@@ -15,11 +15,15 @@ from feedlens.functions import scalars as S
 from feedlens.operators import joins as J
 from feedlens.operators.cleaning import clean_geo, clean_user, distinct_rows
 from feedlens.plans import analytics as A
+from feedlens.plans import audience as Au
 from feedlens.plans import delivery as Dl
+from feedlens.plans import erasure as Er
+from feedlens.plans import follower_summaries as Fs
 from feedlens.plans import growth as Gr
 from feedlens.plans import incremental as Inc
 from feedlens.plans import jobs as Jb
 from feedlens.plans import learned as Ln
+from feedlens.plans import nearby as Nb
 from feedlens.plans import quality as Qy
 from feedlens.plans import stream_reports as Sr
 from feedlens.sources import payloads as P
@@ -29,6 +33,7 @@ from feedlens.sources.schemas import topic_name
 from feedlens.sources.tables import STREAM_TABLE, FeedTables
 from feedlens.sources.workspace import new_run_dir
 from feedlens.streaming import feeds as Fd
+from feedlens.streaming import shards as Sh
 from feedlens.streaming import stateful as St
 
 # Cleaning and joining ----------------------------------------------------------
@@ -568,6 +573,57 @@ def incremental_topic_load(spark: SparkSession, root: str) -> DataFrame:
     return Inc.load_new_files(spark, FeedTables(spark, root).topic_messages, new_run_dir(spark, "incremental_topic_load"))
 
 
+# Posters, places and tags in context ------------------------------------------------------------
+
+
+def posts_with_followers_when_made(spark: SparkSession, root: str) -> DataFrame:
+    """Every post with its poster's follower count when it was made and just before."""
+    t = FeedTables(spark, root)
+    return Au.posts_with_followers_when_made(t.pin_scaled, t.geo)
+
+
+def posters_shared_between_countries(spark: SparkSession, root: str) -> DataFrame:
+    """For every two countries, about how many posters post from either and from both."""
+    t = FeedTables(spark, root)
+    return Au.posters_shared_between_countries(t.pin, t.geo)
+
+
+def related_tags(spark: SparkSession, root: str) -> DataFrame:
+    """For every tag, the five tags most often used with it on the same post."""
+    return Au.related_tags(FeedTables(spark, root).pin)
+
+
+def nearby_posts(spark: SparkSession, root: str) -> DataFrame:
+    """For every post, how many others were made within 10 km, and how close the nearest is."""
+    return Nb.nearby_posts(FeedTables(spark, root).geo_raw)
+
+
+def follower_medians_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily summaries of follower counts; the median of every month, quarter and year from them."""
+    t = FeedTables(spark, root)
+    out = new_run_dir(spark, "follower_summaries")
+    Fs.append_daily_summaries(t.pin_scaled, t.geo, out)
+    return Fs.medians_by_period(Fs.read_daily_summaries(spark, out))
+
+
+def payload_field_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Absent, null, mistyped and unknown fields of the payloads, by channel and feed."""
+    t = FeedTables(spark, root)
+    return Qy.payload_field_audit(t.stream_records, t.topic_messages)
+
+
+def erase_underage_users(spark: SparkSession, root: str) -> DataFrame:
+    """Write all tables without the records of users under 18; the log of what was removed."""
+    return Er.erase_underage_users(spark, root, new_run_dir(spark, "erase_underage_users"))
+
+
+def stream_read_by_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Read every shard of the record streams from its earliest record on, numbering its records."""
+    run = new_run_dir(spark, "stream_read_by_shard")
+    Sh.read_new_records(spark, FeedTables(spark, root).stream_records, run)
+    return Sh.read_records(spark, run)
+
+
 # Learned answers ---------------------------------------------------------------------------
 
 
