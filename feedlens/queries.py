@@ -32,6 +32,7 @@ from feedlens.sources import versions as V
 from feedlens.sources.schemas import topic_name
 from feedlens.sources.tables import STREAM_TABLE, FeedTables
 from feedlens.sources.workspace import new_run_dir
+from feedlens.streaming import alerts as Al
 from feedlens.streaming import feeds as Fd
 from feedlens.streaming import shards as Sh
 from feedlens.streaming import stateful as St
@@ -529,6 +530,22 @@ def stream_window_category_counts(spark: SparkSession, root: str) -> DataFrame:
     return St.category_hours_table(spark, f"{run}/log")
 
 
+def stream_silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert for each time a feed was silent for an hour or a poster for a day."""
+    run = new_run_dir(spark, "stream_silence_alerts")
+    records = _records(Al.alert_session(spark), root)
+    Fd.await_all([Al.start_silence_alerts(records, f"{run}/sink", f"{run}/checkpoint")])
+    return spark.read.parquet(f"{run}/sink")
+
+
+def stream_posts_missing_place(spark: SparkSession, root: str) -> DataFrame:
+    """Posts whose place did not arrive within a day, with the time of the first one that came later."""
+    run = new_run_dir(spark, "stream_posts_missing_place")
+    session = Al.alert_session(spark)
+    Fd.await_all(Al.start_posts_missing_place(_records(session, root), _records(session, root), run, f"{run}/checkpoint"))
+    return Al.missing_place_report(spark, run)
+
+
 # Audience and delivery ---------------------------------------------------------------------
 
 
