@@ -30,9 +30,13 @@ RANDOM = "random"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z][A-Za-z_]{5,}"
+#: Names made of random digits that are no secrets.
+UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 MIN_RATIO = 1.0
 SAMPLE_DOCS = 10_000
 SPAN = "struct<start: int, rank: int, past: int>"
+#: Array items that are folded together. An array grows by copying, so long ones are put together from slices.
+SLICE = 128
 MASK = "[secret]"
 
 
@@ -43,14 +47,22 @@ def labelled_strings(
 
     Documents are picked by id, so a text with very many copies cannot swell the
     sample. Values that follow a secret's name are random strings; words of
-    letters are ordinary.
+    letters are ordinary, and so are names made of them with a year, a date or a version.
     """
     text = F.col("text")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sample = sampled(texts, "doc_id", max_docs).where("text IS NOT NULL")
     _, named, group, least = PATTERNS[0]
     values = F.filter(F.regexp_extract_all(text, F.lit(named), F.lit(group)), lambda v: F.length(v) >= least)
-    words = F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))
+    year = F.lit(1900) + F.pmod(F.xxhash64("doc_id"), F.lit(150))
+
+    def name(word: Column, i: Column) -> Column:
+        """Every other word as it is, and the rest as titles, paths with a date, and versions."""
+        title, date = F.initcap(word), F.concat_ws("-", year, F.lpad(i % 12 + 1, 2, "0"), F.lpad(i % 28 + 1, 2, "0"))
+        kinds = (F.concat_ws("_", title, title, year), F.concat_ws("/", F.lit(""), word, title, date), F.concat_ws("-", word, F.lit("v"), i % 50))
+        return F.when(i % 2 == 0, word).otherwise(F.get(F.array(*kinds), F.floor(i / 2).cast("int") % len(kinds)))
+
+    words = F.transform(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0)), name)
     pair = F.explode(
         F.concat(
             F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(True).alias("is_random"))),
@@ -60,8 +72,8 @@ def labelled_strings(
     return sample.select(pair.alias("s")).select("s.*")
 
 
-def _letter(value: Column, at: Column) -> Column:
-    return F.instr(F.lit(ALPHABET), F.substr(value, at, F.lit(1)))
+def _letter(character: Column) -> Column:
+    return F.instr(F.lit(ALPHABET), character)
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -76,7 +88,7 @@ def train(samples: DataFrame) -> list[float]:
     pairs = (
         samples.where("length(value) > 1 AND is_random IS NOT NULL")
         .select("is_random", "value", F.explode(F.expr("sequence(1, length(value) - 1)")).alias("at"))
-        .groupBy("is_random", _letter(F.col("value"), at).alias("a"), _letter(F.col("value"), at + 1).alias("b"))
+        .groupBy("is_random", *(_letter(F.substr("value", at + k, F.lit(1))).alias(name) for k, name in enumerate("ab")))
         .count()
         .collect()
     )
@@ -90,26 +102,54 @@ def train(samples: DataFrame) -> list[float]:
 def _ratio(value: Column, table: Column) -> Column:
     """Mean log-likelihood ratio of a string's character pairs."""
     size = len(ALPHABET) + 1
-    steps = F.sequence(F.lit(1), F.length(value) - 1)
-    total = F.aggregate(
-        steps, F.lit(0.0), lambda s, i: s + F.get(table, _letter(value, i) * size + _letter(value, i + 1))
-    )
-    return total / (F.length(value) - 1)
+    start = F.struct(F.lit(None).cast("int").alias("row"), F.lit(0.0).alias("sum"))
+
+    def step(state: Column, character: Column) -> Column:
+        at = _letter(character)
+        return F.struct((at * size).alias("row"), (state["sum"] + F.coalesce(F.get(table, state["row"] + at), F.lit(0.0))).alias("sum"))
+
+    return F.aggregate(F.split(value, ""), start, step)["sum"] / (F.length(value) - 1)
+
+
+def _folded(items: str, kind: str, step) -> Column:
+    """What ``step(state, item)`` collects over a column's array, in time proportional to its length.
+
+    The state holds ``at``, a number that starts at 0, and ``out``, an array of ``kind``.
+    """
+    column = F.col(items)
+    nothing = F.array().cast(f"array<{kind}>").alias("out")
 
+    def slice_of(parts: Column, begin: Column) -> Column:
+        at = F.coalesce(F.get(parts, F.size(parts) - 1)["at"], F.lit(0))
+        return F.array_append(parts, F.aggregate(F.slice(column, begin, SLICE), F.struct(at.alias("at"), nothing), step))
 
-def _positions(gaps: Column, found: Column, rank: int, passes) -> Column:
-    """Spans of the matches, from the texts between and of them; ``passes`` gets a match's index."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    begins = F.when(F.size(column) > 0, F.sequence(F.lit(1), F.size(column), F.lit(SLICE)))
+    parts = F.aggregate(begins, F.array().cast(f"array<struct<at: int, out: array<{kind}>>>"), slice_of)
+    return F.coalesce(F.flatten(F.transform(parts, lambda part: part["out"])), F.array().cast(f"array<{kind}>"))
 
-    def step(state: Column, i: Column) -> Column:
-        begin = state["at"] + F.length(F.get(gaps, i))
-        past = begin + F.length(F.get(found, i))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), past.alias("past"))
-        spans = F.when(passes(i), F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(past.alias("at"), spans.alias("spans"))
 
-    order = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.coalesce(F.aggregate(order, start, step)["spans"], F.array().cast(f"array<{SPAN}>"))
+def _grown(state: Column, at: Column, wanted: Column, *new: Column) -> Column:
+    out = F.when(wanted, F.concat(state["out"], F.array(*new))).otherwise(state["out"])
+    return F.struct(at.alias("at"), out.alias("out"))
+
+
+def _pieces(text: Column, pattern: str, group: int) -> Column:
+    """For each match of a pattern, the text before it, the match and its group."""
+    parts = [F.split(text, pattern, -1).alias("gap")]
+    parts += [F.regexp_extract_all(text, F.lit(pattern), F.lit(g)).alias(name) for g, name in ((0, "match"), (group, "value"))]
+    return F.when(text.rlike(pattern), F.arrays_zip(*parts))
+
+
+def _positions(pieces: str, rank: int, passes) -> Column:
+    """Spans of the matches whose value ``passes``."""
+
+    def step(state: Column, piece: Column) -> Column:
+        start = state["at"] + F.length(piece["gap"])
+        past = start + F.coalesce(F.length(piece["match"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), past.alias("past"))
+        return _grown(state, past, F.coalesce(passes(piece["value"]), F.lit(False)), span)
+
+    return _folded(pieces, SPAN, step)
 
 
 def scan(docs: DataFrame, ratios: list[float], text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
@@ -123,41 +163,32 @@ def scan(docs: DataFrame, ratios: list[float], text_col: str = "text", min_ratio
     """
     text = F.col("text")
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    parts = {}
-    for kind, pattern, group, _ in PATTERNS:
-        hit = text.rlike(pattern)
-        parts[f"{kind}_gaps"] = F.when(hit, F.split(text, pattern, -1))
-        parts[f"{kind}_found"] = F.when(hit, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-        if group:
-            parts[f"{kind}_value"] = F.when(hit, F.regexp_extract_all(text, F.lit(pattern), F.lit(group)))
-    hit = text.rlike(CANDIDATE)
-    parts["tokens_gaps"] = F.when(hit, F.split(text, CANDIDATE, -1))
-    parts["tokens_found"] = F.when(hit, F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    matched = rows.select("*", *(c.alias(n) for n, c in parts.items()))
-
-    def base(rank: int) -> Column:
-        kind, _, group, least = PATTERNS[rank]
-        value = F.col(f"{kind}_value" if group else f"{kind}_found")
-        return _positions(
-            F.col(f"{kind}_gaps"), F.col(f"{kind}_found"), rank, lambda i: F.length(F.get(value, i)) >= least
-        )
-
+    found = {kind: _pieces(text, pattern, group) for kind, pattern, group, _ in PATTERNS}
+    matched = rows.select("*", *(c.alias(n) for n, c in found.items()), _pieces(text, CANDIDATE, 0).alias("tokens"))
     table = F.from_json(F.lit(str(ratios)), "array<double>")
 
-    def looks_random(i: Column) -> Column:
-        token = F.get("tokens_found", i)
-        return token.rlike("[0-9]") & token.rlike("[A-Za-z]") & (_ratio(token, table) >= min_ratio)
+    def looks_random(token: Column) -> Column:
+        mixed = token.rlike("[0-9]") & token.rlike("[A-Za-z]") & ~token.rlike(UUID)
+        return F.when(mixed, _ratio(token, table) >= min_ratio)
 
-    placed = matched.select(
-        "row",
-        "text",
-        F.sort_array(F.concat(*(base(k) for k in range(len(PATTERNS))))).alias("base"),
-        _positions(F.col("tokens_gaps"), F.col("tokens_found"), len(PATTERNS), looks_random).alias("tokens"),
+    base = (
+        _positions(kind, rank, lambda value, least=least: F.length(value) >= least)
+        for rank, (kind, _, _, least) in enumerate(PATTERNS)
     )
-    added = F.filter(
-        "tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["past"]) & (t["start"] < b["past"]))
+    placed = matched.select(
+        "row", "text", F.sort_array(F.concat(*base)).alias("base"), _positions("tokens", len(PATTERNS), looks_random).alias("tokens")
     )
-    return placed.select("row", "text", "base", F.sort_array(F.concat("base", added)).alias("spans"))
+    every = F.sort_array(F.concat("base", "tokens"))
+    beside = placed.withColumn("every", every).withColumn("every", F.arrays_zip("every", F.slice("every", 2, F.size("every")).alias("next")))
+
+    def apart(state: Column, pair: Column) -> Column:
+        # Tokens never overlap each other, so ``at``, the end of the base spans so far, and the next span tell.
+        span, following = pair["every"], pair["next"]
+        is_base = span["rank"] < len(PATTERNS)
+        free = (state["at"] <= span["start"]) & F.coalesce(following["start"] >= span["past"], F.lit(True))
+        return _grown(state, F.when(is_base, F.greatest(state["at"], span["past"])).otherwise(state["at"]), is_base | free, span)
+
+    return beside.select("row", "text", "base", _folded("every", SPAN, apart).alias("spans"))
 
 
 KINDS = tuple(kind for kind, *_ in PATTERNS) + (RANDOM,)
@@ -176,6 +207,40 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["rank"] == KINDS.index(kind))).cast("long")
 
 
+def _masked(text: str, spans: str) -> Column:
+    """The text with a mark in place of each span, or of several that overlap.
+
+    Finding a character means counting from the start, so each slice of spans first cuts out its own part of the text.
+    """
+    whole, column = F.col(text), F.col(spans)
+    begins = F.sequence(F.lit(1), F.size(column), F.lit(SLICE))
+    kind = "array<struct<at: int, out: array<string>>>"
+
+    def slice_of(parts: Column, begin: Column) -> Column:
+        own = F.slice(column, begin, SLICE)
+        first = F.coalesce(F.get(parts, F.size(parts) - 1)["at"], F.lit(0))
+        past = F.greatest(first, F.array_max(F.transform(own, lambda s: s["past"])))
+        part = F.struct(first.alias("first"), F.substr(whole, first + 1, past - first).alias("text"))
+
+        def cut(part: Column) -> Column:
+            def step(state: Column, s: Column) -> Column:
+                kept = F.substr(part["text"], state["at"] - part["first"] + 1, s["start"] - state["at"])
+                return _grown(state, F.greatest(state["at"], s["past"]), s["start"] >= state["at"], kept, F.lit(MASK))
+
+            return F.aggregate(own, F.struct(part["first"].alias("at"), F.array().cast("array<string>").alias("out")), step)
+
+        # The one-item array gives the part a name, so that it is cut out once.
+        return F.concat(parts, F.transform(F.array(part), cut))
+
+    parts = F.aggregate(begins, F.array().cast(kind), slice_of)
+
+    def joined(parts: Column) -> Column:
+        rest = F.substr(whole, F.get(parts, F.size(parts) - 1)["at"] + 1)
+        return F.concat(F.array_join(F.flatten(F.transform(parts, lambda p: p["out"])), ""), rest)
+
+    return F.get(F.transform(F.array(parts), joined), F.lit(0))
+
+
 def mask_secrets(
     docs: DataFrame, text_col: str = "text", length_col: str = "n_chars", id_col: str = "doc_id"
 ) -> DataFrame:
@@ -185,30 +250,15 @@ def mask_secrets(
     become one mark. ``length_col``, if there is one, follows the new text.
     Null texts stay null.
     """
-    text, spans = F.col("text"), F.col("spans")
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        kept = F.substr(text, state["at"] + 1, s["start"] - state["at"])
-        parts = F.when(
-            (s["start"] >= state["at"]), F.concat(state["parts"], F.array(kept, F.lit(MASK)))
-        ).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], s["past"]).alias("at"), parts.alias("parts"))
-
-    cut = F.aggregate(spans, start, step)
+    spans = F.col("spans")
     scanned = scan(docs, train(labelled_strings(docs, text_col, id_col)), text_col)
-    cleaned = scanned.withColumn("cut", F.when(F.size(spans) > 0, cut)).withColumn(
-        "clean",
-        F.when(F.col("cut").isNull(), F.col("row")[text_col]).otherwise(
-            F.concat(F.array_join("cut.parts", ""), F.substr(text, F.col("cut.at") + 1))
-        ),
-    )
-    changed = F.col("cut").isNotNull()
+    cleaned = scanned.withColumn("clean", F.when(F.size(spans) > 0, _masked("text", "spans")))
+    changed = F.col("clean").isNotNull()
 
     def column(name: str) -> Column:
         old = F.col("row")[name]
         if name == text_col:
-            return F.col("clean").alias(name)
+            return F.coalesce("clean", old).alias(name)
         if name == length_col:
             return F.when(changed, F.length("clean").cast(docs.schema[name].dataType)).otherwise(old).alias(name)
         return old.alias(name)
