@@ -9,8 +9,8 @@
   feed delivers first.
 * The merge jobs (:func:`start_upsert_posts`, :func:`start_poster_latest`,
   :func:`start_category_counts`, :func:`start_records_per_hour`) reduce each
-  micro-batch per key and append it to a batch log (see
-  :mod:`feedlens.streaming.batch_log`); readers merge the log per key.
+  micro-batch per key and append it to a keyed table (see
+  :mod:`feedlens.streaming.keyed_tables`); readers merge the batches per key.
 * :func:`start_land_to_topics` writes payloads as topic files through the file
   sink, whose commit log makes each landed line appear exactly once.
 """
@@ -25,7 +25,7 @@ from pyspark.sql.types import TimestampType
 from feedlens.functions import scalars as S
 from feedlens.sources.schemas import CLEAN_PIN_COLUMNS, STREAM_NAMES, topic_name
 from feedlens.sources.records import RECORD_END, partition_for_key
-from feedlens.streaming import batch_log as L
+from feedlens.streaming import keyed_tables as L
 from feedlens.streaming.feeds import cleaned_feed
 
 
@@ -124,49 +124,49 @@ def start_pin_geo_join(
     return _start(joined, checkpoint, available_now).format("parquet").start(sink)
 
 
-def category_counts_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+def category_counts_of(root: str) -> L.KeyedTable:
     """Per (country, category) post counts, kept as partial counts per batch."""
-    return L.KeyedLog(
+    return L.KeyedTable(
         root,
         "country string, category string, category_count long",
+        ["country", "category"],
         lambda df: L.summed_per_key(df, ["country", "category"], {"category_count": "category_count"}),
-        compact_every,
     )
 
 
 def start_category_counts(
-    joined: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+    joined: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep per (country, category) post counts of a streaming join up to date after every micro-batch."""
 
     def partial(batch: DataFrame) -> DataFrame:
         return batch.groupBy("country", "category").agg(F.count("category").alias("category_count"))
 
-    log = category_counts_log(log_path, compact_every)
-    return _start(joined, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
+    table = category_counts_of(table_path)
+    return _start(joined, checkpoint, available_now).foreachBatch(table.writer(joined.sparkSession, partial)).start()
 
 
-def category_counts_table(spark: SparkSession, log_path: str) -> DataFrame:
+def category_counts_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current per (country, category) counts: the sum of every batch's partial counts."""
-    return category_counts_log(log_path).read(spark)
+    return category_counts_of(table_path).read(spark)
 
 
 # Per-hour arrival counts ------------------------------------------------------------------
 
 
-def records_per_hour_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+def records_per_hour_of(root: str) -> L.KeyedTable:
     """Records and malformed records per (stream, arrival hour), kept as partial counts per batch."""
     keys = ["stream", "window_start", "window_end"]
-    return L.KeyedLog(
+    return L.KeyedTable(
         root,
         "stream string, window_start timestamp, window_end timestamp, records long, malformed long",
+        keys,
         lambda df: L.summed_per_key(df, keys, {"records": "records", "malformed": "malformed"}),
-        compact_every,
     )
 
 
 def start_records_per_hour(
-    records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+    records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Count records and undecodable records per feed and arrival hour, batch by batch.
 
@@ -180,13 +180,13 @@ def start_records_per_hour(
             F.count(F.lit(1)).alias("records"), F.count(F.when(bad, 1)).alias("malformed")
         ).select("stream", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "malformed")
 
-    log = records_per_hour_log(log_path, compact_every)
-    return _start(records, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
+    table = records_per_hour_of(table_path)
+    return _start(records, checkpoint, available_now).foreachBatch(table.writer(records.sparkSession, partial)).start()
 
 
-def records_per_hour_table(spark: SparkSession, log_path: str) -> DataFrame:
+def records_per_hour_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current per (stream, hour) counts."""
-    return records_per_hour_log(log_path).read(spark)
+    return records_per_hour_of(table_path).read(spark)
 
 
 # Keyed upserts ------------------------------------------------------------------------------
@@ -199,19 +199,19 @@ UPSERT_LOG_SCHEMA = (
 )
 
 
-def upsert_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+def current_posts_of(root: str) -> L.KeyedTable:
     """The keyed post table: per key the row with the largest (sequence number, shard)."""
     columns = [*UPSERT_COLUMNS[1:], "shard_id"]
-    return L.KeyedLog(
+    return L.KeyedTable(
         root,
         UPSERT_LOG_SCHEMA,
+        ["ind"],
         lambda df: L.latest_per_key(df, ["ind"], ["sequence_number", "shard_id"], columns),
-        compact_every,
     )
 
 
 def start_upsert_posts(
-    records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+    records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Merge each micro-batch of the posts feed into a table with one current row per post key.
 
@@ -220,17 +220,17 @@ def start_upsert_posts(
     """
     posts = cleaned_feed(records, "pin", keep=("sequence_number", "shard_id"))
 
-    log = upsert_log(log_path, compact_every)
+    table = current_posts_of(table_path)
 
     def partial(batch: DataFrame) -> DataFrame:
-        return log.reduce(batch.where(F.col("ind").isNotNull()))
+        return table.reduce(batch.where(F.col("ind").isNotNull()))
 
-    return _start(posts, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
+    return _start(posts, checkpoint, available_now).foreachBatch(table.writer(posts.sparkSession, partial)).start()
 
 
-def upserted_posts_table(spark: SparkSession, log_path: str) -> DataFrame:
+def upserted_posts_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed post table: per key, the row with the largest (sequence number, shard)."""
-    return upsert_log(log_path).read(spark).select(*UPSERT_COLUMNS)
+    return current_posts_of(table_path).read(spark).select(*UPSERT_COLUMNS)
 
 
 def _latest_poster_rows(df: DataFrame, posts: Column) -> DataFrame:
@@ -240,18 +240,18 @@ def _latest_poster_rows(df: DataFrame, posts: Column) -> DataFrame:
     )
 
 
-def poster_latest_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+def latest_posters_of(root: str) -> L.KeyedTable:
     """Per poster: the newest follower count, its position, and the number of counted posts."""
-    return L.KeyedLog(
+    return L.KeyedTable(
         root,
         "poster_name string, follower_count int, sequence_number long, shard_id string, posts long",
+        ["poster_name"],
         lambda df: _latest_poster_rows(df, F.sum("posts")),
-        compact_every,
     )
 
 
 def start_poster_latest(
-    records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+    records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep each poster's latest follower count and post count, merged per micro-batch."""
     posts = cleaned_feed(records, "pin", keep=("sequence_number", "shard_id"))
@@ -260,13 +260,13 @@ def start_poster_latest(
         counted = batch.where(F.col("poster_name").isNotNull() & F.col("follower_count").isNotNull())
         return _latest_poster_rows(counted, F.count(F.lit(1)))
 
-    log = poster_latest_log(log_path, compact_every)
-    return _start(posts, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
+    table = latest_posters_of(table_path)
+    return _start(posts, checkpoint, available_now).foreachBatch(table.writer(posts.sparkSession, partial)).start()
 
 
-def poster_latest_table(spark: SparkSession, log_path: str) -> DataFrame:
+def poster_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed poster table."""
-    return poster_latest_log(log_path).read(spark).drop("shard_id")
+    return latest_posters_of(table_path).read(spark).drop("shard_id")
 
 
 # Landing to topic files -----------------------------------------------------------------
@@ -337,19 +337,19 @@ def start_publish_cleaned(
 # Hourly category counts --------------------------------------------------------------------
 
 
-def category_hours_log(root: str, compact_every: int = 50) -> L.KeyedLog:
+def category_hours_of(root: str) -> L.KeyedTable:
     """Posts per (arrival hour, category), kept as partial counts per batch."""
     keys = ["window_start", "window_end", "category"]
-    return L.KeyedLog(
+    return L.KeyedTable(
         root,
         "window_start timestamp, window_end timestamp, category string, category_count long",
+        keys,
         lambda df: L.summed_per_key(df, keys, {"category_count": "category_count"}),
-        compact_every,
     )
 
 
 def start_category_hours(
-    records: DataFrame, log_path: str, checkpoint: str, available_now: bool = True, compact_every: int = 50
+    records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Count posts per category and arrival hour, updating the stored counts after every micro-batch.
 
@@ -364,10 +364,10 @@ def start_category_hours(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "category", "category_count"
         )
 
-    log = category_hours_log(log_path, compact_every)
-    return _start(posts, checkpoint, available_now).foreachBatch(log.writer(partial)).start()
+    table = category_hours_of(table_path)
+    return _start(posts, checkpoint, available_now).foreachBatch(table.writer(posts.sparkSession, partial)).start()
 
 
-def category_hours_table(spark: SparkSession, log_path: str) -> DataFrame:
+def category_hours_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current counts per (hour, category)."""
-    return category_hours_log(log_path).read(spark)
+    return category_hours_of(table_path).read(spark)

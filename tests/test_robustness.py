@@ -9,7 +9,6 @@ from feedlens import queries as Q
 from feedlens.functions import scalars as S
 from feedlens.plans.stream_reports import stream_late_arrivals
 from feedlens.sources.payloads import flagged_topic_lines
-from feedlens.streaming import batch_log
 
 from .conftest import scale_dir
 
@@ -22,18 +21,6 @@ def test_stream_reads_a_table_of_many_files(spark, scratch, query):
     assert run(spark, scratch).count() == run(spark, source).count() > 0
 
 
-def test_unfinished_attempts_are_not_read(spark, scratch):
-    rows = spark.range(3)
-    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{scratch}/log/batch_id=0/attempt=a0"
-    )
-    assert batch_log.read_log(spark, f"{scratch}/log", "id long").count() == 0
-    batch_log.write_batch(rows, f"{scratch}/log", 0)
-    batch_log.write_batch(rows, f"{scratch}/log", 1)
-    assert batch_log.read_log(spark, f"{scratch}/log", "id long").count() == 6
-    assert batch_log.read_log(spark, f"{scratch}/log", "id long", after=0).count() == 3
-
-
 def test_one_rule_for_json_objects(spark):
     lines = {
         '{"ind": 1}': True,

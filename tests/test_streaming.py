@@ -22,8 +22,8 @@ from feedlens.operators.weighted import unit_weight
 from feedlens.plans.stream_reports import downloaded_share_by_category
 from feedlens.sources.payloads import decode_entity
 from feedlens.sources.records import RECORD_END, read_topic
-from feedlens.streaming import batch_log as L
 from feedlens.streaming import feeds as Fd
+from feedlens.streaming import keyed_tables as L
 from feedlens.streaming import stateful as St
 
 from .conftest import scale_dir
@@ -119,10 +119,8 @@ def test_upsert_and_poster_latest_match_brute_force(spark, scratch, record_parts
     ordered = pd.concat(record_parts).sort_values("sequence_number", ascending=False)
     n = len(ordered)
     split_into(src, [ordered.iloc[i * n // 3 : (i + 1) * n // 3] for i in range(3)])
-    # Compacting every second batch exercises snapshot plus log reads.
-    Fd.await_all([St.start_upsert_posts(one_file_per_batch(spark, src), f"{scratch}/up", f"{scratch}/cp1", compact_every=2)])
-    Fd.await_all([St.start_poster_latest(one_file_per_batch(spark, src), f"{scratch}/pl", f"{scratch}/cp2", compact_every=2)])
-    assert os.listdir(f"{scratch}/up/snapshots")
+    Fd.await_all([St.start_upsert_posts(one_file_per_batch(spark, src), f"{scratch}/up", f"{scratch}/cp1")])
+    Fd.await_all([St.start_poster_latest(one_file_per_batch(spark, src), f"{scratch}/pl", f"{scratch}/cp2")])
 
     records = spark.read.parquet(RECORDS)
     posts = Fd.cleaned_feed(records, "pin", keep=("sequence_number", "shard_id")).toPandas()
@@ -150,15 +148,17 @@ def test_upsert_and_poster_latest_match_brute_force(spark, scratch, record_parts
     assert rows(St.poster_latest_table(spark, f"{scratch}/pl")) == expected
 
 
-def test_replayed_batch_is_read_once(spark, scratch):
-    df = spark.createDataFrame([("a", 1)], "k string, n long")
-    L.write_batch(df, f"{scratch}/log", 0)
-    L.write_batch(df, f"{scratch}/log", 0)
-    L.write_batch(df, f"{scratch}/log", 1)
-    log = L.read_log(spark, f"{scratch}/log", "k string, n long")
-    assert rows(L.summed_per_key(log, ["k"], {"n": "n"})) == Counter({("a", 2): 1})
-    empty = L.read_log(spark, f"{scratch}/missing", "k string, n long")
-    assert empty.count() == 0
+def test_a_batch_written_again_counts_once(spark, scratch):
+    table = L.KeyedTable(f"{scratch}/t", "k string, n long", ["k"], lambda df: L.summed_per_key(df, ["k"], {"n": "n"}))
+    write = table.writer(spark, lambda df: df.groupBy("k").agg(F.sum("n").alias("n")))
+    assert table.read(spark).count() == 0
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 5)], "k string, n long")
+    for batch_id in (0, 0, 1):
+        write(df, batch_id)
+    # What a failed write leaves behind is not part of the table.
+    os.makedirs(f"{scratch}/t/_temporary/0/task_0")
+    df.write.parquet(f"{scratch}/t/_temporary/0/task_0/part")
+    assert rows(table.read(spark)) == Counter({("a", 4): 1, (None, 10): 1})
 
 
 def test_stream_join_and_counts_equal_batch(spark, scratch, record_parts):
@@ -185,7 +185,7 @@ def test_stream_join_and_counts_equal_batch(spark, scratch, record_parts):
 def test_records_per_hour_counts_late_records(spark, scratch, record_parts):
     src = f"{scratch}/src"
     split_into(src, record_parts)
-    q = St.start_records_per_hour(one_file_per_batch(spark, src), f"{scratch}/log", f"{scratch}/cp", compact_every=3)
+    q = St.start_records_per_hour(one_file_per_batch(spark, src), f"{scratch}/log", f"{scratch}/cp")
     Fd.await_all([q])
     df = pd.read_parquet(RECORDS)
     expected = Counter()
