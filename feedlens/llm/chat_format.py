@@ -1,27 +1,22 @@
 """Training dialogues from every speaker's point of view.
 
 A dialogue is rendered once for each speaker: that speaker is the assistant whose turns
-are trained on, and all others are users with names. Everything is a DataFrame
-expression. Long dialogues are rendered in parts that repeat the instructions and the
-turns just before; their turns are counted without meeting in one task.
+are trained on, and all others are users with names. Everything is a DataFrame expression.
+The result has one row for each turn and point of view, so it has the same form for dialogues of any
+length and grows with turns times speakers. Joined in order, a point of view's texts are its dialogue.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import stored
+from feedlens.operators.ordering import with_row_numbers
 
 #: Marks around a turn in the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 INSTRUCTION_ROLE = "system"
 UNNAMED = "unknown"
-TURNS_PER_PART = 4096
-#: Turns before a part that it repeats as context.
-CONTEXT_TURNS = 64
-JOB = "chat_format"
 
 
 def _plain(text: Column) -> Column:
@@ -31,111 +26,50 @@ def _plain(text: Column) -> Column:
     return text
 
 
-def _speakers(roles: Column) -> Column:
-    return F.array_distinct(F.filter(roles, lambda r: r.isNotNull() & (r != INSTRUCTION_ROLE)))
-
-
-def _parts(rows: DataFrame, turns_per_part: int, context_turns: int) -> DataFrame:
-    """Parts of the dialogues, (conv_id, part, turns, speakers), the speakers being those of the whole dialogue.
-
-    The turns are sorted into slices over all tasks; a turn's place is its place in the
-    slice after the turns of the dialogue's earlier slices.
-    """
-    order = ("turn", "role", "text")
-    dealt = rows.distinct().repartitionByRange("conv_id", *order).withColumn("slice", F.spark_partition_id())
-    dealt = stored(dealt, JOB)
-    dialogue = W.partitionBy("conv_id")
-    sizes = dealt.groupBy("conv_id", "slice").agg(F.count(F.lit(1)).alias("size"))
-    sizes = sizes.select(
-        "conv_id",
-        "slice",
-        (F.sum("size").over(dialogue.orderBy("slice")) - F.col("size")).alias("before"),
-        F.sum("size").over(dialogue).alias("total"),
-    )
-    place = F.col("before") + F.row_number().over(W.partitionBy("conv_id", "slice").orderBy(*order)) - 1
-    own, last = F.floor(F.col("place") / turns_per_part), F.floor((F.col("total") - 1) / turns_per_part)
-    until = F.floor((F.col("place") + context_turns) / turns_per_part)
-    past = F.when(F.col("role") == INSTRUCTION_ROLE, last).otherwise(F.least(until, last))
-    placed = dealt.join(sizes, ["conv_id", "slice"]).withColumn("place", place)
-    repeated = placed.select("conv_id", "place", *order, own.alias("own"), F.explode(F.sequence(own, past)).alias("part"))
-    turn = F.struct("place", *order, (F.col("part") > F.col("own")).alias("repeated"))
-    speakers = rows.groupBy("conv_id").agg(F.sort_array(_speakers(F.collect_set("role"))).alias("speakers"))
-    return repeated.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns")).join(speakers, "conv_id")
-
-
 def rotate_perspectives(
     turns: DataFrame,
     conversation_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
     text_col: str = "text",
-    turns_per_part: int = TURNS_PER_PART,
-    context_turns: int = CONTEXT_TURNS,
 ) -> DataFrame:
-    """Render each dialogue for every one of its speakers.
+    """Render each dialogue for every one of its speakers, turn by turn.
 
-    Returns ``conv_id``, ``part``, ``perspective`` (the speaker who is the
-    assistant), ``n_turns``, ``text`` in ChatML and ``trained``: the character
-    intervals (first, past) of ``text`` that count in training, which are the
-    perspective's own words and the mark that ends each turn. System turns stay
-    instructions and have no perspective.
+    Returns ``conv_id``, ``perspective`` (the speaker who is the assistant), ``place`` (the turn's
+    place in the dialogue, from 1), ``text`` in ChatML, and ``trained``: the characters
+    (first, past) of ``text`` that count in training, which are the perspective's own words and the
+    mark that ends its turn, or NULL in a turn of anyone else. System turns stay instructions and have no perspective.
 
     Turns are ordered by number, then role, then text; identical rows are one
     turn. A null role speaks as ``unknown`` and has no perspective; a null text is
     empty; a null turn number comes first. A turn without a conversation is a
-    dialogue of its own. A dialogue of more than ``turns_per_part`` turns is
-    rendered in consecutive parts, each for every speaker of the dialogue, so that no
-    row grows with its length. A part begins with the system turns of all earlier parts and the
-    last ``context_turns`` turns before it; these are neither trained on nor
-    counted in ``n_turns``. Other columns are ignored.
+    dialogue of its own. Other columns are ignored.
     """
     rows = turns.select(
         F.col(conversation_col).alias("conv_id"),
         F.col(turn_col).cast("long").alias("turn"),
         F.col(role_col).alias("role"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+    ).distinct()
+    speaks = F.col("role") != INSTRUCTION_ROLE
+    placed = with_row_numbers(rows.where("conv_id IS NOT NULL"), ["conv_id"], ["turn", "role", "text"], "place")
+    speakers = placed.where(speaks).select("conv_id", F.col("role").alias("perspective")).distinct()
+    alone = rows.where(F.col("conv_id").isNull() & speaks).withColumns({"place": F.lit(1), "perspective": F.col("role")})
+    views = placed.join(speakers, "conv_id").unionByName(alone)
+
+    role, own = F.col("role"), F.coalesce(F.col("role") == F.col("perspective"), F.lit(False))
+    name = F.regexp_replace(F.coalesce(role, F.lit(UNNAMED)), r"[\s<>|]+", "_")
+    head = (
+        F.when(own, F.lit(f"{TURN_START}assistant\n"))
+        .when(role == INSTRUCTION_ROLE, F.lit(f"{TURN_START}system\n"))
+        .otherwise(F.concat(F.lit(f"{TURN_START}user name="), name, F.lit("\n")))
     )
-    alone = rows.where("conv_id IS NULL").distinct().select(
-        "conv_id",
-        F.xxhash64("turn", "role", "text").alias("part"),
-        F.array(F.struct(F.lit(0).cast("long").alias("place"), "turn", "role", "text", F.lit(False).alias("repeated"))).alias("turns"),
-        _speakers(F.array("role")).alias("speakers"),
-    )
-    dialogues = _parts(rows.where("conv_id IS NOT NULL"), turns_per_part, context_turns).unionByName(alone)
-    views = dialogues.select("conv_id", "part", "turns", F.explode("speakers").alias("perspective"))
-
-    def head(t: Column) -> Column:
-        role = t["role"]
-        name = F.regexp_replace(F.coalesce(role, F.lit(UNNAMED)), r"[\s<>|]+", "_")
-        return (
-            F.when(role == F.col("perspective"), F.lit(f"{TURN_START}assistant\n"))
-            .when(role == INSTRUCTION_ROLE, F.lit(f"{TURN_START}system\n"))
-            .otherwise(F.concat(F.lit(f"{TURN_START}user name="), name, F.lit("\n")))
-        )
-
-    pieces = F.transform(
-        "turns",
-        lambda t: F.struct(
-            head(t).alias("head"),
-            F.concat(_plain(t["text"]), F.lit(TURN_END)).alias("body"),
-            F.coalesce((t["role"] == F.col("perspective")) & ~t["repeated"], F.lit(False)).alias("own"),
-        ),
-    )
-    spans = "array<struct<first: long, past: long>>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(spans).alias("spans"))
-
-    def step(state: Column, p: Column) -> Column:
-        first = state["at"] + F.length(p["head"])
-        past = first + F.length(p["body"])
-        span = F.struct(first.alias("first"), past.alias("past"))
-        grown = F.when(p["own"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((past + 1).alias("at"), grown.alias("spans"))
-
-    return views.withColumn("pieces", pieces).select(
+    body = F.concat(_plain(F.col("text")), F.lit(TURN_END))
+    span = F.struct(F.length(head).alias("first"), F.length(F.concat(head, body)).alias("past"))
+    return views.select(
         "conv_id",
-        "part",
         "perspective",
-        F.size(F.filter("turns", lambda t: ~t["repeated"])).cast("long").alias("n_turns"),
-        F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "").alias("text"),
-        F.aggregate("pieces", start, step)["spans"].alias("trained"),
+        F.col("place").cast("long").alias("place"),
+        F.concat(head, body, F.lit("\n")).alias("text"),
+        F.when(own, span).alias("trained"),
     )

@@ -61,6 +61,7 @@ STATEMENTS = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Released under the CC0 1.0 licence to the public domain"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 #: Notices at the head of source files, and titles of licence texts.
 NOTICES = (
@@ -81,9 +82,11 @@ NOTICES = (
 )
 #: Whole licence texts, in files named by SPDX identifier.
 TEXTS = tuple((p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")))
-TEMPLATES = STATEMENTS + NOTICES + TEXTS
+#: The line that names a licence by its identifier alone.
+IDENTIFIERS = tuple((name, f"SPDX-License-Identifier: {name}") for name in sorted({t[0] for t in STATEMENTS + NOTICES + TEXTS}))
+TEMPLATES = STATEMENTS + NOTICES + TEXTS + IDENTIFIERS
 #: Every template has one of these words, so a text without them matches none.
-CUE = r"(?i)licen[cs]|permission\s+is\s+hereby\s+granted|permission\s+to\s+use|redistribution\s+and\s+use"
+CUE = r"(?i)licen[cs]|permission\s+is\s+hereby\s+granted|permission\s+to\s+use|redistribution\s+and\s+use|unencumbered"
 #: Comments in delimiters at the head of a file.
 BLOCK_COMMENTS = r"""(?s)^\s*(?:(?:#!|<\?)[^\n]*\n\s*)?(?:(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3})\s*){1,20}"""
 COMMENT_MARK = r"""[ \t]*(?:/?\*+/?|//+|#+!?|--+>?|;+|%+|<!--|\"{3}|'{3}|(?i:dnl|rem)\b)"""

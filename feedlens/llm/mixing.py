@@ -3,9 +3,9 @@
 A document belongs to every domain to some degree: a classifier trained on
 labelled documents gives its posteriors. The rates solve a least-squares problem:
 the expected tokens of each domain, summed over all documents, should match the
-targets, with no negative rate and, among equals, rates near 1. With one multiplier
-for each domain a document's rate follows from its posteriors alone, so the
-multipliers are found by Newton steps that need only a few sums from the data each.
+targets, with no negative rate. Rates start at 1 and follow the projected gradient, preconditioned
+by the posteriors' Gram matrix. A step is one number for each domain, and a document's rate follows
+from its posteriors and the steps so far, so a step needs only a few sums from the data.
 """
 
 from __future__ import annotations
@@ -34,11 +34,9 @@ MIN_DOCS = 5
 REGULARISATION = 0.01
 #: Largest difference between a domain's share and its target.
 TOLERANCE = 1e-3
-#: Weight of the rates' distance from 1 against the squared differences from the targets.
-CLOSENESS = 1e-5
+#: Keeps the Gram matrix invertible where posteriors are alike.
+RIDGE = 1e-9
 MAX_STEPS = 100
-#: Lengths at which a Newton step is tried; one pass over the data measures all of them.
-LENGTHS = 0.25 ** np.arange(12)
 JOB = "mixing"
 
 
@@ -50,16 +48,17 @@ def domain_of_labels(labels: DataFrame) -> DataFrame:
 
 def _with_words(texts: DataFrame) -> DataFrame:
     words = texts.withColumn("words", words_of(F.lower(F.coalesce("text", F.lit("")))))
-    return words.withColumn("terms", F.array_distinct("words"))
+    # Every text has the empty term, so the vocabulary is never empty.
+    return words.withColumn("terms", F.array_append(F.array_distinct("words"), ""))
 
 
 def posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Domain posteriors and token counts: (doc_id, text_hash, tokens, posterior).
 
     ``docs`` has doc_id and text, ``labels`` doc_id and domain. The classifier, a
-    logistic regression on the words that at least ``MIN_DOCS`` of its training
-    texts have, is fitted to a sample of about ``max_labelled`` labelled documents. With fewer than two labelled
-    domains, every document gets the labels' shares.
+    logistic regression on the ``MAX_VOCABULARY`` most frequent of the words that at least ``MIN_DOCS``
+    training texts have, is fitted to a sample of about ``max_labelled`` labelled documents. With fewer
+    than two labelled domains, every document gets the labels' shares.
     """
     chosen = stored(sampled(labels, "doc_id", max_labelled), JOB)
     labelled = stored(docs.join(chosen, "doc_id").select("text", "domain"), JOB)
@@ -74,7 +73,7 @@ def posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
             stages=[
                 CountVectorizer(
                     vocabSize=MAX_VOCABULARY,
-                    minDF=MIN_DOCS if sum(counts.values()) >= 20 * MIN_DOCS else 1,
+                    minDF=MIN_DOCS,
                     binary=True,
                     inputCol="terms",
                     outputCol="features",
@@ -90,73 +89,69 @@ def posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     )
 
 
-def _rates(posterior: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """Rates of the documents; one column for each row of multipliers, if there are several."""
-    return np.maximum(0, 1 - posterior @ multipliers.T)
+def _rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+    """Rates of the documents after the steps, never below zero."""
+    rate = np.ones(len(posterior))
+    for step in steps:
+        rate = np.maximum(0, rate - posterior @ step)
+    return rate
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), len(DOMAINS))
 
 
-def _token_sums(members: DataFrame, points: np.ndarray) -> np.ndarray:
-    """Sums over all tokens at each point, a row of multipliers.
-
-    They are half the squared rate, the expected tokens of each domain, and the
-    products of posteriors of documents that are drawn at all.
-    """
+def _token_sums(members: DataFrame, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected tokens of each domain, and the posteriors' Gram matrix over the drawn and over all tokens."""
     n = len(DOMAINS)
-    width = 1 + n + n * n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(points), width))
+        sums = np.zeros((1 + 2 * n, n))
         for batch in batches:
-            share = _matrix(batch.column(1))
-            tokens = batch.column(0).to_numpy()[:, None]
-            rate = _rates(share, points)
-            products = (share[:, :, None] * share[:, None, :]).reshape(-1, n * n)
-            sums[:, 0] += (tokens * rate**2).sum(axis=0) / 2
-            sums[:, 1 : 1 + n] += (tokens * rate).T @ share
-            sums[:, 1 + n :] += (tokens * (rate > 0)).T @ products
+            share, tokens = _matrix(batch.column(1)), batch.column(0).to_numpy()
+            rate = _rates(share, steps)
+            drawn = rate > 0
+            sums[0] += (tokens * rate) @ share
+            sums[1 : 1 + n] += (share[drawn].T * tokens[drawn]) @ share[drawn]
+            sums[1 + n :] += (share.T * tokens) @ share
         yield pa.RecordBatch.from_arrays([pa.array(range(sums.size), pa.int32()), pa.array(sums.ravel())], names=["place", "value"])
 
     parts = members.select("tokens", "posterior").mapInArrow(run, "place int, value double")
-    total = np.zeros(len(points) * width)
+    total = np.zeros((1 + 2 * n) * n)
     for row in parts.groupBy("place").agg(F.sum("value").alias("value")).collect():
         total[row["place"]] = row["value"]
-    return total.reshape(len(points), width)
+    total = total.reshape(-1, n)
+    return total[0], total[1 : 1 + n], total[1 + n :]
 
 
-def fit_multipliers(members: DataFrame, targets: dict[str, float]) -> np.ndarray:
-    """Multipliers whose rates bring the domains' expected tokens to the targets.
+def fit_steps(members: DataFrame, targets: dict[str, float]) -> list[np.ndarray]:
+    """Steps whose rates bring the domains' expected tokens to the targets.
 
-    The total stays that of the documents drawn once each. Distances between
-    rates are weighted by tokens, so one long document does not steer the result. Where no
-    rates reach the targets, those that come closest are proven by a gradient near zero, and
-    a warning gives their shares. Raises RuntimeError if neither is reached.
+    The total stays that of the documents drawn once each. Rates count by tokens, so one
+    long document does not steer the result. The Gram matrix of the drawn documents makes
+    long steps; after one that led away from the targets, that of all documents makes a safe one.
+    Where the steps settle without reaching the targets, no rates do, and a warning gives the closest
+    shares. Raises RuntimeError if neither happens.
     """
-    n = len(DOMAINS)
-    points = np.zeros((1, n))
-    sums = _token_sums(members, points)
-    total = sums[0, 1 : 1 + n].sum()
-    if not total:
-        return points[0]
+    steps: list[np.ndarray] = []
     wanted = np.array([targets[d] for d in DOMAINS]) / sum(targets.values())
+    expected, drawn, every = _token_sums(members, steps)
+    total = expected.sum()
+    if not total:
+        return steps
+    before, away = None, np.inf
     for _ in range(MAX_STEPS):
-        sums = sums / total
-        cost = sums[:, 0] + points @ wanted + CLOSENESS / 2 * (points**2).sum(axis=1)
-        best = int(np.argmin(cost))
-        at, reached = points[best], sums[best, 1 : 1 + n]
+        reached = expected / total
         if np.abs(reached - wanted).max() <= TOLERANCE:
-            return at
-        gradient = wanted - reached + CLOSENESS * at
-        if np.abs(gradient).max() <= TOLERANCE / 100:
+            return steps
+        if before is not None and np.abs(reached - before).max() <= TOLERANCE / 1000:
             shares = ", ".join(f"{d} {s:.3f}" for d, s in zip(DOMAINS, reached, strict=True))
             warnings.warn(f"No rates reach the target shares of tokens; the closest are {shares}", stacklevel=2)
-            return at
-        curvature = sums[best, 1 + n :].reshape(n, n) + CLOSENESS * np.eye(n)
-        points = np.vstack([at, at - LENGTHS[:, None] * np.linalg.solve(curvature, gradient)])
-        sums = _token_sums(members, points)
+            return steps
+        gram = drawn if np.linalg.norm(reached - wanted) < away else every
+        before, away = reached, np.linalg.norm(reached - wanted)
+        steps.append(np.linalg.solve(gram / total + RIDGE * np.eye(len(DOMAINS)), reached - wanted))
+        expected, drawn, every = _token_sums(members, steps)
     raise RuntimeError(f"The rates did not settle in {MAX_STEPS} steps")
 
 
@@ -178,11 +173,11 @@ def mixing_rates(
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     members = stored(posteriors(texts, labels, max_labelled), JOB)
-    multipliers = fit_multipliers(members, targets)
+    steps = fit_steps(members, targets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rate = _rates(_matrix(batch.column(3)), multipliers)
+            rate = _rates(_matrix(batch.column(3)), steps)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], names=[*batch.schema.names, "rate"])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema)
