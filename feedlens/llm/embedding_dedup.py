@@ -29,6 +29,8 @@ TABLES = 24
 PROJECTIONS = 14
 STEP = 1.5
 BLOCK = 1024
+#: About how many vectors of small buckets are compared in one group.
+GROUP_ROWS = 4096
 SEED = 17
 JOB = "embedding-dedup"
 
@@ -182,6 +184,7 @@ def similar_vectors(
     bucket = ["table", "code", "label"]
     places = hashed.select("*", F.posexplode("codes").alias("table", "code"))
     sizes = stored(places.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).where("size > 1"), JOB)
+    n_groups = (sizes.where(F.col("size") <= BLOCK).agg(F.sum("size")).first()[0] or 0) // GROUP_ROWS + 1
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     met = (
         places.join(sizes, bucket)
@@ -191,7 +194,7 @@ def similar_vectors(
         .withColumn("second", F.greatest("block", "other"))
     )
     groups = F.when(blocks > 1, F.xxhash64(*bucket, "first", "second")).otherwise(
-        F.pmod(F.xxhash64(*bucket), F.lit(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8))
+        F.pmod(F.xxhash64(*bucket), F.lit(n_groups))
     )
     links = stored(
         met.groupBy(groups.alias("group")).applyInPandas(_compare(min_cosine), "vec_id long, n_links long, root long"),

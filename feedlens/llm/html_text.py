@@ -11,7 +11,7 @@ marked as something else and those that consist of links without being a heading
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -28,28 +28,34 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
-NAME_PARTS = re.compile(r"[^a-z0-9]+|(?<=[a-z])(?=\d)")
+NAME_PARTS = re.compile(r"[-_0-9]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。、،؛]")
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end no block.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark picture q rp rt ruby s samp small "
+    "source span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements whose content is not text of the page.
 UNREAD = frozenset("script style template noscript svg math iframe object canvas audio video".split())
 RAW_TEXT = frozenset("script style textarea title iframe noscript template svg".split())
 #: Elements that are never part of an article.
 FURNITURE = frozenset("head header nav footer aside button select textarea dialog menu".split()) | UNREAD
-#: Class and id words that mark other parts of a page, unless the element holds the article.
+#: Class and id words that mark other parts of a page, unless the element holds the article. A name
+#: such as social-history, which also has another word, marks nothing.
 FURNITURE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted promotion related reply replies respond share sharing sidebar signup skip social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
+NEUTRAL_NAMES = frozenset(
+    "area bar block body bottom box btn button buttons center col column container content entries form group header icon icons inner "
+    "item items js left link links list main message news outer page panel post posts right row section site stories text "
+    "thread title top wrap wrapper".split()
+)
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar".split())
 HEADER_NAMES = frozenset(("header", "masthead"))
 ARTICLE = frozenset(("article", "main"))
@@ -70,28 +76,31 @@ SCOPES = frozenset("ul ol dl table select body article main section div nav asid
 class _Element:
     """An open element: its path, and whether its text can belong to an article."""
 
-    __slots__ = ("article", "free", "furniture", "landmarks", "link", "marked", "name", "parent", "path")
+    __slots__ = (
+        "article", "block", "free", "furniture", "heading", "item", "landmarks", "last", "link", "marked", "name", "order", "parent", "path"
+    )
 
-    def __init__(self, name: str, attributes: str, parent: _Element | None) -> None:
-        self.name, self.parent = name, parent
+    def __init__(self, name: str, attributes: str, parent: _Element | None, order: int, paths: dict[tuple, int]) -> None:
+        self.name, self.parent, self.order, self.last = name, parent, order, order
         given = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
-        names = set(NAME_PARTS.split(f"{given.get('class', '')} {given.get('id', '')}")) if given else set()
-        self.article = name in ARTICLE or bool(parent and parent.article)
-        self.link = name == "a" or bool(parent and parent.link)
+        for flag, names in (("article", ARTICLE), ("link", ("a",)), ("heading", HEADINGS), ("item", ITEMS)):
+            setattr(self, flag, name in names or bool(parent and getattr(parent, flag)))
         hidden = "hidden" in given or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
         own = name in FURNITURE and not (name == "header" and self.article)
         self.furniture = own or hidden or given.get("role") in FURNITURE_ROLES or bool(parent and parent.furniture)
         others = FURNITURE_NAMES if self.article else FURNITURE_NAMES | HEADER_NAMES
-        self.marked = name == "form" or given.get("role") == "form" or (bool(names & others) and name not in ("html", "body"))
+        named = any(
+            not others.isdisjoint(parts := set(NAME_PARTS.split(word))) and parts <= others | NEUTRAL_NAMES | {""}
+            for word in f"{given.get('class', '')} {given.get('id', '')}".split()
+        )
+        self.marked = name == "form" or given.get("role") == "form" or (named and name not in ("html", "body"))
         self.free = self.landmarks = 0
-        base = parent.path if parent else ""
-        self.path = base if name in INLINE else f"{base}/{name}.{given.get('class', '')}"
-
-    def block(self) -> _Element:
-        at = self
-        while at.name in INLINE and at.parent:
-            at = at.parent
-        return at
+        # Paths are numbered, so that deep pages take no longer than flat ones.
+        if parent and name in INLINE:
+            self.block, self.path = parent.block, parent.path
+        else:
+            self.block = self
+            self.path = paths.setdefault((parent and parent.path, name, given.get("class", "")), len(paths))
 
 
 class _Block:
@@ -144,6 +153,7 @@ def _leave_out_marked(elements: list[_Element]) -> None:
             e.landmarks += 1
         if e.name == "h1" and e.parent.free > 0:
             e.parent.landmarks += 1
+        e.parent.last = max(e.parent.last, e.last)
         e.parent.free += e.free
         e.parent.landmarks += e.landmarks
     inside = {id(root): False}
@@ -166,8 +176,10 @@ def _leave_out_marked(elements: list[_Element]) -> None:
 
 def blocks(html: str) -> list[_Block]:
     """The page's text blocks outside of furniture, in page order."""
-    root = at = _Element("", "", None)
+    paths: dict[tuple, int] = {}
+    root = at = _Element("", "", None, 0, paths)
     elements = [root]
+    opened: Counter[str] = Counter()
     found: list[_Block] = []
     current: _Block | None = None
     begin = 0
@@ -176,7 +188,7 @@ def blocks(html: str) -> list[_Block]:
         nonlocal current
         if upto > begin and not at.furniture:
             if current is None:
-                current = _Block(at.block())
+                current = _Block(at.block)
                 found.append(current)
             part = unescape(html[begin:upto])
             current.parts.append((at, part))
@@ -191,16 +203,20 @@ def blocks(html: str) -> list[_Block]:
         if name not in INLINE:
             current = None
         if match[1] or match[4]:
-            node = at
-            while node is not root and node.name != name:
-                node = node.parent
-            at = node.parent if node is not root else at
+            while opened[name]:
+                opened[at.name] -= 1
+                done, at = at.name, at.parent
+                if done == name:
+                    break
             continue
         if name in VOID:
             continue
-        at = _opened(at, name)
-        attributes = match[3] or match[6] or ""
-        at = _Element(name, attributes, at)
+        outer = _opened(at, name)
+        while at is not outer:
+            opened[at.name] -= 1
+            at = at.parent
+        at = _Element(name, match[3] or match[6] or "", at, len(elements), paths)
+        opened[name] += 1
         elements.append(at)
         if name in RAW_TEXT:
             end = re.compile(f"</{name}\\b", re.IGNORECASE).search(html, begin)
@@ -210,29 +226,18 @@ def blocks(html: str) -> list[_Block]:
     return found
 
 
-def _path_scores(lengths: np.ndarray, marks: np.ndarray, paths: list[str]) -> dict[str, float]:
-    """Fused score of each path: mean text length times punctuation, smoothed in page order."""
+def _path_scores(lengths: np.ndarray, marks: np.ndarray, paths: list[int]) -> np.ndarray:
+    """Fused score of each block's path: mean text length times punctuation, smoothed in page order."""
+    _, path, blocks = np.unique(paths, return_inverse=True, return_counts=True)
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return (np.bincount(path, values) / blocks)[path]
 
     def smooth(values: np.ndarray) -> np.ndarray:
         padded = np.pad(values, 1, mode="edge")
         return sum(w * padded[k : k + len(values)] for k, w in enumerate(SMOOTHING))
 
-    by_path = defaultdict(list)
-    for k, path in enumerate(paths):
-        by_path[path].append(k)
-    length, mark = np.zeros(len(paths)), np.zeros(len(paths))
-    for at in by_path.values():
-        length[at], mark[at] = lengths[at].mean(), marks[at].mean()
-    fused = np.where(lengths > 0, smooth(length) * (1 + smooth(mark)), 0)
-    return {path: float(fused[at].mean()) for path, at in by_path.items()}
-
-
-def _ancestors(element: _Element) -> list[_Element]:
-    chain = []
-    while element:
-        chain.append(element)
-        element = element.parent
-    return chain[::-1]
+    return mean(np.where(lengths > 0, smooth(mean(lengths)) * (1 + smooth(mean(marks))), 0))
 
 
 def main_text(html: str | None, min_share: float = MIN_SHARE) -> str:
@@ -242,30 +247,30 @@ def main_text(html: str | None, min_share: float = MIN_SHARE) -> str:
         return ""
     free = np.array([max(0, len(t) - b.linked) for b, t in texts], float)
     marks = np.array([len(PUNCTUATION.findall(t)) for _, t in texts], float) * (free > 0)
-    paths = [b.element.path for b, _ in texts]
-    scores = _path_scores(free, marks, paths)
-    best = max(scores.values())
+    scores = _path_scores(free, marks, [b.element.path for b, _ in texts])
+    best = scores.max()
     if best <= 0:
         return ""
-    chosen = [_ancestors(b.element) for (b, _), p in zip(texts, paths, strict=True) if scores[p] >= min_share * best]
-    shared = chosen[0]
-    for chain in chosen[1:]:
-        same = next((k for k, (a, b) in enumerate(zip(shared, chain, strict=False)) if a is not b), None)
-        shared = shared[: len(chain) if same is None else same]
-    article = next((e for e in reversed(shared) if e.name in ARTICLE), None)
-    if not article:
-        article = next((e for e in reversed(shared) if e.name in SCOPES), shared[0])
-    content = [k for k, p in enumerate(paths) if scores[p] >= min_share * best]
+    content = np.flatnonzero(scores >= min_share * best)
+    places = [texts[k][0].element.order for k in content]
+    article = texts[content[0]][0].element
+    while article.parent and not article.order <= min(places) <= max(places) <= article.last:
+        article = article.parent
+    around = article
+    while around.parent and around.name not in ARTICLE:
+        around = around.parent
+    if around.parent:
+        article = around
+    while article.parent and article.name not in SCOPES:
+        article = article.parent
     whole_page = article.name in ("", "html", "body")
 
     def belongs(k: int, element: _Element) -> bool:
-        chain = _ancestors(element)
-        if article not in chain:
+        if not article.order <= element.order <= article.last:
             return False
-        names = {e.name for e in chain[chain.index(article) :]}
-        # Around the text of a page without an element for its article, linked lists are menus.
-        listed = bool(names & ITEMS) and (not whole_page or content[0] < k < content[-1])
-        return scores[paths[k]] > 0 or bool(names & HEADINGS) or listed
+        # Around the text of a page without an element for its article, linked blocks are menus.
+        within = content[0] < k < content[-1]
+        return not whole_page or scores[k] > 0 or element.heading or (element.item and within)
 
     return " ".join(t for k, (b, t) in enumerate(texts) if belongs(k, b.element))
 
