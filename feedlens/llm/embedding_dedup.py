@@ -29,7 +29,7 @@ TABLES = 24
 PROJECTIONS = 14
 STEP = 1.5
 BLOCK = 1024
-#: About how many vectors of small buckets are compared in one group.
+#: At most about how many vectors of small buckets are compared in one group.
 GROUP_ROWS = 4096
 SEED = 17
 JOB = "embedding-dedup"
@@ -184,7 +184,8 @@ def similar_vectors(
     bucket = ["table", "code", "label"]
     places = hashed.select("*", F.posexplode("codes").alias("table", "code"))
     sizes = stored(places.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).where("size > 1"), JOB)
-    n_groups = (sizes.where(F.col("size") <= BLOCK).agg(F.sum("size")).first()[0] or 0) // GROUP_ROWS + 1
+    small = sizes.where(F.col("size") <= BLOCK).agg(F.sum("size")).first()[0] or 0
+    n_groups = max(small // GROUP_ROWS, 8 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     met = (
         places.join(sizes, bucket)
