@@ -172,13 +172,9 @@ def keep_good_documents(
 ) -> DataFrame:
     """The documents that ``judge`` keeps, with their columns unchanged.
 
-    Texts are measured once to judge the hosts and once more to filter, which
-    costs less than moving all texts through a shuffle.
+    Texts are measured once and stored beside their measures. Hosts are judged from the
+    few columns that this takes, and no text is shuffled.
     """
-    texts = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text"))
-    measured = stored(measure(texts).select("row.host", *MEASURES), JOB)
-    failed = host_verdicts(measured, F.col("host"), max_host_rate).where("host_failed").select("host")
-    # A plain filter would be copied below the measures and evaluate them inside each other.
-    passing = measure(docs, text_col).select(F.explode_outer(F.when(~base_failed(), F.array("row"))).alias("row"))
-    passing = passing.where("row IS NOT NULL")
-    return passing.join(failed, passing["row"][host_col] == failed["host"], "left_anti").select("row.*")
+    measured, host = stored(measure(docs, text_col), JOB), F.col("row")[host_col]
+    failed = host_verdicts(measured, host, max_host_rate).where("host_failed").select("host")
+    return measured.where(~base_failed()).join(failed, host == failed["host"], "left_anti").select("row.*")
