@@ -131,6 +131,22 @@ def test_posts_near_each_other_anywhere_on_the_globe(spark):
         assert km is None or abs(got[k][1] - km) < 1e-6
 
 
+def test_posts_in_a_busy_area_are_not_stored_pair_by_pair(spark, tmp_path):
+    """600 posts within 10 km of each other make 360,000 pairs."""
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    rng = random.Random(8)
+    rows = [(k, 48 + rng.uniform(0, 0.05), 2 + rng.uniform(0, 0.07)) for k in range(600)]
+    rows += [(7, 48.01, 2.01), (8, 48.02, 2.02), (8, 48.03, 2.03)]
+    try:
+        found = Nb.nearby_posts(spark.createDataFrame(rows, "ind long, latitude double, longitude double")).collect()
+    finally:
+        if before:
+            spark.sparkContext.setCheckpointDir(before)
+    assert len(found) == 600 and {(r.nearby_posts, r.nearest_km < 2) for r in found} == {(599, True)}
+    assert 0 < sum(p.stat().st_size for p in tmp_path.rglob("part-*")) < 1000 * len(rows)
+
+
 def test_medians_come_from_stored_summaries(spark, posts, scratch):
     pin, geo = posts
     cut = START + dt.timedelta(days=41)
