@@ -30,6 +30,8 @@ ROW_POSTINGS, ROW_DOCS = 100_000, 2000
 BLOCK_ITEMS, BLOCK_TERMS = 256, 20_000
 #: Terms and index rows scored at a time.
 COLUMNS, ROWS = 2048, 32
+#: Texts whose terms are counted at a time; the counts take many times the room of the texts.
+TEXTS = 200
 JOB = "lexical-search"
 
 #: A-Z in lower case, and a blank for every ASCII character that is no letter or digit.
@@ -58,8 +60,12 @@ def _lists(values: pa.Array, sizes) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (b.slice(k, rows) for b in batches for k in range(0, b.num_rows, rows))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches, TEXTS):
         counts = [Counter(terms_of(text)) for text in batch.column(1).cast(pa.binary()).to_pylist()]
         sizes = [len(c) for c in counts]
         terms = pa.array([b" ".join(c) for c in counts], pa.binary()).cast(pa.string())
@@ -158,7 +164,7 @@ def _best_in(vocabulary: pa.Array, weights: np.ndarray, top: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranking = _Ranking(weights.shape[1], top)
-        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
+        for batch in _parts(batches, ROWS):
             strata, bounds = [], []
             for k in range(batch.num_rows):
                 m, docs, terms, tfs, sizes, members = (c[k].values if c[k].type != pa.int64() else c[k].as_py() for c in batch.columns)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from feedlens.llm import lexical_search
@@ -69,3 +71,15 @@ def test_empty_corpus_and_no_items(spark):
     assert lexical_search.search(lexical_search.build_index(none), some).count() == 0
     some, none = _tables(spark, [(1, "a b")], [])
     assert lexical_search.search(lexical_search.build_index(some), none).count() == 0
+
+
+def test_counting_terms_takes_little_memory():
+    texts = [" ".join(f"w{(k * j) % 9973}" for j in range(1, 201)) for k in range(1, 5001)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5000)), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        counted = sum(part.num_rows for part in lexical_search._count_terms(iter([batch])))
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == 5000 and most < 2 * sum(map(len, texts))
